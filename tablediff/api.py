@@ -341,7 +341,7 @@ def key_filter(
     """
     records.validate_where(where)
     d = resolve(_spark(df), df)
-    fields = _align._fields(d, renames, "input")
+    fields = _align.side_fields(d, renames, "input")
     return d.where(records.where_condition(d, fields, where, "input"))
 
 
@@ -349,8 +349,8 @@ def _record_alignment(left, right, where, compare_columns, on_missing, **kw) ->
     records.validate_where(where)
     spark = _spark(left, right)
     ld, rd = resolve(spark, left), resolve(spark, right)
-    lf = _align._fields(ld, kw.get("left_renames"), "left")
-    rf = _align._fields(rd, kw.get("right_renames"), "right")
+    lf = _align.side_fields(ld, kw.get("left_renames"), "left")
+    rf = _align.side_fields(rd, kw.get("right_renames"), "right")
     keys = records.record_keys((lf, rf), where)
     return _align.align(
         ld, rd, keys=keys, compare_columns=compare_columns, on_missing=on_missing, **kw

@@ -15,7 +15,7 @@ Keys are never trimmed (a padded key finds no partner), while compared cells are
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -37,8 +37,13 @@ def _k(j: int) -> Column:
     return F.col(f"_k{j}")
 
 
-def side_projection(al: Alignment, side: str, df: DataFrame | None = None) -> DataFrame:
-    """Keys as ``_k*``/``_rk*`` and raw compared cells as ``_l*``/``_r*`` for one side."""
+def side_projection(
+    al: Alignment, side: str, df: DataFrame | None = None, carry: Sequence[str] = ()
+) -> DataFrame:
+    """Keys as ``_k*``/``_rk*`` and raw compared cells as ``_l*``/``_r*`` for one side.
+
+    ``carry`` names extra physical columns kept as ``_x_<name>`` (e.g. a load batch).
+    """
     if side == "left":
         base = al.left if df is None else df
         cols = [col(k.left.physical, base).alias(f"_k{j}") for j, k in enumerate(al.keys)]
@@ -47,6 +52,7 @@ def side_projection(al: Alignment, side: str, df: DataFrame | None = None) -> Da
         base = al.right if df is None else df
         cols = [col(k.right.physical, base).alias(f"_rk{j}") for j, k in enumerate(al.keys)]
         cols += [col(p.right.physical, base).alias(f"_r{i}") for i, p in enumerate(al.columns)]
+    cols += [col(c, base).alias(f"_x_{c}") for c in carry]
     return base.select(*cols)
 
 
@@ -64,6 +70,7 @@ def pairs(
     left: DataFrame | None = None,
     right: DataFrame | None = None,
     null_safe: bool = False,
+    carry_right: Sequence[str] = (),
 ) -> DataFrame:
     """Inner join of the two sides on the alignment's keys.
 
@@ -74,7 +81,7 @@ def pairs(
     if not al.keys:
         raise ValueError("a keyed comparison needs at least one key column")
     lp = side_projection(al, "left", left)
-    rp = side_projection(al, "right", right)
+    rp = side_projection(al, "right", right, carry_right)
     return lp.join(rp, key_condition(al, null_safe), "inner")
 
 

@@ -29,9 +29,27 @@ def table_exists(spark: SparkSession, name: str) -> bool:
     return spark.catalog.tableExists(name)
 
 
+def table_location(spark: SparkSession, name: str) -> str:
+    """The folder a table called ``name`` gets in its database's location."""
+    db, _, table = name.rpartition(".")
+    base = spark.catalog.getDatabase(db or spark.catalog.currentDatabase()).locationUri
+    return f"{base.rstrip('/')}/{table.strip('`').lower()}"
+
+
+def _writer(df: DataFrame, name: str, mode: str):
+    m = _mode(mode)
+    w = df.write.mode(m)
+    if m == "overwrite":
+        # Replacing writes at the table's own folder explicitly. A session-scoped catalog
+        # forgets its tables when the session ends while their folders stay; naming the
+        # folder lets a later session replace the table instead of failing on it.
+        w = w.option("path", table_location(df.sparkSession, name))
+    return w
+
+
 def save_table(df: DataFrame, name: str, mode: str = "overwrite") -> DataFrame:
     """Write ``df`` as table ``name`` and return the saved rows."""
-    df.write.mode(_mode(mode)).saveAsTable(name)
+    _writer(df, name, mode).saveAsTable(name)
     return df.sparkSession.table(name)
 
 
@@ -50,12 +68,7 @@ def save_partitioned_table(
     df: DataFrame, name: str, partition_by: Sequence[str], mode: str = "overwrite"
 ) -> DataFrame:
     """Write ``df`` as a Parquet table with one folder per value of ``partition_by``."""
-    (
-        df.write.mode(_mode(mode))
-        .format("parquet")
-        .partitionBy(*partition_by)
-        .saveAsTable(name)
-    )
+    _writer(df, name, mode).format("parquet").partitionBy(*partition_by).saveAsTable(name)
     return df.sparkSession.table(name)
 
 

@@ -97,7 +97,7 @@ def _cell(df: DataFrame, f: Field, common: T.DataType, trim: bool, typed: bool)
     return c
 
 
-def _fields(df: DataFrame, renames: Mapping[str, str] | None, side: str) -> dict[str, Field]:
+def side_fields(df: DataFrame, renames: Mapping[str, str] | None, side: str) -> dict[str, Field]:
     lookup = {k.upper(): v for k, v in (renames or {}).items()}
     out: dict[str, Field] = {}
     for sf in df.schema.fields:
@@ -111,6 +111,11 @@ def _fields(df: DataFrame, renames: Mapping[str, str] | None, side: str) -> dict
     return out
 
 
+def fields_of(df: DataFrame, renames: Mapping[str, str] | None = None) -> dict[str, Field]:
+    """The columns of ``df`` keyed by upper-cased common name, after ``renames``."""
+    return side_fields(df, renames, "input")
+
+
 def _upper_list(names: Iterable[str] | None) -> list[str]:
     seen: list[str] = []
     for n in names or ():
@@ -174,8 +179,8 @@ def align(
     """
     if on_missing not in ("raise", "warn"):
         raise ValueError("on_missing must be 'raise' or 'warn'")
-    lf = _fields(left, left_renames, "left")
-    rf = _fields(right, right_renames, "right")
+    lf = side_fields(left, left_renames, "left")
+    rf = side_fields(right, right_renames, "right")
     ignored = set(_upper_list(ignore_columns))
     common = [n for n in sorted(lf) if n in rf]
 
@@ -240,8 +245,8 @@ def drift_rows(
     right_renames: Mapping[str, str] | None = None,
 ) -> list[tuple[str, str | None, str | None, str]]:
     """``(col_nm, type_1, type_2, status)`` per upper-cased name found on either side."""
-    lf = _fields(left, left_renames, "left")
-    rf = _fields(right, right_renames, "right")
+    lf = side_fields(left, left_renames, "left")
+    rf = side_fields(right, right_renames, "right")
     ignored = set(_upper_list(ignore_columns))
     rows = []
     for n in sorted(set(lf) | set(rf)):
@@ -265,8 +270,8 @@ def unsupported_rows(
     right_renames: Mapping[str, str] | None = None,
 ) -> list[tuple[str, str, str]]:
     """``(col_nm, side, data_type)`` per side and common column holding a map or variant."""
-    lf = _fields(left, left_renames, "left")
-    rf = _fields(right, right_renames, "right")
+    lf = side_fields(left, left_renames, "left")
+    rf = side_fields(right, right_renames, "right")
     rows = []
     for n in sorted(set(lf) & set(rf)):
         for side, fields in (("left", lf), ("right", rf)):
@@ -295,8 +300,8 @@ def type_drift_rows(
 
     Types that differ only in nullability or struct field names count as equal.
     """
-    lf = _fields(left, None, "left")
-    rf = _fields(right, None, "right")
+    lf = side_fields(left, None, "left")
+    rf = side_fields(right, None, "right")
     ignored = set(_upper_list(ignore_columns))
     rows = []
     for n in sorted(set(lf) & set(rf)):
