@@ -50,6 +50,7 @@ def _writer(df: DataFrame, name: str, mode: str):
 def save_table(df: DataFrame, name: str, mode: str = "overwrite") -> DataFrame:
     """Write ``df`` as table ``name`` and return the saved rows."""
     _writer(df, name, mode).saveAsTable(name)
+    df.sparkSession.catalog.refreshTable(name)
     return df.sparkSession.table(name)
 
 
@@ -69,6 +70,7 @@ def save_partitioned_table(
 ) -> DataFrame:
     """Write ``df`` as a Parquet table with one folder per value of ``partition_by``."""
     _writer(df, name, mode).format("parquet").partitionBy(*partition_by).saveAsTable(name)
+    df.sparkSession.catalog.refreshTable(name)
     return df.sparkSession.table(name)
 
 

@@ -58,15 +58,15 @@ def record_keys(al_fields: tuple[Mapping[str, Field], Mapping[str, Field]], wher
     for name in where:
         up = name.upper()
         for side, fields in zip(("left", "right"), al_fields):
-            if up in fields:
-                continue
-            renamed = [f for f in fields.values() if f.physical.upper() == up]
-            if renamed:
+            renamed = [f for f in fields.values() if f.physical.upper() == up and f.upper != up]
+            if up not in fields and renamed:
                 raise ValueError(
                     f"key {name!r} was renamed to {renamed[0].common!r} on the {side} side; "
                     "use the common name"
                 )
-            raise ValueError(f"key column {name!r} is missing on the {side} side")
+        for side, fields in zip(("left", "right"), al_fields):
+            if up not in fields:
+                raise ValueError(f"key column {name!r} is missing on the {side} side")
         keys.append(name)
     return keys
 
