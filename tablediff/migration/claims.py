@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tablediff import api
 from tablediff.functions.cells import render
 from tablediff.migration.common import load
-from tablediff.operators import keyed
+from tablediff.operators import keyed, reports
 from tablediff.plans.align import Alignment, align, fields_of
 
 LEGACY = "claim_src"
@@ -164,3 +164,25 @@ def key_join_renamed(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("_k2").alias("loss_date"),
         F.col("_rk2").alias("loss_ts"),
     )
+
+
+def claim_reconciliation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One-row scorecard of the claim-line migration, the renamed loss date matched:
+    input sizes, distinct and one-sided lines, matched line pairs and mismatching cells."""
+    al, joined = _keyed(spark, data_dir, rename=True)
+    return reports.reconciliation_summary(al, joined)
+
+
+def claim_key_presence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Claim lines (claim id, line number) present on only one side: lines lost or invented
+    by the migration. A key with a NULL part stays on its own side."""
+    left, right = _pair(spark, data_dir)
+    al = align(left, right, ignore_columns=IGNORED, keys=KEYS)
+    return _line_no_bigint(reports.key_presence(al))
+
+
+def claim_column_mismatch_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """SAME and DIFF cells per compared claim column over all matched line pairs, the
+    renamed loss date included and nested values compared whole."""
+    al, joined = _keyed(spark, data_dir, rename=True)
+    return keyed.verdict_counts(al, joined)

@@ -133,3 +133,33 @@ FROM claim_src s, k, d WHERE s.claim_id = k.k AND s.loss_date = d.d
 UNION ALL
 SELECT 'right', t.Claim_Id, t.Line_No
 FROM claim_tgt t, k, d WHERE t.Claim_Id = k.k AND t.Loss_Dt = CAST(d.d AS TIMESTAMP)"""
+
+
+_R_ROWS = ", ".join(f"{_norm('l', c[0], c[2])} AS {c[0]}" for c in CLAIM_COLUMNS_RENAMED)
+_T_ROWS = ", ".join(f"{_norm('r', c[1], c[2])} AS {c[0]}" for c in CLAIM_COLUMNS_RENAMED)
+_PAIR_DIFFS = " + ".join(f"CASE WHEN {_same(c)} THEN 0 ELSE 1 END" for c in CLAIM_COLUMNS_RENAMED)
+
+CLAIM_RECONCILIATION_SCORECARD = f"""
+WITH l AS (SELECT {_R_ROWS} FROM claim_src l),
+     r AS (SELECT {_T_ROWS} FROM claim_tgt r),
+     p AS (SELECT {_PAIR_DIFFS} AS d {_PAIRS})
+SELECT (SELECT count(*) FROM l) AS left_rows, (SELECT count(*) FROM r) AS right_rows,
+       (SELECT count(*) FROM (SELECT DISTINCT * FROM l)) AS left_distinct,
+       (SELECT count(*) FROM (SELECT DISTINCT * FROM r)) AS right_distinct,
+       (SELECT count(*) FROM (SELECT * FROM l EXCEPT SELECT * FROM r)) AS left_only,
+       (SELECT count(*) FROM (SELECT * FROM r EXCEPT SELECT * FROM l)) AS right_only,
+       (SELECT count(*) FROM p) AS matched_pairs,
+       (SELECT count(*) FROM p WHERE d > 0) AS pairs_with_diff,
+       (SELECT coalesce(sum(d), 0) FROM p) AS diff_cells"""
+
+CLAIM_ONE_SIDED_LINE_KEYS = """
+SELECT DISTINCT 'left' AS side, claim_id, CAST(line_no AS BIGINT) AS line_no FROM claim_src l
+WHERE NOT EXISTS (SELECT 1 FROM claim_tgt r WHERE r.Claim_Id = l.claim_id AND r.Line_No = l.line_no)
+UNION ALL
+SELECT DISTINCT 'right', Claim_Id, Line_No FROM claim_tgt r
+WHERE NOT EXISTS (SELECT 1 FROM claim_src l WHERE r.Claim_Id = l.claim_id AND r.Line_No = l.line_no)"""
+
+CLAIM_CELL_COUNTS_BY_COLUMN = f"""
+SELECT c.COL_NM, count(*) FILTER (WHERE c.COMP = 'DIFF') AS diff_cells,
+       count(*) FILTER (WHERE c.COMP = 'SAME') AS same_cells
+FROM (SELECT UNNEST({_cells(CLAIM_COLUMNS_RENAMED)}) AS c {_PAIRS}) x GROUP BY c.COL_NM"""

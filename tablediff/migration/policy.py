@@ -304,19 +304,7 @@ def top_mismatched_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 def reconciliation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-row scorecard: input sizes, distinct and one-sided rows, pairs and mismatches."""
     al, joined = _keyed(spark, data_dir)
-    sets = setdiff.set_counts(al)
-    n_diff = reports._diff_count(al)
-    pairs = joined.agg(
-        F.count(F.lit(1)).alias("matched_pairs"),
-        F.count_if(n_diff > 0).alias("pairs_with_diff"),
-        F.coalesce(F.sum(n_diff), F.lit(0)).cast("bigint").alias("diff_cells"),
-    )
-    set_cols = ["left_rows", "right_rows", "left_distinct", "right_distinct", "left_only", "right_only"]
-    pair_cols = ["matched_pairs", "pairs_with_diff", "diff_cells"]
-    # two one-row results merged by a union and a max per column, not by a join
-    a = sets.select(*set_cols, *[F.lit(None).cast("bigint").alias(c) for c in pair_cols])
-    b = pairs.select(*[F.lit(None).cast("bigint").alias(c) for c in set_cols], *pair_cols)
-    return a.unionByName(b).agg(*[F.max(c).alias(c) for c in set_cols + pair_cols])
+    return reports.reconciliation_summary(al, joined)
 
 
 def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:

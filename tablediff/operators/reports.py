@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tablediff.functions.cells import col
 from tablediff.operators import keyed
+from tablediff.operators.setdiff import set_counts
 from tablediff.plans.align import Alignment
 
 _MASK_BITS = 62
@@ -141,3 +142,25 @@ def top_counts(counts: DataFrame, name: str, value: str, k: int) -> DataFrame:
         .where(F.col("rn") <= k)
         .select("rn", name, value)
     )
+
+
+def reconciliation_summary(al: Alignment, joined: DataFrame) -> DataFrame:
+    """One-row scorecard: input sizes, distinct and one-sided rows, matched pairs, pairs with
+    a mismatch and mismatching cells.
+
+    The set counts and the pair counts are two one-row aggregations (one over the tagged
+    union, one over the key join); they are merged by a union and a per-column max rather
+    than by a join.
+    """
+    sets = set_counts(al)
+    n_diff = _diff_count(al)
+    pair_stats = joined.agg(
+        F.count(F.lit(1)).alias("matched_pairs"),
+        F.count_if(n_diff > 0).alias("pairs_with_diff"),
+        F.coalesce(F.sum(n_diff), F.lit(0)).cast("bigint").alias("diff_cells"),
+    )
+    set_cols = ["left_rows", "right_rows", "left_distinct", "right_distinct", "left_only", "right_only"]
+    pair_cols = ["matched_pairs", "pairs_with_diff", "diff_cells"]
+    a = sets.select(*set_cols, *[F.lit(None).cast("bigint").alias(c) for c in pair_cols])
+    b = pair_stats.select(*[F.lit(None).cast("bigint").alias(c) for c in set_cols], *pair_cols)
+    return a.unionByName(b).agg(*[F.max(c).alias(c) for c in set_cols + pair_cols])

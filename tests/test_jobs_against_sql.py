@@ -64,6 +64,9 @@ CASES = [
     (claims.claim_mismatch_cells, claims_sql.CLAIM_MISMATCH_CELLS),
     (claims.key_join_renamed, claims_sql.CLAIM_PAIRS_ON_LOSS_DATE),
     (claims.key_filter_renamed, claims_sql.CLAIM_FIRST_CLAIM_ROWS_ON_ITS_DATE),
+    (claims.claim_reconciliation_summary, claims_sql.CLAIM_RECONCILIATION_SCORECARD),
+    (claims.claim_key_presence, claims_sql.CLAIM_ONE_SIDED_LINE_KEYS),
+    (claims.claim_column_mismatch_counts, claims_sql.CLAIM_CELL_COUNTS_BY_COLUMN),
 ]
 
 
