@@ -183,3 +183,33 @@ def test_decimal_literal_keys(spark):
     left = spark.createDataFrame([(Decimal("1.50"), "a")], "k decimal(5,2), v string")
     right = spark.createDataFrame([(Decimal("1.5"), "b")], "k decimal(4,1), v string")
     assert td.keyed_diff_long(left, right, ["k"]).where(F.col("COMP") == "DIFF").count() == 1
+
+
+def test_mixed_types_follow_spark_coercion(spark):
+    left = spark.createDataFrame([(1, "01"), (2, "2")], "k int, v string")
+    right = spark.createDataFrame([(1, 1), (2, 3)], "k int, v int")
+    rows = {r["k"]: r["COMP"] for r in td.keyed_diff_long(left, right, ["k"], compare_columns=["v"]).collect()}
+    assert rows == {1: "SAME", 2: "DIFF"}
+    if spark.conf.get("spark.sql.ansi.enabled") == "true":
+        bad = spark.createDataFrame([(1, "x")], "k int, v string")
+        with pytest.raises(Exception, match="CAST_INVALID_INPUT"):
+            td.keyed_diff_long(bad, right, ["k"], compare_columns=["v"]).collect()
+
+
+def test_char_columns_are_trimmed(spark):
+    spark.sql("CREATE DATABASE IF NOT EXISTS char_tests")
+    spark.sql("DROP TABLE IF EXISTS char_tests.fixed")
+    spark.sql("CREATE TABLE char_tests.fixed (k INT, c CHAR(8)) USING parquet")
+    spark.sql("INSERT INTO char_tests.fixed VALUES (1, 'ab')")
+    right = spark.createDataFrame([(1, "ab")], "k int, c string")
+    row = td.keyed_diff_long("char_tests.fixed", right, ["k"], compare_columns=["c"]).first()
+    assert row["COMP"] == "SAME"
+    assert td.table_diff("char_tests.fixed", right).count() == 0
+
+
+def test_comparisons_are_lazy(spark):
+    left, right = edge_pair(spark)
+    before = {t.name for t in spark.catalog.listTables()}
+    td.record_diff_wide(left, right, {"id": 3})
+    td.keyed_diff_long(left, right, ["id"])
+    assert {t.name for t in spark.catalog.listTables()} == before
