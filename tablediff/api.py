@@ -198,18 +198,15 @@ def table_diff_report(
     )
     report_drift(al)
     obs = {k: Observation(f"tablediff_{k}") for k in ("left_rows", "right_rows", "diff_rows")}
-    count = F.count(F.lit(1)).alias("n")
-    observed = dataclasses.replace(
-        al, left=al.left.observe(obs["left_rows"], count), right=al.right.observe(obs["right_rows"], count)
-    )
     rows = setdiff.table_diff(
-        observed,
+        al,
         order_columns=order_columns,
         output_names=output_names,
         labels=labels,
         src_column=src_column,
         sort=sort,
-    ).observe(obs["diff_rows"], count)
+        observe=(obs["left_rows"], obs["right_rows"]),
+    ).observe(obs["diff_rows"], F.count(F.lit(1)).alias("n"))
     return DiffReport(rows=rows, alignment=al, observations=obs)
 
 

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tablediff.functions.cells import quote
@@ -26,8 +26,14 @@ def internal_names(al: Alignment) -> list[str]:
     return [f"_c{i}" for i in range(len(al.columns))]
 
 
-def tagged_union(al: Alignment, trim: bool = True) -> DataFrame:
-    """Both sides projected onto positional names ``_c0..``, with ``_side`` 0 (left) or 1."""
+def tagged_union(
+    al: Alignment, trim: bool = True, observe: tuple[Observation, Observation] | None = None
+) -> DataFrame:
+    """Both sides projected onto positional names ``_c0..``, with ``_side`` 0 (left) or 1.
+
+    ``observe`` attaches a row-count observation to each projected side, so input sizes are
+    counted while the rows stream past, without a pass of their own.
+    """
     names = internal_names(al)
     lp = al.left.select(
         F.lit(0).alias(SIDE), *[c.alias(n) for c, n in zip(al.left_cols(trim), names)]
@@ -35,6 +41,9 @@ def tagged_union(al: Alignment, trim: bool = True) -> DataFrame:
     rp = al.right.select(
         F.lit(1).alias(SIDE), *[c.alias(n) for c, n in zip(al.right_cols(trim), names)]
     )
+    if observe:
+        count = F.count(F.lit(1)).alias("n")
+        lp, rp = lp.observe(observe[0], count), rp.observe(observe[1], count)
     return lp.union(rp)
 
 
@@ -44,18 +53,18 @@ def _public(al: Alignment, df: DataFrame, lead: list[Column] | None = None) -> D
     return df.select(*cols)
 
 
-def side_groups(al: Alignment) -> DataFrame:
+def side_groups(al: Alignment, observe: tuple[Observation, Observation] | None = None) -> DataFrame:
     """One row per distinct normalised row: the columns plus ``_lo`` and ``_hi``, the smallest
     and largest side number holding it. ``_lo == _hi`` means the row is on one side only."""
-    u = tagged_union(al, trim=True)
+    u = tagged_union(al, trim=True, observe=observe)
     return u.groupBy(*internal_names(al)).agg(
         F.min(SIDE).alias("_lo"), F.max(SIDE).alias("_hi")
     )
 
 
-def one_sided(al: Alignment) -> DataFrame:
+def one_sided(al: Alignment, observe: tuple[Observation, Observation] | None = None) -> DataFrame:
     """Distinct normalised rows held by one side only, with ``_side`` naming that side."""
-    g = side_groups(al)
+    g = side_groups(al, observe)
     return g.where(F.col("_lo") == F.col("_hi")).withColumnRenamed("_lo", SIDE).drop("_hi")
 
 
@@ -108,6 +117,7 @@ def table_diff(
     labels: tuple[str, str] = ("left", "right"),
     src_column: str = "src",
     sort: bool = True,
+    observe: tuple[Observation, Observation] | None = None,
 ) -> DataFrame:
     """Distinct normalised rows found on one side only, tagged by side.
 
@@ -118,7 +128,7 @@ def table_diff(
     output columns, e.g. ``"premium desc"``) and then by side, left first.
     """
     _check_src(al, src_column, output_names)
-    rows = one_sided(al)
+    rows = one_sided(al, observe)
     tag = F.when(F.col(SIDE) == 0, F.lit(labels[0])).otherwise(F.lit(labels[1]))
     out = _public(al, rows, [tag.alias(src_column)])
     if output_names:

@@ -167,3 +167,10 @@ def test_ignoring_more_columns_never_adds_keys(spark):
     all_ids = {r["id"] for r in td.table_diff(left, right).collect()}
     fewer = {r["id"] for r in td.table_diff(left, right, ignore_columns=["name"]).collect()}
     assert fewer <= all_ids
+
+
+def test_report_counts_are_observed_in_the_same_run(spark):
+    left, right = edge_pair(spark)
+    report = td.api.table_diff_report(left, right)
+    rows = report.rows.collect()
+    assert report.counts() == {"left_rows": 12, "right_rows": 11, "diff_rows": len(rows)}
