@@ -71,13 +71,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     return f"{warehouse}/_tablediff_state"
 
 
+# version of the layout of job state; a new layout starts from fresh folders
+STATE_LAYOUT = "state-v2"
+
+
 def state_folder(spark: SparkSession, job: str, *inputs: str) -> str:
     """A stable per-job, per-input folder under the checkpoint root.
 
     The same job over the same inputs resumes from the same folder; other inputs get their own.
     """
     digest = hashlib.sha1("|".join(inputs).encode()).hexdigest()[:12]
-    return f"{checkpoint_root(spark)}/tablediff/{job}/{digest}"
+    return f"{checkpoint_root(spark)}/tablediff/{STATE_LAYOUT}/{job}/{digest}"
 
 
 def fresh_database(spark: SparkSession, prefix: str = "tablediff_run") -> str:
