@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablediff import api
-from tablediff.functions.cells import render
+from tablediff.functions.cells import col, render
 from tablediff.migration.common import load
 from tablediff.operators import keyed, reports
 from tablediff.plans.align import Alignment, align, fields_of
@@ -140,8 +140,8 @@ def key_filter_renamed(spark: SparkSession, data_dir: str) -> DataFrame:
         frames.append(
             picked.select(
                 F.lit(side).alias("side"),
-                F.col(f"`{fields['CLAIM_ID'].physical}`").alias("claim_id"),
-                F.col(f"`{fields['LINE_NO'].physical}`").cast("bigint").alias("line_no"),
+                col(fields["CLAIM_ID"].physical, picked).alias("claim_id"),
+                col(fields["LINE_NO"].physical, picked).cast("bigint").alias("line_no"),
             )
         )
     return frames[0].unionByName(frames[1])

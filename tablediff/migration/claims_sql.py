@@ -90,7 +90,7 @@ SELECT 'SAS' AS src, {_NAMES} FROM (SELECT * FROM r EXCEPT SELECT * FROM l) b"""
 
 CLAIM_ONE_SIDED_ROWS = _ONE_SIDED
 
-CLAIM_ONE_SIDED_ROWS_SORTED = _ONE_SIDED + "\nORDER BY claim_id, line_no, src"
+CLAIM_ONE_SIDED_ROWS_SORTED = _ONE_SIDED + "\nORDER BY claim_id NULLS FIRST, line_no NULLS FIRST, src"
 
 CLAIM_PAIRS_SIDE_BY_SIDE = f"""
 SELECT l.claim_id, l.line_no, {', '.join(

@@ -98,10 +98,10 @@ SELECT {lead}, c.COL_NM, c.VAL_1, c.VAL_2, c.COMP FROM (
 _PAIRS = f"FROM policy_src l JOIN policy_tgt r ON {KEY_JOIN}"
 _KEYS = "x.id_policy_version, x.id_contract"
 
-POLICY_ONE_SIDED_ROWS = _one_sided(POLICY_COLUMNS) + "\nORDER BY id_policy_version, src"
+POLICY_ONE_SIDED_ROWS = _one_sided(POLICY_COLUMNS) + "\nORDER BY id_policy_version NULLS FIRST, src"
 
 POLICY_ONE_SIDED_ROWS_WITHOUT_REMARKS = (
-    _one_sided([c for c in POLICY_COLUMNS if c[0] != "remarks"]) + "\nORDER BY id_policy_version, src"
+    _one_sided([c for c in POLICY_COLUMNS if c[0] != "remarks"]) + "\nORDER BY id_policy_version NULLS FIRST, src"
 )
 
 POLICY_ONE_SIDED_ROWS_RELABELLED = f"""
@@ -110,7 +110,7 @@ SELECT src, currency, end_date, id_contract, id_policy_version AS policy_version
        premium AS premium_amount, product_code, remarks, risk_score, start_date, status,
        sum_insured
 FROM ({_one_sided(POLICY_COLUMNS)}) d
-ORDER BY policy_version_id, src"""
+ORDER BY policy_version_id NULLS FIRST, src"""
 
 POLICY_ONE_SIDED_ROWS_BY_PREMIUM = (
     _one_sided(POLICY_COLUMNS)
@@ -119,7 +119,7 @@ POLICY_ONE_SIDED_ROWS_BY_PREMIUM = (
 
 _RENAMED_COLUMNS = sorted(POLICY_COLUMNS + [LOGIN_COLUMN], key=lambda c: c[0].upper())
 
-POLICY_ONE_SIDED_ROWS_RENAMED = _one_sided(_RENAMED_COLUMNS) + "\nORDER BY id_policy_version, src"
+POLICY_ONE_SIDED_ROWS_RENAMED = _one_sided(_RENAMED_COLUMNS) + "\nORDER BY id_policy_version NULLS FIRST, src"
 
 _NAMES = ", ".join(c[0] for c in POLICY_COLUMNS)
 

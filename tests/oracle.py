@@ -65,12 +65,9 @@ def sort_key(row) -> str:
     return repr(row)
 
 
-def assert_same_rows(spark_df, sql: str, folder: str, ordered_by: int | None = None) -> int:
-    """Multiset equality of the Spark result and the DuckDB result (column order as given).
-
-    With ``ordered_by=n`` the first ``n`` values of each... row must also come in the same
-    order, which checks sorting on the leading sort columns.
-    """
+def assert_same_rows(spark_df, sql: str, folder: str) -> int:
+    """Multiset equality of the Spark result and the DuckDB result, column by column in the
+    given order; returns the number of rows. Row order is checked by separate tests."""
     s_rows = [rows_key(r) for r in spark_df.collect()]
     cols, d_raw = duckdb_rows(sql, folder)
     d_rows = [rows_key(r) for r in d_raw]
