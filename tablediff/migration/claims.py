@@ -169,8 +169,8 @@ def key_join_renamed(spark: SparkSession, data_dir: str) -> DataFrame:
 def claim_reconciliation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-row scorecard of the claim-line migration, the renamed loss date matched:
     input sizes, distinct and one-sided lines, matched line pairs and mismatching cells."""
-    al, joined = _keyed(spark, data_dir, rename=True)
-    return reports.reconciliation_summary(al, joined)
+    al, _ = _keyed(spark, data_dir, rename=True)
+    return reports.reconciliation_summary(al, keyed.weighted_pairs(al), keyed.WEIGHT)
 
 
 def claim_key_presence(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -184,5 +184,5 @@ def claim_key_presence(spark: SparkSession, data_dir: str) -> DataFrame:
 def claim_column_mismatch_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """SAME and DIFF cells per compared claim column over all matched line pairs, the
     renamed loss date included and nested values compared whole."""
-    al, joined = _keyed(spark, data_dir, rename=True)
-    return keyed.verdict_counts(al, joined)
+    al, _ = _keyed(spark, data_dir, rename=True)
+    return keyed.verdict_counts(al, keyed.weighted_pairs(al), keyed.WEIGHT)

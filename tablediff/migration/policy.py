@@ -57,6 +57,12 @@ def _keyed(spark: SparkSession, data_dir: str, **kw) -> tuple[Alignment, DataFra
     return al, keyed.pairs(al)
 
 
+def _weighted(spark: SparkSession, data_dir: str, **kw) -> tuple[Alignment, DataFrame]:
+    """Distinct-row pairs with their multiplicity, for jobs that only count pairs."""
+    al = _aligned(spark, data_dir, keys=KEYS, **kw)
+    return al, keyed.weighted_pairs(al)
+
+
 # ----------------------------------------------------------------------------- schemas
 
 
@@ -237,14 +243,14 @@ def keyed_mismatch_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def column_mismatch_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """SAME and DIFF cell counts per compared policy column over all record pairs."""
-    al, joined = _keyed(spark, data_dir)
-    return keyed.verdict_counts(al, joined)
+    al, joined = _weighted(spark, data_dir)
+    return keyed.verdict_counts(al, joined, keyed.WEIGHT)
 
 
 def null_safe_verdict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per policy column: pairs with both NULL, one NULL, equal and different values."""
-    al, joined = _keyed(spark, data_dir)
-    return keyed.null_breakdown(al, joined)
+    al, joined = _weighted(spark, data_dir)
+    return keyed.null_breakdown(al, joined, keyed.WEIGHT)
 
 
 def trim_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -262,22 +268,23 @@ def trim_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def key_mismatch_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per policy key: pairs compared, mismatching cells and the mismatching columns."""
-    al, joined = _keyed(spark, data_dir)
-    return reports.key_mismatch_summary(al, joined)
+    al, joined = _weighted(spark, data_dir)
+    return reports.key_mismatch_summary(al, joined, keyed.WEIGHT)
 
 
 def diff_counts_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mismatching cells per product, start month and column, to see where errors cluster."""
-    al, joined = _keyed(spark, data_dir)
-    # carry the grouping attributes of the left row alongside the pair
+    al, joined = _weighted(spark, data_dir)
+    # carry the grouping attributes of the left row and the pair weight alongside each cell
     index = {p.name: i for i, p in enumerate(al.columns)}
     lead = [
         F.trim(F.col(f"_l{index['PRODUCT_CODE']}")).alias("product_code"),
         F.date_format(F.col(f"_l{index['START_DATE']}"), "yyyy-MM").alias("start_month"),
+        F.col(keyed.WEIGHT),
     ]
     cells = keyed.long(al, joined, lead=lead, only_diff=True)
     return cells.groupBy("product_code", "start_month", "COL_NM").agg(
-        F.count(F.lit(1)).alias("diff_cells")
+        F.sum(keyed.WEIGHT).cast("bigint").alias("diff_cells")
     )
 
 
@@ -295,16 +302,16 @@ def mismatch_examples(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_mismatched_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three policy columns with the most mismatching cells."""
-    al, joined = _keyed(spark, data_dir)
-    counts = keyed.verdict_counts(al, joined).select("COL_NM", "diff_cells")
+    al, joined = _weighted(spark, data_dir)
+    counts = keyed.verdict_counts(al, joined, keyed.WEIGHT).select("COL_NM", "diff_cells")
     top = reports.top_counts(counts, "COL_NM", "diff_cells", 3)
     return top.select(F.col("rn").cast("int").alias("rn"), "COL_NM", "diff_cells")
 
 
 def reconciliation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-row scorecard: input sizes, distinct and one-sided rows, pairs and mismatches."""
-    al, joined = _keyed(spark, data_dir)
-    return reports.reconciliation_summary(al, joined)
+    al, joined = _weighted(spark, data_dir)
+    return reports.reconciliation_summary(al, joined, keyed.WEIGHT)
 
 
 def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -397,7 +404,7 @@ def sampled_mismatch_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     ls = left.where(sketches.key_sample(F.col("id_policy_version"), 0.1))
     rs = right.where(sketches.key_sample(F.col("ID_POLICY_VERSION"), 0.1))
     al = align(ls, rs, ignore_columns=IGNORED, keys=KEYS)
-    counts = keyed.verdict_counts(al, keyed.pairs(al))
+    counts = keyed.verdict_counts(al, keyed.weighted_pairs(al), keyed.WEIGHT)
     total = F.col("diff_cells") + F.col("same_cells")
     return counts.select(
         "COL_NM",

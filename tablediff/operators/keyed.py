@@ -85,6 +85,35 @@ def pairs(
     return lp.join(rp, key_condition(al, null_safe), "inner")
 
 
+WEIGHT = "_w"
+
+
+def weighted_pairs(al: Alignment) -> DataFrame:
+    """Pairs of distinct rows with ``_w``, the number of row pairs each one stands for.
+
+    Each side is first collapsed to its distinct rows (keys and compared cells) with a
+    multiplicity, by an aggregation whose map-side combining shrinks repeated rows before
+    any shuffle. Joining distinct rows and weighting by ``n_left * n_right`` gives exactly
+    the counts of the full m x n pairing, while a key held by many copies on both sides
+    costs one joined row instead of m x n. Summaries over pairs use this; results that list
+    every pair use :func:`pairs`.
+    """
+    if not al.keys:
+        raise ValueError("a keyed comparison needs at least one key column")
+    lp = side_projection(al, "left")
+    rp = side_projection(al, "right")
+    lp = lp.groupBy(*lp.columns).agg(F.count(F.lit(1)).alias("_nl"))
+    rp = rp.groupBy(*rp.columns).agg(F.count(F.lit(1)).alias("_nr"))
+    joined = lp.join(rp, key_condition(al), "inner")
+    return joined.withColumn(WEIGHT, F.col("_nl") * F.col("_nr")).drop("_nl", "_nr")
+
+
+def _count_where(cond: Column, weight: str | None) -> Column:
+    if weight is None:
+        return F.count_if(cond)
+    return F.coalesce(F.sum(F.when(cond, F.col(weight))), F.lit(0)).cast("bigint")
+
+
 def cell_same(al: Alignment, i: int) -> Column:
     p = al.columns[i]
     return same(_l(i), _r(i), p.left.dtype, p.right.dtype)
@@ -181,16 +210,17 @@ def long(
     return exploded
 
 
-def verdict_counts(al: Alignment, joined: DataFrame) -> DataFrame:
+def verdict_counts(al: Alignment, joined: DataFrame, weight: str | None = None) -> DataFrame:
     """Per compared column: ``COL_NM``, ``diff_cells``, ``same_cells`` over all pairs.
 
     One global aggregation of 2N counters (partial per task, then one tiny merge), unpivoted
-    afterwards; no cell is exploded into its own row.
+    afterwards; no cell is exploded into its own row. With ``weight`` each joined row counts
+    as that many pairs (see :func:`weighted_pairs`).
     """
     aggs = []
     for i in range(len(al.columns)):
         s = cell_same(al, i)
-        aggs += [F.count_if(~s).alias(f"d{i}"), F.count_if(s).alias(f"s{i}")]
+        aggs += [_count_where(~s, weight).alias(f"d{i}"), _count_where(s, weight).alias(f"s{i}")]
     one = joined.agg(*aggs)
     return one.select(
         F.inline(
@@ -208,18 +238,18 @@ def verdict_counts(al: Alignment, joined: DataFrame) -> DataFrame:
     )
 
 
-def null_breakdown(al: Alignment, joined: DataFrame) -> DataFrame:
+def null_breakdown(al: Alignment, joined: DataFrame, weight: str | None = None) -> DataFrame:
     """Per compared column: pairs with both NULL, only one NULL, equal values, different values."""
     aggs = []
     for i, p in enumerate(al.columns):
         ln, rn = _l(i).isNull(), _r(i).isNull()
         s = cell_same(al, i)
         aggs += [
-            F.count_if(ln & rn).alias(f"bn{i}"),
-            F.count_if(ln & ~rn).alias(f"ln{i}"),
-            F.count_if(~ln & rn).alias(f"rn{i}"),
-            F.count_if(~ln & ~rn & s).alias(f"sv{i}"),
-            F.count_if(~ln & ~rn & ~s).alias(f"dv{i}"),
+            _count_where(ln & rn, weight).alias(f"bn{i}"),
+            _count_where(ln & ~rn, weight).alias(f"ln{i}"),
+            _count_where(~ln & rn, weight).alias(f"rn{i}"),
+            _count_where(~ln & ~rn & s, weight).alias(f"sv{i}"),
+            _count_where(~ln & ~rn & ~s, weight).alias(f"dv{i}"),
         ]
     one = joined.agg(*aggs)
     fields = ["both_null", "left_null", "right_null", "same_value", "diff_value"]

@@ -80,17 +80,24 @@ def _diff_count(al: Alignment) -> Column:
     )
 
 
-def key_mismatch_summary(al: Alignment, joined: DataFrame) -> DataFrame:
-    """Per key forming a pair: ``pairs``, ``diff_cells`` and ``diff_columns`` (sorted names)."""
+def key_mismatch_summary(al: Alignment, joined: DataFrame, weight: str | None = None) -> DataFrame:
+    """Per key forming a pair: ``pairs``, ``diff_cells`` and ``diff_columns`` (sorted names).
+
+    With ``weight`` each joined row stands for that many pairs (see ``keyed.weighted_pairs``).
+    """
     masks = _diff_masks(al)
     keys = [f"_k{j}" for j in range(len(al.keys))]
+    w = F.col(weight) if weight else F.lit(1)
     per_pair = joined.select(
-        *keys, _diff_count(al).alias("_d"), *[m.alias(f"_m{w}") for w, m in enumerate(masks)]
+        *keys,
+        w.alias("_pw"),
+        (_diff_count(al) * w).alias("_d"),
+        *[m.alias(f"_m{i}") for i, m in enumerate(masks)],
     )
     g = per_pair.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("pairs"),
+        F.sum("_pw").cast("bigint").alias("pairs"),
         F.sum("_d").cast("bigint").alias("diff_cells"),
-        *[F.bit_or(f"_m{w}").alias(f"_m{w}") for w in range(len(masks))],
+        *[F.bit_or(f"_m{i}").alias(f"_m{i}") for i in range(len(masks))],
     )
     names = []
     for i, p in enumerate(al.columns):
@@ -144,7 +151,7 @@ def top_counts(counts: DataFrame, name: str, value: str, k: int) -> DataFrame:
     )
 
 
-def reconciliation_summary(al: Alignment, joined: DataFrame) -> DataFrame:
+def reconciliation_summary(al: Alignment, joined: DataFrame, weight: str | None = None) -> DataFrame:
     """One-row scorecard: input sizes, distinct and one-sided rows, matched pairs, pairs with
     a mismatch and mismatching cells.
 
@@ -154,10 +161,11 @@ def reconciliation_summary(al: Alignment, joined: DataFrame) -> DataFrame:
     """
     sets = set_counts(al)
     n_diff = _diff_count(al)
+    w = F.col(weight) if weight else F.lit(1)
     pair_stats = joined.agg(
-        F.count(F.lit(1)).alias("matched_pairs"),
-        F.count_if(n_diff > 0).alias("pairs_with_diff"),
-        F.coalesce(F.sum(n_diff), F.lit(0)).cast("bigint").alias("diff_cells"),
+        F.coalesce(F.sum(w), F.lit(0)).cast("bigint").alias("matched_pairs"),
+        F.coalesce(F.sum(F.when(n_diff > 0, w)), F.lit(0)).cast("bigint").alias("pairs_with_diff"),
+        F.coalesce(F.sum(n_diff * w), F.lit(0)).cast("bigint").alias("diff_cells"),
     )
     set_cols = ["left_rows", "right_rows", "left_distinct", "right_distinct", "left_only", "right_only"]
     pair_cols = ["matched_pairs", "pairs_with_diff", "diff_cells"]

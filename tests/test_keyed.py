@@ -213,3 +213,26 @@ def test_comparisons_are_lazy(spark):
     td.record_diff_wide(left, right, {"id": 3})
     td.keyed_diff_long(left, right, ["id"])
     assert {t.name for t in spark.catalog.listTables()} == before
+
+
+def test_weighted_pairs_count_a_hot_group_of_copies_exactly(spark):
+    from tablediff.operators import keyed, reports
+    from tablediff.plans.align import align
+
+    # one key held by 300 identical copies on each side, plus ordinary keys
+    hot_l = [(1, "x", 1.0)] * 300 + [(2, "a", 2.0), (3, "b", 3.0)]
+    hot_r = [(1, "x ", 1.5)] * 300 + [(2, "a", 2.0), (3, "c", 3.0)]
+    left = spark.createDataFrame(hot_l, "k int, s string, v double")
+    right = spark.createDataFrame(hot_r, "k int, s string, v double")
+    al = align(left, right, keys=["k"])
+    weighted = keyed.weighted_pairs(al)
+    assert weighted.count() == 3  # one joined row per key, not 90,000
+    counts = {r["COL_NM"]: (r["diff_cells"], r["same_cells"]) for r in
+              keyed.verdict_counts(al, weighted, keyed.WEIGHT).collect()}
+    brute = {r["COL_NM"]: (r["diff_cells"], r["same_cells"]) for r in
+             keyed.verdict_counts(al, keyed.pairs(al)).collect()}
+    assert counts == brute == {"K": (0, 90002), "S": (1, 90001), "V": (90000, 2)}
+    summary = reports.key_mismatch_summary(al, weighted, keyed.WEIGHT).where("k = 1").first()
+    assert (summary["pairs"], summary["diff_cells"], summary["diff_columns"]) == (90000, 90000, ["V"])
+    score = reports.reconciliation_summary(al, weighted, keyed.WEIGHT).first()
+    assert (score["matched_pairs"], score["pairs_with_diff"], score["diff_cells"]) == (90002, 90001, 90001)
