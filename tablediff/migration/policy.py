@@ -314,6 +314,20 @@ def reconciliation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.reconciliation_summary(al, joined, keyed.WEIGHT)
 
 
+def channel_label_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How legacy sales-channel labels map to the migrated label set, over record pairs.
+
+    The two sides use different label sets by design, so the channel is left out of the
+    cell comparisons; this job shows, per legacy label, which migrated labels its records
+    received, how often, and which one is the rule, so exceptions stand out.
+    """
+    left, right = _pair(spark, data_dir)
+    al = align(left, right, keys=KEYS, compare_columns=["channel_name"])
+    return reports.value_mapping(
+        al, keyed.weighted_pairs(al), "channel_name", keyed.WEIGHT, ("channel_1", "channel_2")
+    )
+
+
 def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Policy keys held by more than one row on either side."""
     left, right = _pair(spark, data_dir)

@@ -377,3 +377,13 @@ SELECT c.COL_NM, c.VAL_1, c.VAL_2, c.COMP FROM (
   FROM {_CHOSEN} k JOIN policy_src l ON l.id_policy_version = k.v AND l.id_contract = k.c
   JOIN policy_tgt r ON r.ID_POLICY_VERSION = k.v AND r.ID_CONTRACT = k.c
 ) x"""
+
+
+POLICY_CHANNEL_LABEL_MAPPING = f"""
+WITH c AS (SELECT trim(l.channel_name, ' ') AS channel_1, trim(r.CHANNEL_NAME, ' ') AS channel_2,
+                  count(*) AS pairs {_PAIRS} GROUP BY ALL),
+     t AS (SELECT channel_1, sum(pairs) AS total,
+                  arg_min(channel_2, (-pairs, channel_2)) AS best FROM c GROUP BY channel_1)
+SELECT c.channel_1, c.channel_2, c.pairs, c.pairs / t.total AS share,
+       c.channel_2 IS NOT DISTINCT FROM t.best AS is_primary
+FROM c JOIN t ON c.channel_1 IS NOT DISTINCT FROM t.channel_1"""

@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablediff.functions.cells import col
+from tablediff.functions.cells import col, normalize
 from tablediff.operators import keyed
 from tablediff.operators.setdiff import set_counts
 from tablediff.plans.align import Alignment
@@ -172,3 +172,38 @@ def reconciliation_summary(al: Alignment, joined: DataFrame, weight: str | None
     a = sets.select(*set_cols, *[F.lit(None).cast("bigint").alias(c) for c in pair_cols])
     b = pair_stats.select(*[F.lit(None).cast("bigint").alias(c) for c in set_cols], *pair_cols)
     return a.unionByName(b).agg(*[F.max(c).alias(c) for c in set_cols + pair_cols])
+
+
+def value_mapping(
+    al: Alignment, joined: DataFrame, column: str, weight: str | None = None,
+    names: tuple[str, str] = ("value_1", "value_2"),
+) -> DataFrame:
+    """How values of one column map from the left side to the right, over record pairs.
+
+    One row per (left value, right value) seen in a pair: ``pairs``, ``share`` (of the pairs
+    with that left value) and ``is_primary`` (the most frequent right value for the left
+    value, ties to the smallest). Values are normalised like cells; NULL is a value of its
+    own. Everything is a fixed-size aggregation, so a left value held by most rows is still
+    reduced map-side.
+    """
+    index = {p.name: i for i, p in enumerate(al.columns)}
+    i = index[column.upper()]
+    p = al.columns[i]
+    w = F.col(weight) if weight else F.lit(1)
+    lv = normalize(F.col(f"_l{i}"), p.left.dtype).alias("_v1")
+    rv = normalize(F.col(f"_r{i}"), p.right.dtype).alias("_v2")
+    combos = joined.select(lv, rv, w.alias("_w1")).groupBy("_v1", "_v2").agg(
+        F.sum("_w1").cast("bigint").alias("pairs")
+    )
+    per_left = combos.groupBy(F.col("_v1").alias("_p1")).agg(
+        F.sum("pairs").alias("_total"),
+        F.min(F.struct((-F.col("pairs")).alias("_neg"), F.col("_v2").alias("_best"))).alias("_top"),
+    )
+    out = combos.join(per_left, combos["_v1"].eqNullSafe(per_left["_p1"]), "inner")
+    return out.select(
+        F.col("_v1").alias(names[0]),
+        F.col("_v2").alias(names[1]),
+        "pairs",
+        (F.col("pairs") / F.col("_total")).alias("share"),
+        F.col("_v2").eqNullSafe(F.col("_top._best")).alias("is_primary"),
+    )
