@@ -331,11 +331,9 @@ def channel_label_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
 def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Policy keys held by more than one row on either side."""
     left, right = _pair(spark, data_dir)
-    rk = [c for c in right.columns if c.upper() in {k.upper() for k in KEYS}]
-    rk = sorted(rk, key=lambda c: [k.upper() for k in KEYS].index(c.upper()))
-    l = reports.duplicate_keys(left, list(KEYS), "left")
-    r = reports.duplicate_keys(right, rk, "right").toDF(*l.columns)
-    return l.unionByName(r)
+    on_left = reports.duplicate_keys(left, [_physical(left, k) for k in KEYS], "left")
+    on_right = reports.duplicate_keys(right, [_physical(right, k) for k in KEYS], "right")
+    return on_left.unionByName(on_right.toDF(*on_left.columns))
 
 
 def key_presence(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -130,3 +130,16 @@ def test_rename_suggestions_recover_known_renames(spark, small):
     assert rows[("policy", "modified_by_login", "MODIFIEDBYLOGIN")]["suggested"] is True
     assert rows[("claim", "loss_date", "Loss_Dt")]["suggested"] is True
     assert not any(r["suggested"] for k, r in rows.items() if k[1] == "legacy_flag")
+
+
+def test_snapshots_keep_each_sides_names_and_raw_values(spark, small):
+    policy.persist_snapshots(spark, small).collect()
+    lsnap, rsnap = spark.table("policy_src_src_t1"), spark.table("policy_tgt_src_t2")
+    assert len(lsnap.columns) == len(rsnap.columns) == 17
+    assert "premium" in lsnap.columns and "PREMIUM" in rsnap.columns
+    assert "load_tag" not in lsnap.columns and "CHANNEL_NAME" not in rsnap.columns
+    padded = rsnap.where(F.col("POLICY_NO") != F.trim("POLICY_NO")).count()
+    raw = spark.read.parquet(f"{small}/policy_tgt.parquet").where(
+        (F.col("ID_CONTRACT") == policy.FLEET_CONTRACT) & (F.col("POLICY_NO") != F.trim("POLICY_NO"))
+    ).count()
+    assert padded == raw
