@@ -328,6 +328,28 @@ def channel_label_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def channel_mapping_exceptions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Record pairs whose migrated channel label is not the rule for their legacy label.
+
+    The rule per legacy label is the migrated label most of its records received (see
+    ``channel_label_mapping``); pairs that received another label are listed with the label
+    the rule expects, for review of the relabelling.
+    """
+    left, right = _pair(spark, data_dir)
+    al = align(left, right, keys=KEYS, compare_columns=["channel_name"])
+    rules = reports.value_mapping(
+        al, keyed.weighted_pairs(al), "channel_name", keyed.WEIGHT, ("_rule_1", "expected_channel_2")
+    ).where("is_primary").select("_rule_1", "expected_channel_2")
+    p = al.columns[0]
+    pairs = keyed.pairs(al).select(
+        *keyed.key_columns(al),
+        normalize(F.col("_l0"), p.left.dtype).alias("channel_1"),
+        normalize(F.col("_r0"), p.right.dtype).alias("channel_2"),
+    )
+    out = pairs.join(rules, pairs["channel_1"].eqNullSafe(rules["_rule_1"]), "inner")
+    return out.where(~F.col("channel_2").eqNullSafe(F.col("expected_channel_2"))).drop("_rule_1")
+
+
 def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Policy keys held by more than one row on either side."""
     left, right = _pair(spark, data_dir)

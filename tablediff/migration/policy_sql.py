@@ -387,3 +387,13 @@ WITH c AS (SELECT trim(l.channel_name, ' ') AS channel_1, trim(r.CHANNEL_NAME, '
 SELECT c.channel_1, c.channel_2, c.pairs, c.pairs / t.total AS share,
        c.channel_2 IS NOT DISTINCT FROM t.best AS is_primary
 FROM c JOIN t ON c.channel_1 IS NOT DISTINCT FROM t.channel_1"""
+
+
+POLICY_CHANNEL_MAPPING_EXCEPTIONS = f"""
+WITH m AS ({POLICY_CHANNEL_LABEL_MAPPING}),
+     rule AS (SELECT channel_1, channel_2 AS expected_channel_2 FROM m WHERE is_primary)
+SELECT l.id_policy_version, l.id_contract, trim(l.channel_name, ' ') AS channel_1,
+       trim(r.CHANNEL_NAME, ' ') AS channel_2, rule.expected_channel_2
+{_PAIRS}
+JOIN rule ON trim(l.channel_name, ' ') IS NOT DISTINCT FROM rule.channel_1
+WHERE trim(r.CHANNEL_NAME, ' ') IS DISTINCT FROM rule.expected_channel_2"""

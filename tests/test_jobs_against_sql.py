@@ -68,6 +68,7 @@ CASES = [
     (claims.claim_key_presence, claims_sql.CLAIM_ONE_SIDED_LINE_KEYS),
     (claims.claim_column_mismatch_counts, claims_sql.CLAIM_CELL_COUNTS_BY_COLUMN),
     (policy.channel_label_mapping, policy_sql.POLICY_CHANNEL_LABEL_MAPPING),
+    (policy.channel_mapping_exceptions, policy_sql.POLICY_CHANNEL_MAPPING_EXCEPTIONS),
 ]
 
 
