@@ -53,3 +53,15 @@ def test_column_counts_do_not_explode_cells(spark, small):
     tree = _tree(_plan(policy.column_mismatch_counts(spark, small)))
     # one global aggregation over the join; the only Generate unpivots the one-row result
     assert tree.count("Generate") == 1
+
+
+def test_record_filter_reaches_both_scans(spark, small):
+    import tablediff as td
+
+    left = spark.read.parquet(f"{small}/policy_src.parquet")
+    right = spark.read.parquet(f"{small}/policy_tgt.parquet")
+    txt = _plan(td.record_diff_wide(left, right, {"id_policy_version": 400000001, "ID_CONTRACT": 7},
+                                    compare_columns=["premium"]))
+    assert "EqualTo(id_policy_version,400000001)" in txt
+    assert "EqualTo(ID_POLICY_VERSION,400000001)" in txt
+    assert "EqualTo(ID_CONTRACT,7)" in txt
