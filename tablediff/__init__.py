@@ -8,6 +8,15 @@ Spark's built-in expressions.
 """
 
 from tablediff.api import (
+    value_mapping,
+    same_rows,
+    reconciliation_summary,
+    null_breakdown,
+    key_presence,
+    key_overlap,
+    key_mismatch_summary,
+    duplicate_keys,
+    differing_keys,
     aligned,
     column_drift,
     column_mismatch_counts,
@@ -31,6 +40,15 @@ from tablediff.api import (
 )
 
 __all__ = [
+    "value_mapping",
+    "same_rows",
+    "reconciliation_summary",
+    "null_breakdown",
+    "key_presence",
+    "key_overlap",
+    "key_mismatch_summary",
+    "duplicate_keys",
+    "differing_keys",
     "aligned",
     "column_drift",
     "column_mismatch_counts",

@@ -20,7 +20,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tablediff.operators import keyed, persist, records, setdiff
+from tablediff.operators import keyed, persist, records, reports, setdiff, sketches
 from tablediff.plans import align as _align
 from tablediff.plans.align import Alignment, report_drift
 from tablediff.sources.tables import resolve
@@ -449,3 +449,92 @@ def save_record_diff(
         [(names[0], lsnap), (names[1], rsnap), (names[2], diff)], mode=mode
     )
     return saved[2]
+
+
+# ----------------------------------------------------------------------------- summaries
+
+
+def null_breakdown(left: DataFrame | str, right: DataFrame | str, keys: Sequence[str], **kw) -> DataFrame:
+    """Per compared column: pairs with both NULL, only one NULL, equal and different values."""
+    al = aligned(left, right, keys=keys, **kw)
+    return keyed.null_breakdown(al, keyed.weighted_pairs(al), keyed.WEIGHT)
+
+
+def key_presence(
+    left: DataFrame | str,
+    right: DataFrame | str,
+    keys: Sequence[str],
+    labels: tuple[str, str] = ("left", "right"),
+    **kw,
+) -> DataFrame:
+    """Distinct key values found on one side only; keys with a NULL part stay on their side."""
+    return reports.key_presence(aligned(left, right, keys=keys, **kw), labels)
+
+
+def duplicate_keys(df: DataFrame | str, keys: Sequence[str], side: str = "input") -> DataFrame:
+    """Key values held by more than one row: ``row_count`` and ``distinct_rows`` per key."""
+    d = resolve(_spark(df), df)
+    fields = _align.side_fields(d, None, side)
+    physical = []
+    for k in keys:
+        if k.upper() not in fields:
+            raise ValueError(f"key column {k!r} is missing")
+        physical.append(fields[k.upper()].physical)
+    return reports.duplicate_keys(d, physical, side)
+
+
+def key_mismatch_summary(
+    left: DataFrame | str, right: DataFrame | str, keys: Sequence[str], **kw
+) -> DataFrame:
+    """Per key forming a pair: ``pairs``, ``diff_cells`` and the sorted ``diff_columns``."""
+    al = aligned(left, right, keys=keys, **kw)
+    return reports.key_mismatch_summary(al, keyed.weighted_pairs(al), keyed.WEIGHT)
+
+
+def reconciliation_summary(
+    left: DataFrame | str, right: DataFrame | str, keys: Sequence[str], **kw
+) -> DataFrame:
+    """One-row scorecard: sizes, distinct and one-sided rows, pairs and mismatching cells."""
+    al = aligned(left, right, keys=keys, **kw)
+    return reports.reconciliation_summary(al, keyed.weighted_pairs(al), keyed.WEIGHT)
+
+
+def value_mapping(
+    left: DataFrame | str,
+    right: DataFrame | str,
+    keys: Sequence[str],
+    column: str,
+    names: tuple[str, str] = ("value_1", "value_2"),
+    **kw,
+) -> DataFrame:
+    """How one column's values map from left to right over record pairs: ``pairs``,
+    ``share`` and ``is_primary`` per (left value, right value)."""
+    al = aligned(left, right, keys=keys, compare_columns=[column], **kw)
+    return reports.value_mapping(al, keyed.weighted_pairs(al), column, keyed.WEIGHT, names)
+
+
+# ----------------------------------------------------------------------------- sketches
+
+
+def same_rows(left: DataFrame | str, right: DataFrame | str, **kw) -> DataFrame:
+    """One row: ``same``, whether both tables hold the same normalised rows, repeats counted,
+    decided from order-independent hash sums without listing differences."""
+    return sketches.multiset_fingerprint(aligned(left, right, **kw))
+
+
+def key_overlap(
+    left: DataFrame | str, right: DataFrame | str, left_key: str, right_key: str | None = None
+) -> DataFrame:
+    """Estimated distinct keys per side and shared keys, from theta sketches."""
+    spark = _spark(left, right)
+    return sketches.key_overlap(
+        resolve(spark, left), resolve(spark, right), left_key, right_key or left_key
+    )
+
+
+def differing_keys(
+    left: DataFrame | str, right: DataFrame | str, keys: Sequence[str], **kw
+) -> DataFrame:
+    """Key values whose rows differ between the sides (set semantics), found by narrowing
+    checksums of key-hash buckets; equals the keys of the table diff's rows."""
+    return sketches.checksum_drilldown(aligned(left, right, **kw), list(keys))
