@@ -101,7 +101,8 @@ def renamed_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def render_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Claim cells judged SAME although their text renderings differ."""
-    al, joined = _keyed(spark, data_dir, rename=True)
+    al, _ = _keyed(spark, data_dir, rename=True)
+    joined = keyed.weighted_pairs(al)
 
     def keep(i: int, p) -> F.Column:
         l, r = F.col(f"_l{i}"), F.col(f"_r{i}")
@@ -112,13 +113,13 @@ def render_values(spark: SparkSession, data_dir: str) -> DataFrame:
             & (render(l) != render(r))
         )
 
-    return keyed.cells_where(al, joined, keep, comp=False)
+    return keyed.cells_where(al, joined, keep, comp=False, weight=keyed.WEIGHT)
 
 
 def claim_mismatch_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mismatching claim cells, the renamed loss date matched, nested values compared whole."""
-    al, joined = _keyed(spark, data_dir, rename=True)
-    return keyed.long(al, joined, only_diff=True, comp=False)
+    al, _ = _keyed(spark, data_dir, rename=True)
+    return keyed.long(al, keyed.weighted_pairs(al), only_diff=True, comp=False, weight=keyed.WEIGHT)
 
 
 def key_filter_renamed(spark: SparkSession, data_dir: str) -> DataFrame:

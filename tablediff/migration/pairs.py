@@ -89,7 +89,12 @@ def pair_spec_mismatch_cells(spark: SparkSession, data_dir: str) -> DataFrame:
         al = align(left, right, ignore_columns=spec["ignore_columns"], keys=spec["key_columns"])
         key_text = F.concat_ws("|", *[F.col(f"_k{j}").cast("string") for j in range(len(al.keys))])
         lead = [F.lit(spec["pair_name"]).alias("pair_name"), key_text.alias("key_text")]
-        frames.append(keyed.long(al, keyed.pairs(al), lead=lead, only_diff=True, comp=False))
+        frames.append(
+            keyed.long(
+                al, keyed.weighted_pairs(al), lead=lead, only_diff=True, comp=False,
+                weight=keyed.WEIGHT,
+            )
+        )
     return _stack(frames)
 
 

@@ -194,8 +194,8 @@ def keyed_diff_wide(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def changed_row_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Side-by-side record pairs restricted to those with a mismatch in a reviewed column."""
-    al, joined = _keyed(spark, data_dir, compare_columns=RECORD_COLUMNS)
-    return keyed.wide(al, joined.where(keyed.any_diff(al)))
+    al, joined = _weighted(spark, data_dir, compare_columns=RECORD_COLUMNS)
+    return keyed.wide(al, joined.where(keyed.any_diff(al)), weight=keyed.WEIGHT)
 
 
 def compare_columns_strict(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -237,8 +237,8 @@ def keyed_diff_long_renamed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def keyed_mismatch_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Only the mismatching cells of the keyed policy comparison."""
-    al, joined = _keyed(spark, data_dir)
-    return keyed.long(al, joined, only_diff=True)
+    al, joined = _weighted(spark, data_dir)
+    return keyed.long(al, joined, only_diff=True, weight=keyed.WEIGHT)
 
 
 def column_mismatch_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -255,7 +255,7 @@ def null_safe_verdict(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trim_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Policy string cells that differ as stored but match once surrounding spaces go."""
-    al, joined = _keyed(spark, data_dir)
+    al, joined = _weighted(spark, data_dir)
 
     def keep(i: int, p) -> F.Column | None:
         if not p.left.dtype.simpleString().startswith("string"):
@@ -263,7 +263,7 @@ def trim_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
         l, r = F.col(f"_l{i}"), F.col(f"_r{i}")
         return ~l.eqNullSafe(r) & normalize(l, p.left.dtype).eqNullSafe(normalize(r, p.right.dtype))
 
-    return keyed.cells_where(al, joined, keep, comp=False)
+    return keyed.cells_where(al, joined, keep, comp=False, weight=keyed.WEIGHT)
 
 
 def key_mismatch_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -290,7 +290,7 @@ def diff_counts_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mismatch_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per policy column, the first five distinct mismatching records by key and values."""
-    al, joined = _keyed(spark, data_dir)
+    al, joined = _weighted(spark, data_dir)
     cells = keyed.long(al, joined, only_diff=True, comp=False).distinct()
     ranked = reports.first_per_group(
         cells, "COL_NM", ["id_policy_version", "id_contract", "VAL_1", "VAL_2"], 5
@@ -420,7 +420,7 @@ def late_change_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     left, right = _pair(spark, data_dir)
     late = left.where(F.col("modified_ts") >= F.lit(SNAPSHOT_TS))
     al = align(late, right, ignore_columns=IGNORED, keys=KEYS)
-    return keyed.long(al, keyed.pairs(al), only_diff=True, comp=False)
+    return keyed.long(al, keyed.weighted_pairs(al), only_diff=True, comp=False, weight=keyed.WEIGHT)
 
 
 # ----------------------------------------------------------------------------- sketches
@@ -492,8 +492,8 @@ def diff_export_by_column(
     spark: SparkSession, data_dir: str, table: str = "policy_diff_by_column"
 ) -> DataFrame:
     """Mismatching policy cells saved as a Parquet table with one folder per column name."""
-    al, joined = _keyed(spark, data_dir)
-    cells = keyed.long(al, joined, only_diff=True, comp=False)
+    al, joined = _weighted(spark, data_dir)
+    cells = keyed.long(al, joined, only_diff=True, comp=False, weight=keyed.WEIGHT)
     saved = persist.save_partitioned_table(cells, table, ["COL_NM"], mode="overwrite")
     return saved.select(*KEYS, "COL_NM", "VAL_1", "VAL_2")
 

@@ -108,6 +108,33 @@ def weighted_pairs(al: Alignment) -> DataFrame:
     return joined.withColumn(WEIGHT, F.col("_nl") * F.col("_nr")).drop("_nl", "_nr")
 
 
+# rows generated from one weighted row by a single task before the work is spread out
+REPLICATION_CHUNK = 10_000
+
+
+def replicate(df: DataFrame, weight: str = WEIGHT) -> DataFrame:
+    """Repeat each row ``weight`` times and drop the weight column.
+
+    Rows with a weight up to :data:`REPLICATION_CHUNK` are expanded in place. Heavier rows
+    are first split into chunks of at most that many repeats, the chunks are spread over
+    tasks by a round-robin shuffle, and then expanded, so no single task or array holds a
+    hot row's repeats.
+    """
+    w = F.col(weight)
+    light = df.where(w <= REPLICATION_CHUNK)
+    light = light.withColumn("_rep", F.explode(F.array_repeat(F.lit(0), w.cast("int"))))
+    heavy = df.where(w > REPLICATION_CHUNK)
+    chunks = heavy.withColumn(
+        "_chunk", F.explode(F.sequence(F.lit(0), ((w - 1) / REPLICATION_CHUNK).cast("long")))
+    ).withColumn("_n", F.least(F.lit(REPLICATION_CHUNK), w - F.col("_chunk") * REPLICATION_CHUNK))
+    heavy = (
+        chunks.repartition(df.sparkSession.sparkContext.defaultParallelism)
+        .withColumn("_rep", F.explode(F.array_repeat(F.lit(0), F.col("_n").cast("int"))))
+        .drop("_chunk", "_n")
+    )
+    return light.unionByName(heavy).drop("_rep", weight)
+
+
 def _count_where(cond: Column, weight: str | None) -> Column:
     if weight is None:
         return F.count_if(cond)
@@ -139,8 +166,14 @@ def any_diff(al: Alignment) -> Column:
     return reduce(lambda a, b: a | b, [~cell_same(al, i) for i in range(len(al.columns))])
 
 
-def wide(al: Alignment, joined: DataFrame, lead: list[Column] | None = None) -> DataFrame:
-    return joined.select(*(lead if lead is not None else key_columns(al)), *wide_columns(al))
+def wide(
+    al: Alignment, joined: DataFrame, lead: list[Column] | None = None, weight: str | None = None
+) -> DataFrame:
+    """Side-by-side form; with ``weight`` each row is repeated for the pairs it stands for."""
+    lead = list(lead if lead is not None else key_columns(al))
+    if weight:
+        return replicate(joined.select(*lead, F.col(weight), *wide_columns(al)), weight)
+    return joined.select(*lead, *wide_columns(al))
 
 
 def _cell_struct(p: ColumnPair, i: int, comp: Column) -> Column:
@@ -174,11 +207,13 @@ def cells_where(
     keep: Callable[[int, ColumnPair], Column | None],
     lead: list[Column] | None = None,
     comp: bool = True,
+    weight: str | None = None,
 ) -> DataFrame:
     """Long form restricted to the cells where ``keep(i, pair)`` holds.
 
     ``keep`` may return None to leave a column out entirely. Structs are built only for kept
-    cells, so the others are neither rendered nor materialised.
+    cells, so the others are neither rendered nor materialised. ``weight`` repeats kept
+    cells as in :func:`long`.
     """
     items = []
     for i, p in enumerate(al.columns):
@@ -188,11 +223,14 @@ def cells_where(
         items.append(
             F.when(cond, _cell_struct(p, i, verdict(_l(i), _r(i), p.left.dtype, p.right.dtype)))
         )
-    lead = lead if lead is not None else key_columns(al)
+    lead = list(lead if lead is not None else key_columns(al))
+    if weight:
+        lead.append(F.col(weight))
     if not items:
         raise ValueError("no column can satisfy the cell filter")
     out = joined.select(*lead, F.inline(F.filter(F.array(*items), lambda s: s.isNotNull())))
-    return out if comp else out.drop("COMP")
+    out = out if comp else out.drop("COMP")
+    return replicate(out, weight) if weight else out
 
 
 def long(
@@ -201,13 +239,21 @@ def long(
     lead: list[Column] | None = None,
     only_diff: bool = False,
     comp: bool = True,
+    weight: str | None = None,
 ) -> DataFrame:
-    """One row per pair and compared column: lead columns, COL_NM, VAL_1, VAL_2[, COMP]."""
+    """One row per pair and compared column: lead columns, COL_NM, VAL_1, VAL_2[, COMP].
+
+    With ``weight`` (``joined`` from :func:`weighted_pairs`) each cell is repeated as many
+    times as the pairs its joined row stands for, after the DIFF filter, so copies of a
+    row cost a join of one row each and only their mismatching cells are multiplied.
+    """
     lead = lead if lead is not None else key_columns(al)
+    if weight:
+        lead = [*lead, F.col(weight)]
     exploded = joined.select(*lead, F.inline(cell_array(al, only_diff)))
     if not comp:
         exploded = exploded.drop("COMP")
-    return exploded
+    return replicate(exploded, weight) if weight else exploded
 
 
 def verdict_counts(al: Alignment, joined: DataFrame, weight: str | None = None) -> DataFrame:

@@ -236,3 +236,19 @@ def test_weighted_pairs_count_a_hot_group_of_copies_exactly(spark):
     assert (summary["pairs"], summary["diff_cells"], summary["diff_columns"]) == (90000, 90000, ["V"])
     score = reports.reconciliation_summary(al, weighted, keyed.WEIGHT).first()
     assert (score["matched_pairs"], score["pairs_with_diff"], score["diff_cells"]) == (90002, 90001, 90001)
+
+
+def test_weighted_listing_repeats_only_mismatching_cells(spark):
+    from tablediff.operators import keyed
+    from tablediff.plans.align import align
+
+    # 300 identical copies of one record on each side; they differ from each other in v only
+    left = spark.createDataFrame([(1, "x", 1.0)] * 300 + [(2, "y", 2.0)], "k int, s string, v double")
+    right = spark.createDataFrame([(1, "x", 1.5)] * 300 + [(2, "y ", 2.0)], "k int, s string, v double")
+    al = align(left, right, keys=["k"])
+    weighted = keyed.long(al, keyed.weighted_pairs(al), only_diff=True, weight=keyed.WEIGHT)
+    plain = keyed.long(al, keyed.pairs(al), only_diff=True)
+    assert weighted.count() == plain.count() == 90_000
+    assert sorted(map(tuple, weighted.distinct().collect())) == sorted(map(tuple, plain.distinct().collect()))
+    wide = keyed.wide(al, keyed.weighted_pairs(al).where(keyed.any_diff(al)), weight=keyed.WEIGHT)
+    assert wide.count() == 90_000
