@@ -135,6 +135,22 @@ def replicate(df: DataFrame, weight: str = WEIGHT) -> DataFrame:
     return light.unionByName(heavy).drop("_rep", weight)
 
 
+def collapsed_left(al: Alignment) -> DataFrame:
+    """The left side's projection (keys and compared cells) as distinct rows with their
+    multiplicity in ``_w``; map-side combining shrinks repeated rows before the shuffle."""
+    lp = side_projection(al, "left")
+    return lp.groupBy(*lp.columns).agg(F.count(F.lit(1)).alias(WEIGHT))
+
+
+def pairs_to_collapsed_left(
+    al: Alignment, left_rows: DataFrame, right: DataFrame, carry_right: Sequence[str] = ()
+) -> DataFrame:
+    """Join ``right`` rows (a table or a stream) to distinct left rows from
+    :func:`collapsed_left`; each joined row stands for ``_w`` pairs."""
+    rp = side_projection(al, "right", right, carry_right)
+    return left_rows.join(rp, key_condition(al), "inner")
+
+
 def _count_where(cond: Column, weight: str | None) -> Column:
     if weight is None:
         return F.count_if(cond)

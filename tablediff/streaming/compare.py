@@ -30,15 +30,23 @@ def on_stream(al: Alignment, stream: DataFrame) -> Alignment:
 
 
 def mismatch_stream(
-    al: Alignment, stream: DataFrame, carry: Sequence[str] = (), lead: list[Column] | None = None
+    al: Alignment,
+    stream: DataFrame,
+    carry: Sequence[str] = (),
+    lead: list[Column] | None = None,
+    left_rows: DataFrame | None = None,
 ) -> DataFrame:
     """DIFF cells of arriving rows against the static left rows of the same key.
 
     ``carry`` names stream columns kept as ``_x_<name>`` for ``lead`` expressions (by
-    default the left key values). Output: lead columns, ``COL_NM``, ``VAL_1``, ``VAL_2``.
+    default the left key values). ``left_rows`` is the static side collapsed to distinct
+    rows with multiplicities (``keyed.collapsed_left``, ideally materialised once); each
+    arriving row then joins one row per distinct left row, and only its DIFF cells are
+    repeated for the left copies. Output: lead columns, ``COL_NM``, ``VAL_1``, ``VAL_2``.
     """
-    joined = keyed.pairs(al, right=stream, carry_right=carry)
-    return keyed.long(al, joined, lead=lead, only_diff=True, comp=False)
+    rows = left_rows if left_rows is not None else keyed.collapsed_left(al)
+    joined = keyed.pairs_to_collapsed_left(al, rows, stream, carry)
+    return keyed.long(al, joined, lead=lead, only_diff=True, comp=False, weight=keyed.WEIGHT)
 
 
 def normalised_rows(al: Alignment, side: str) -> DataFrame:
