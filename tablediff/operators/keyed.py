@@ -115,24 +115,19 @@ REPLICATION_CHUNK = 10_000
 def replicate(df: DataFrame, weight: str = WEIGHT) -> DataFrame:
     """Repeat each row ``weight`` times and drop the weight column.
 
-    Rows with a weight up to :data:`REPLICATION_CHUNK` are expanded in place. Heavier rows
-    are first split into chunks of at most that many repeats, the chunks are spread over
-    tasks by a round-robin shuffle, and then expanded, so no single task or array holds a
-    hot row's repeats.
+    Each row is split into chunks of at most :data:`REPLICATION_CHUNK` repeats (one chunk
+    for all but very heavy rows). The chunk rows are hash-partitioned on their values and
+    chunk number, which spreads a heavy row's chunks over many tasks, and each chunk is then
+    expanded in place. The input is evaluated once, and no task or array holds more than
+    one chunk's worth of repeats of a row.
     """
     w = F.col(weight)
-    light = df.where(w <= REPLICATION_CHUNK)
-    light = light.withColumn("_rep", F.explode(F.array_repeat(F.lit(0), w.cast("int"))))
-    heavy = df.where(w > REPLICATION_CHUNK)
-    chunks = heavy.withColumn(
-        "_chunk", F.explode(F.sequence(F.lit(0), ((w - 1) / REPLICATION_CHUNK).cast("long")))
+    chunks = df.withColumn(
+        "_chunk", F.explode(F.sequence(F.lit(0), F.floor((w - 1) / REPLICATION_CHUNK)))
     ).withColumn("_n", F.least(F.lit(REPLICATION_CHUNK), w - F.col("_chunk") * REPLICATION_CHUNK))
-    heavy = (
-        chunks.repartition(df.sparkSession.sparkContext.defaultParallelism)
-        .withColumn("_rep", F.explode(F.array_repeat(F.lit(0), F.col("_n").cast("int"))))
-        .drop("_chunk", "_n")
-    )
-    return light.unionByName(heavy).drop("_rep", weight)
+    spread = chunks.repartition(*[F.col(c) for c in chunks.columns])
+    out = spread.withColumn("_rep", F.explode(F.array_repeat(F.lit(0), F.col("_n").cast("int"))))
+    return out.drop("_rep", "_chunk", "_n", weight)
 
 
 def collapsed_left(al: Alignment) -> DataFrame:

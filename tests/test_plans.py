@@ -65,3 +65,19 @@ def test_record_filter_reaches_both_scans(spark, small):
     assert "EqualTo(id_policy_version,400000001)" in txt
     assert "EqualTo(ID_POLICY_VERSION,400000001)" in txt
     assert "EqualTo(ID_CONTRACT,7)" in txt
+
+
+def test_stream_comparisons_read_their_source_once(spark, small):
+    from tablediff.plans.align import align
+    from tablediff.sources.tables import read_parquet_stream
+    from tablediff.streaming import compare
+
+    left = spark.read.parquet(f"{small}/policy_src.parquet")
+    right = spark.read.parquet(f"{small}/policy_tgt.parquet")
+    al = align(left, right, ignore_columns=policy.IGNORED, keys=policy.KEYS)
+    stream = read_parquet_stream(spark, f"{small}/policy_tgt.parquet")
+    cells = compare.mismatch_stream(al, stream, carry=["BATCH_NO"])
+    rows = compare.normalised_rows(compare.on_stream(al, stream), "right")
+    for df in (cells, rows):
+        assert df.isStreaming
+        assert df._jdf.queryExecution().analyzed().toString().count("StreamingRelation") == 1
