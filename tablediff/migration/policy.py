@@ -406,11 +406,11 @@ def latest_load_keyed_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mismatching cells against only the latest loaded migrated version of each key."""
     left, right = _pair(spark, data_dir)
     k1, k2, ts = "ID_POLICY_VERSION", "ID_CONTRACT", "LOAD_TS"
-    keyed_rows = right.where(F.col(k1).isNotNull() & F.col(k2).isNotNull())
-    # latest load per key as a fixed-size aggregate, then a semi-join back: a hot key costs
-    # one partial record per task instead of one task holding all its rows
+    keyed_rows = right.where(F.col(k1).isNotNull() & F.col(k2).isNotNull()).dropDuplicates()
+    # latest load per key as a fixed-size aggregate over the distinct rows, then a semi-join
+    # back to them: one scan, and a hot key costs one partial record per task
     latest = keyed_rows.groupBy(k1, k2).agg(F.max(ts).alias(ts))
-    kept = keyed_rows.join(latest, [k1, k2, ts], "left_semi").dropDuplicates()
+    kept = keyed_rows.join(latest, [k1, k2, ts], "left_semi")
     al = align(left.dropDuplicates(), kept, ignore_columns=IGNORED, keys=KEYS)
     return keyed.long(al, keyed.pairs(al), only_diff=True, comp=False)
 
