@@ -276,10 +276,6 @@ def diff_count(result: DataFrame) -> DataFrame:
 # ----------------------------------------------------------------------------- keyed
 
 
-def keyed_pairs(al: Alignment, **kw) -> DataFrame:
-    return keyed.pairs(al, **kw)
-
-
 def keyed_diff_wide(
     left: DataFrame | str,
     right: DataFrame | str,

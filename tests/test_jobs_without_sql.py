@@ -5,14 +5,11 @@ from __future__ import annotations
 
 import math
 
-import duckdb
 from pyspark.sql import functions as F
 
 import tablediff as td
-from oracle import assert_same_rows, duckdb_rows
+from oracle import duckdb_rows
 from tablediff.migration import claims, pairs, policy, policy_sql
-from tablediff.operators import keyed
-from tablediff.plans.align import align
 
 
 def test_column_drift_of_policy_pair(spark, small):
