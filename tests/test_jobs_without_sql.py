@@ -140,3 +140,38 @@ def test_snapshots_keep_each_sides_names_and_raw_values(spark, small):
         (F.col("ID_CONTRACT") == policy.FLEET_CONTRACT) & (F.col("POLICY_NO") != F.trim("POLICY_NO"))
     ).count()
     assert padded == raw
+
+
+def _folder_with_pairs(spark, small, tmp_path, rows):
+    """A data folder with the real policy tables and a made-up pair_spec."""
+    folder = str(tmp_path / "data")
+    for name in ("policy_src", "policy_tgt", "column_renames"):
+        spark.read.parquet(f"{small}/{name}.parquet").write.parquet(f"{folder}/{name}.parquet")
+    schema = spark.read.parquet(f"{small}/pair_spec.parquet").schema
+    spark.createDataFrame(rows, schema).write.parquet(f"{folder}/pair_spec.parquet")
+    return folder
+
+
+def test_unknown_table_fails_its_pair(spark, small, tmp_path):
+    import pytest
+
+    folder = _folder_with_pairs(spark, small, tmp_path, [
+        (1, "ghost", "policy_src", "no_such_table", ["id_policy_version"], [], []),
+    ])
+    with pytest.raises(ValueError, match="no_such_table"):
+        pairs.pair_spec_summary(spark, folder)
+
+
+def test_unknown_key_or_ignored_column_is_named(spark, small, tmp_path):
+    import pytest
+
+    folder = _folder_with_pairs(spark, small, tmp_path, [
+        (1, "bad_key", "policy_src", "policy_tgt", ["no_such_key"], ["load_tag"], []),
+    ])
+    with pytest.raises(ValueError, match="NO_SUCH_KEY"):
+        pairs.pair_spec_mismatch_cells(spark, folder)
+    folder2 = _folder_with_pairs(spark, small, tmp_path / "b", [
+        (1, "bad_ignore", "policy_src", "policy_tgt", ["id_policy_version"], ["no_such_col"], []),
+    ])
+    with pytest.raises(ValueError, match="no_such_col"):
+        pairs.pair_spec_mismatch_cells(spark, folder2)
