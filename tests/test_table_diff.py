@@ -174,3 +174,12 @@ def test_report_counts_are_observed_in_the_same_run(spark):
     report = td.api.table_diff_report(left, right)
     rows = report.rows.collect()
     assert report.counts() == {"left_rows": 12, "right_rows": 11, "diff_rows": len(rows)}
+
+
+def test_left_rows_sort_first_whatever_the_labels(spark):
+    left, right = edge_pair(spark)
+    rows = td.table_diff(left, right, labels=("zeta", "alpha"), order_columns=["id"]).collect()
+    pairs_by_id = {}
+    for r in rows:
+        pairs_by_id.setdefault(r["id"], []).append(r["src"])
+    assert pairs_by_id[3] == ["zeta", "alpha"]
