@@ -72,7 +72,7 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 # version of the layout of job state; a new layout starts from fresh folders
-STATE_LAYOUT = "state-v4"
+STATE_LAYOUT = "state-v5"
 
 
 def state_folder(spark: SparkSession, job: str, *inputs: str) -> str:
