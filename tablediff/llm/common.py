@@ -19,17 +19,21 @@ def documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_parquet_table(spark, data_dir, "documents")
 
 
+def shared_folder(spark: SparkSession) -> str:
+    """Where the session keeps checkpoints; without such a setting, a folder in its warehouse."""
+    named = spark.conf.get("spark.checkpoint.dir", None)
+    return (named or spark.conf.get("spark.sql.warehouse.dir") + "/_checkpoints").rstrip("/")
+
+
 def durable(df: DataFrame) -> DataFrame:
     """``df`` computed once and kept in the session's checkpoint folder.
 
     Later steps read the stored rows, so losing an executor does not repeat the work before
-    them. A session that names no folder gets one under its warehouse.
+    them.
     """
     context = df.sparkSession.sparkContext
     if context.getCheckpointDir() is None:
-        conf = df.sparkSession.conf
-        folder = conf.get("spark.checkpoint.dir", None) or conf.get("spark.sql.warehouse.dir") + "/_checkpoints"
-        context.setCheckpointDir(folder)
+        context.setCheckpointDir(shared_folder(df.sparkSession))
     return df.checkpoint(eager=True)
 
 

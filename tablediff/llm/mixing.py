@@ -103,7 +103,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return mixed.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
 
 
-def mixed_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+def mixed_documents(docs: DataFrame) -> DataFrame:
     """``docs`` in the mix: each row as often as it is taken, which may be never.
 
     Rows that repeat an id are taken as often as all of them together on average, rounded up.

@@ -101,6 +101,6 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return pack_documents(with_word_lengths(documents(spark, data_dir)))
 
 
-def packed_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+def packed_sequences(docs: DataFrame) -> DataFrame:
     """The pieces of ``docs`` and their places in training sequences."""
     return pack_documents(with_word_lengths(docs))

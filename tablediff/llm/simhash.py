@@ -140,7 +140,7 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
 
 
-def first_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+def first_of_each_group(docs: DataFrame) -> DataFrame:
     """``docs`` with one document of each near-duplicate group, the one with the smallest id.
 
     Rows that repeat an id are copies of one document and one of them stays. A row without an

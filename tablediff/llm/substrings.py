@@ -119,24 +119,46 @@ def _anchor_rows(k: int):
     return run
 
 
-def _window_rows(k: int):
+def _run_rows(k: int):
+    """Runs of neighbouring windows that have one anchor and are all new in the batch, or all known.
+
+    New windows ask for their first source and so carry their hashes to the task of their anchor. Known ones
+    follow an earlier document of the batch and carry its coordinates.
+    """
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text"):
             part = part.filter(part.column(2).is_valid())
             if not part.num_rows:
                 continue
             windows = _Windows(part.column(1), k)
-            wanted = np.isin(windows.anchors(), part.column(2).flatten().to_numpy())
-            edge, start = windows.hashes()[wanted], windows.position[wanted]
-            doc = part.column(0).to_numpy()[windows.row[wanted]]
+            anchor = windows.anchors()
+            wanted = np.isin(anchor, part.column(2).flatten().to_numpy())
+            anchor, edge = anchor[wanted], windows.hashes()[wanted]
+            row, start = windows.row[wanted], windows.position[wanted]
+            doc = part.column(0).to_numpy()[row]
             order = np.lexsort((start, doc, edge))
-            edge, doc, start = edge[order], doc[order], start[order]
-            group = _group_starts(edge)
-            first = group == np.arange(len(doc))
-            salt = np.where(first, 0, np.arange(len(doc)) + 1).astype(np.int32)
-            # later places in the first document are answered with their first place
-            salt[doc == doc[group]] = 0
-            yield _table({"edge": edge, "doc": doc, "start": start.astype(np.int32), "salt": salt, "source": doc[group], "source_start": start[group].astype(np.int32)})
+            first = np.empty(len(order), dtype=np.int64)
+            first[order] = order[_group_starts(edge[order])]
+            source, source_start = doc[first], start[first]
+            known = source < doc
+            breaks = np.ones(len(doc), dtype=bool)
+            breaks[1:] = (row[1:] != row[:-1]) | (start[1:] != start[:-1] + 1) | (anchor[1:] != anchor[:-1]) | (known[1:] != known[:-1])
+            breaks[1:] |= known[1:] & ((source[1:] != source[:-1]) | (source_start[1:] != source_start[:-1] + 1))
+            at = np.flatnonzero(breaks)
+            n = np.diff(np.append(at, len(doc)))
+            spread = mix64(doc[at].view(np.uint64) + start[at].astype(np.uint64) * np.uint64(_WORD_BASE)).view(np.int64)
+            ends = np.concatenate([[0], np.cumsum(np.where(known[at], 0, n))]).astype(np.int32)
+            columns = {
+                "key": pa.array(np.where(known[at], spread, anchor[at])),
+                "doc": pa.array(doc[at]),
+                "at": pa.array(start[at].astype(np.int32)),
+                "n": pa.array(n.astype(np.int32)),
+                "source": pa.array(source[at], mask=~known[at]),
+                "source_start": pa.array(source_start[at].astype(np.int32), mask=~known[at]),
+                "edges": pa.ListArray.from_arrays(ends, edge[~known]),
+            }
+            yield pa.RecordBatch.from_arrays(list(columns.values()), list(columns))
 
     return run
 
@@ -144,9 +166,9 @@ def _window_rows(k: int):
 def repeated_spans(docs: DataFrame, k: int = WINDOW) -> DataFrame:
     """``doc_id, start, words, source_id, source_start``: passages that an earlier document has.
 
-    ``docs`` has ``doc_id`` and ``text``. Positions count words from 0. A span is a maximal path of ``k``-word windows that
-    all start in a document with a smaller id too and follow each other there without a break;
-    spans of one document may overlap. Every window that occurs in a document with a smaller id lies in a span.
+    ``docs`` has ``doc_id`` and ``text``. Positions count words from 0. A span is a path of ``k``-word windows
+    that start in one document with a smaller id too, at the same distance from each other, and leave no word between them out. Spans of one document
+    may overlap. Every window that occurs in a document with a smaller id lies in a span.
     Rows with a NULL id or text have no spans; rows that share an id count as one document.
     """
     texts = docs.select("doc_id", "text")
@@ -156,23 +178,31 @@ def repeated_spans(docs: DataFrame, k: int = WINDOW) -> DataFrame:
     shared = anchors.withColumns({"low": F.min("doc").over(same), "high": F.max("doc").over(same)})
     # one row that knows of a second document is enough for its own document
     shared = shared.where("known OR low < high").groupBy(F.col("doc").alias("doc_id")).agg(F.collect_set("anchor").alias("anchors"))
-    edges = texts.join(shared, "doc_id", "left").mapInArrow(
-        _window_rows(k), "edge bigint, doc bigint, start int, salt int, source bigint, source_start int"
+    runs = texts.join(shared, "doc_id", "left").mapInArrow(
+        _run_rows(k), "key bigint, doc bigint, at int, n int, source bigint, source_start int, edges array<bigint>"
     )
-    same = Window.partitionBy("edge", "salt")
-    found = F.min(F.struct("source", "source_start")).over(same)
-    edges = edges.withColumn("first", found).where("first.source < doc")
-    path = Window.partitionBy("doc").orderBy("start")
-    follows = (
-        (F.lag("start").over(path) + 1 == F.col("start"))
-        & (F.lag("first.source").over(path) == F.col("first.source"))
-        & (F.lag("first.source_start").over(path) + 1 == F.col("first.source_start"))
+    edges = runs.repartition("key").select("key", "doc", "at", "n", "source", "source_start", F.posexplode_outer("edges").alias("i", "edge"))
+    edges = edges.withColumn("start", F.col("at") + F.coalesce("i", F.lit(0)))
+    first = F.min(F.struct("doc", "start")).over(Window.partitionBy("key", "edge"))
+    edges = edges.withColumn("first", first).select(
+        "key", "doc", "at", "start",
+        F.when(F.col("edge").isNull(), F.col("n")).otherwise(1).alias("n"),
+        F.coalesce("source", "first.doc").alias("source"),
+        F.coalesce("source_start", "first.start").alias("source_start"),
     )
-    edges = edges.withColumn("begins", F.when(follows, 0).otherwise(1)).withColumn("path", F.sum("begins").over(path))
-    spans = edges.groupBy("doc", "path").agg(
-        F.min("start").alias("start"), (F.count("*") + k - 1).cast("int").alias("words"), F.min("first").alias("first")
+    # windows with one source and shift, less than k words apart, overlap to one passage
+    near = F.floor((F.col("start") - F.col("at")) / k).alias("near")
+    shift = (F.col("source_start") - F.col("start")).alias("shift")
+    pieces = edges.where("source < doc").groupBy("key", "doc", "at", near, "source", shift)
+    pieces = pieces.agg(F.min("start").alias("start"), F.max(F.col("start") + F.col("n")).alias("stop"))
+    path = Window.partitionBy("doc", "source", "shift").orderBy("start", "stop")
+    begins = F.when(F.col("start") - F.lag("stop").over(path) < k, 0).otherwise(1)
+    spans = pieces.repartition("doc").withColumn("begins", begins).withColumn("path", F.sum("begins").over(path))
+    spans = spans.groupBy("doc", "source", "shift", "path").agg(F.min("start").alias("start"), F.max("stop").alias("stop"))
+    return spans.select(
+        F.col("doc").alias("doc_id"), "start", (F.col("stop") - F.col("start") + k - 1).alias("words"),
+        F.col("source").alias("source_id"), (F.col("start") + F.col("shift")).alias("source_start"),
     )
-    return spans.select(F.col("doc").alias("doc_id"), "start", "words", F.col("first.source").alias("source_id"), F.col("first.source_start").alias("source_start"))
 
 
 def with_spans(docs: DataFrame, k: int = WINDOW) -> DataFrame:
@@ -225,6 +255,6 @@ def repeated_words(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.select("doc_id", _digest("text", "_spans").alias("d")).select("doc_id", "d.*")
 
 
-def cut_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+def cut_documents(docs: DataFrame) -> DataFrame:
     """``docs`` without passages of 13 words or more that an earlier document has."""
     return without_repeats(docs)

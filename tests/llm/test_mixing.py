@@ -53,10 +53,10 @@ def test_rows_follow_the_mix(spark, make_docs):
     docs = make_docs([(1, "a b"), (1, "a b"), (2, None), (None, "c d e"), (4, "")], source={1: "x"})
     taken = {r.doc_id: r for r in mix(docs, (5, 2, 1), 1.5, 2.0).collect()}
     assert {i: r.size for i, r in taken.items()} == {1: 2, 2: 0, None: 2, 4: 0}
-    out = mixed_documents(spark, docs, "")
+    out = mixed_documents(docs)
     assert out.columns == docs.columns
     assert {r.doc_id for r in out.collect()} <= {1, 2, None, 4}
 
 
 def test_empty_table(spark, make_docs):
-    assert mixed_documents(spark, make_docs([]), "").collect() == []
+    assert mixed_documents(make_docs([])).collect() == []

@@ -47,6 +47,6 @@ def test_every_unit_is_packed_once(spark):
 
 
 def test_odd_tables(spark, make_docs):
-    assert packed_sequences(spark, make_docs([]), "").collect() == []
-    rows = packed_sequences(spark, make_docs([(1, None), (2, "a b c")]), "").collect()
+    assert packed_sequences(make_docs([])).collect() == []
+    rows = packed_sequences(make_docs([(1, None), (2, "a b c")])).collect()
     assert sorted((r.doc_id, r.piece_length) for r in rows) == [(1, 0), (2, 3)]

@@ -79,7 +79,7 @@ def test_crowded_keys_lose_no_link(spark, bits):
 def test_one_document_of_each_group_stays(spark, make_docs, words):
     text, other = " ".join(words(50)), " ".join(words(50))
     docs = make_docs([(5, text), (3, text), (3, text), (9, other), (None, other), (7, None)])
-    kept = first_of_each_group(spark, docs, "")
+    kept = first_of_each_group(docs)
     assert kept.columns == docs.columns
     assert sorted((r.doc_id or -1) for r in kept.collect()) == [-1, 3, 7, 9]
 
