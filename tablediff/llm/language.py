@@ -243,7 +243,7 @@ def held_out():
 
 
 # Documents whose main language has a smaller share than this are mixed or no language.
-LEAST_SHARE = 0.5
+LEAST_SHARE = 0.35
 
 
 def identified_documents(docs: DataFrame) -> DataFrame:
