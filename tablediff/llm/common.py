@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tablediff.sources.tables import read_parquet_table
 
-# Text worked on at once in a task. Temporary arrays take up to about 20 bytes per text byte.
-SLICE_BYTES = 4 << 20
+# Text worked on at once in a task. Temporary arrays take up to about 80 bytes per text byte.
+SLICE_BYTES = 1 << 20
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -32,6 +32,9 @@ WINDOW = 13
 # Anchors are sequences of this many words fewer than a window, so a window holds eight.
 SHORTER = 7
 
+# Text in which equal keys are resolved at once.
+BATCH_BYTES = 2 << 20
+
 _BYTE_BASE = 0x9E3779B97F4A7C15
 _WORD_BASE = 0xD6E8FEB86659FD93
 
@@ -99,7 +102,7 @@ def _table(columns: dict[str, np.ndarray]) -> pa.RecordBatch:
 
 def _anchor_rows(k: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, "text"):
+        for part in slices(batches, "text", BATCH_BYTES):
             windows = _Windows(part.column(1), k)
             anchor, doc = windows.anchors(), part.column(0).to_numpy()[windows.row]
             turn = np.ones(len(anchor), dtype=bool)
@@ -127,7 +130,7 @@ def _run_rows(k: int):
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, "text"):
+        for part in slices(batches, "text", BATCH_BYTES):
             part = part.filter(part.column(2).is_valid())
             if not part.num_rows:
                 continue
