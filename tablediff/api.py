@@ -292,10 +292,10 @@ def keyed_diff_wide(
     ``<UPPER>_cmp``. ``only_diff`` keeps pairs with at least one DIFF.
     """
     al = aligned(left, right, keys=keys, compare_columns=compare_columns, on_missing=on_missing, **kw)
-    joined = keyed.pairs(al)
     if only_diff:
-        joined = joined.where(keyed.any_diff(al))
-    return keyed.wide(al, joined)
+        # copies join once and only the pairs that stay are repeated
+        return keyed.wide(al, keyed.replicate(keyed.weighted_pairs(al).where(keyed.any_diff(al))))
+    return keyed.wide(al, keyed.pairs(al))
 
 
 def keyed_diff_long(
@@ -310,7 +310,9 @@ def keyed_diff_long(
 ) -> DataFrame:
     """One row per record pair and compared column: keys, COL_NM, VAL_1, VAL_2, COMP."""
     al = aligned(left, right, keys=keys, compare_columns=compare_columns, on_missing=on_missing, **kw)
-    return keyed.long(al, keyed.pairs(al), only_diff=only_diff)
+    if only_diff:
+        return keyed.long(al, keyed.weighted_pairs(al), only_diff=True, weight=keyed.WEIGHT)
+    return keyed.long(al, keyed.pairs(al))
 
 
 def column_mismatch_counts(
@@ -318,7 +320,7 @@ def column_mismatch_counts(
 ) -> DataFrame:
     """Per compared column: ``diff_cells`` and ``same_cells`` over all record pairs."""
     al = aligned(left, right, keys=keys, **kw)
-    return keyed.verdict_counts(al, keyed.pairs(al))
+    return keyed.verdict_counts(al, keyed.weighted_pairs(al), weight=keyed.WEIGHT)
 
 
 # ----------------------------------------------------------------------------- records

@@ -73,17 +73,48 @@ def render(c: Column) -> Column:
     return c.cast("string")
 
 
-def row_hash(cells: list[Column], seed: int) -> Column:
+def holds_float(dtype: T.DataType) -> bool:
+    """Whether values of the type can hold -0.0, which equals 0.0 but reads differently."""
+    if isinstance(dtype, T.ArrayType):
+        return holds_float(dtype.elementType)
+    if isinstance(dtype, T.StructType):
+        return any(holds_float(f.dataType) for f in dtype.fields)
+    return isinstance(dtype, (T.FloatType, T.DoubleType))
+
+
+def distinct_rows(df: DataFrame, count: str) -> DataFrame:
+    """Rows of ``df`` that read alike, once each, and how often they occur as ``count``.
+
+    Spark groups -0.0 with 0.0 and keeps either, so floating-point columns group by their text.
+    """
+    floats = {f.name for f in df.schema.fields if holds_float(f.dataType)}
+    keys = [render(col(n)).alias(f"_text_{n}") if n in floats else col(n) for n in df.columns]
+    raw = [F.first(col(n)).alias(n) for n in df.columns if n in floats]
+    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(count), *raw).select(*map(col, df.columns), count)
+
+
+def null_places(c: Column, dtype: T.DataType) -> Column:
+    """Where a cell holds NULLs, at any depth, as a value whose hash tells the places apart."""
+    if isinstance(dtype, T.ArrayType):
+        inside = F.transform(c, lambda e: null_places(e, dtype.elementType))
+        return F.struct(c.isNull().alias("n"), F.coalesce(F.size(c), F.lit(-1)).alias("s"), inside.alias("e"))
+    if isinstance(dtype, T.StructType):
+        fields = [null_places(c.getField(f.name), f.dataType).alias(f"f{i}") for i, f in enumerate(dtype.fields)]
+        return F.struct(c.isNull().alias("n"), *fields)
+    return c.isNull()
+
+
+def row_hash(cells: list[Column], types: list[T.DataType], seed: int) -> Column:
     """64-bit hash of a row in which NULL positions count.
 
     Spark's hash skips NULL arguments, so ``(NULL, 1)`` and ``(1, NULL)`` would collide; an
-    explicit null flag per cell keeps them apart. ``seed`` selects an independent hash
+    explicit null flag per cell, and per element and field in nested cells, keeps them apart. ``seed`` selects an independent hash
     function. Callers cast cells to a shared type first, since int and bigint hash differently.
     Spark hashes -0.0 like 0.0 and every NaN alike, matching the equality above.
     """
     parts: list[Column] = [F.lit(seed)]
-    for c in cells:
-        parts.extend([c, c.isNull()])
+    for c, dtype in zip(cells, types):
+        parts.extend([c, null_places(c, dtype)])
     return F.xxhash64(*parts)
 
 

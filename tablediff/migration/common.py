@@ -11,43 +11,30 @@ import logging
 import uuid
 
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 from tablediff.sources.tables import parquet_path, register_parquet_tables
 
 log = logging.getLogger("tablediff.migration")
 
-# Configuration tables are small by design; refuse to pull anything larger to the driver.
-MAX_CONFIG_ROWS = 10_000
-
 
 def load(spark: SparkSession, data_dir: str, *names: str) -> dict[str, DataFrame]:
     """Register ``names`` from ``data_dir`` as temporary views and return them."""
     return register_parquet_tables(spark, data_dir, names)
 
 
-def config_rows(df: DataFrame, what: str) -> list[Row]:
-    """Rows of a configuration table, with a hard size bound before they reach the driver."""
-    rows = df.limit(MAX_CONFIG_ROWS + 1).collect()
-    if len(rows) > MAX_CONFIG_ROWS:
-        raise ValueError(f"{what} has more than {MAX_CONFIG_ROWS} rows; it is not configuration")
-    return rows
-
-
 def renames_for(spark: SparkSession, data_dir: str, table: str) -> dict[str, str]:
     """``{original: common}`` for ``table`` from the ``column_renames`` configuration table."""
     cfg = load(spark, data_dir, "column_renames")["column_renames"]
-    rows = config_rows(cfg, "column_renames")
-    return {
-        r["original_name"]: r["common_name"]
-        for r in sorted(rows, key=lambda r: r["rename_id"])
-        if r["table_name"] == table
-    }
+    # only this table's renames leave Spark: at most a few per column
+    rows = cfg.where(F.col("table_name") == table).select("rename_id", "original_name", "common_name")
+    return {r["original_name"]: r["common_name"] for r in rows.orderBy("rename_id").collect()}
 
 
 def pair_specs(spark: SparkSession, data_dir: str) -> list[Row]:
     """The configured table pairs, in ``pair_id`` order."""
     cfg = load(spark, data_dir, "pair_spec")["pair_spec"]
-    return sorted(config_rows(cfg, "pair_spec"), key=lambda r: r["pair_id"])
+    return cfg.orderBy("pair_id").collect()
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -72,7 +59,7 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 # version of the layout of job state; a new layout starts from fresh folders
-STATE_LAYOUT = "state-v5"
+STATE_LAYOUT = "state-v6"
 
 
 def state_folder(spark: SparkSession, job: str, *inputs: str) -> str:

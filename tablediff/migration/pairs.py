@@ -12,11 +12,12 @@ import logging
 import re
 from difflib import SequenceMatcher
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tablediff.functions.cells import col, is_comparable, same
-from tablediff.migration.common import config_rows, load, pair_specs
+from tablediff.migration.common import load, pair_specs
 from tablediff.operators import keyed, persist, setdiff, sketches
 from tablediff.plans.align import align, side_fields, type_drift_rows
 
@@ -32,7 +33,9 @@ def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
         raise ValueError(f"unknown table {name!r}")
     try:
         return load(spark, data_dir, name)[name]
-    except Exception as exc:
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
         raise ValueError(f"unknown table {name!r}") from exc
 
 
@@ -101,47 +104,19 @@ def pair_spec_mismatch_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 def pair_spec_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per configured pair: input row counts and one-sided row counts of the table diff.
 
-    Each pair's one-sided rows are saved as table ``<left_table>_diff`` (replacing an
+    Each pair's one-sided rows are saved as table ``<pair_name>_<pair_id>_diff`` (replacing an
     earlier one). The counts are observed while that table is written, so each pair costs
-    one pass over its inputs.
+    one pass over its inputs. A pair that names an unknown table or column fails by itself: the
+    others are still compared and saved, then one error names every failed pair and its cause.
     """
-    results = []
+    results, failed = [], []
     for spec in pair_specs(spark, data_dir):
-        left, right = _sides(spark, data_dir, spec)
-        _check_names(spec, left, right, spec["ignore_columns"], "ignored")
-        al = align(left, right, ignore_columns=spec["ignore_columns"])
-        u = setdiff.tagged_union(al, trim=True)
-        g = u.groupBy(*setdiff.internal_names(al)).agg(
-            F.count_if(F.col("_side") == 0).alias("_n1"),
-            F.count_if(F.col("_side") == 1).alias("_n2"),
-        )
-        obs = Observation(f"pair_{spec['pair_id']}")
-        g = g.observe(
-            obs,
-            F.coalesce(F.sum("_n1"), F.lit(0)).alias("left_rows"),
-            F.coalesce(F.sum("_n2"), F.lit(0)).alias("right_rows"),
-            F.count_if((F.col("_n1") > 0) & (F.col("_n2") == 0)).alias("left_only"),
-            F.count_if((F.col("_n2") > 0) & (F.col("_n1") == 0)).alias("right_only"),
-        )
-        one_sided = g.where((F.col("_n1") == 0) | (F.col("_n2") == 0))
-        tag = F.when(F.col("_n1") > 0, F.lit(SIDE_LABELS[0])).otherwise(F.lit(SIDE_LABELS[1]))
-        rows = one_sided.select(
-            tag.alias("src"),
-            *[F.col(n).alias(p.out) for n, p in zip(setdiff.internal_names(al), al.columns)],
-        )
-        persist.save_table(rows, f"{spec['left_table']}_diff", mode="overwrite")
-        m = obs.get
-        results.append(
-            (
-                spec["pair_id"],
-                spec["pair_name"],
-                int(m["left_rows"]),
-                int(m["right_rows"]),
-                int(m["left_only"]),
-                int(m["right_only"]),
-            )
-        )
-        log.info("pair %s: %s", spec["pair_name"], results[-1][2:])
+        try:
+            results.append(_summarise(spark, data_dir, spec))
+        except ValueError as exc:
+            failed.append(f"pair {spec['pair_id']} ({spec['pair_name']}): {exc}")
+    if failed:
+        raise ValueError("; ".join(failed))
     return spark.createDataFrame(
         results,
         "pair_id int, pair_name string, left_rows bigint, right_rows bigint, "
@@ -149,6 +124,37 @@ def pair_spec_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _summarise(spark: SparkSession, data_dir: str, spec: Row) -> tuple:
+    """Save one pair's one-sided rows and return its row of the summary."""
+    left, right = _sides(spark, data_dir, spec)
+    _check_names(spec, left, right, spec["ignore_columns"], "ignored")
+    al = align(left, right, ignore_columns=spec["ignore_columns"])
+    u = setdiff.tagged_union(al, trim=True)
+    g = u.groupBy(*setdiff.internal_names(al)).agg(
+        F.count_if(F.col("_side") == 0).alias("_n1"),
+        F.count_if(F.col("_side") == 1).alias("_n2"),
+    )
+    obs = Observation(f"pair_{spec['pair_id']}")
+    g = g.observe(
+        obs,
+        F.coalesce(F.sum("_n1"), F.lit(0)).alias("left_rows"),
+        F.coalesce(F.sum("_n2"), F.lit(0)).alias("right_rows"),
+        F.count_if((F.col("_n1") > 0) & (F.col("_n2") == 0)).alias("left_only"),
+        F.count_if((F.col("_n2") > 0) & (F.col("_n1") == 0)).alias("right_only"),
+    )
+    one_sided = g.where((F.col("_n1") == 0) | (F.col("_n2") == 0))
+    tag = F.when(F.col("_n1") > 0, F.lit(SIDE_LABELS[0])).otherwise(F.lit(SIDE_LABELS[1]))
+    rows = one_sided.select(
+        tag.alias("src"),
+        *[F.col(n).alias(p.out) for n, p in zip(setdiff.internal_names(al), al.columns)],
+    )
+    persist.save_table(rows, f"{spec['pair_name']}_{spec['pair_id']}_diff", mode="overwrite")
+    m = obs.get
+    counts = tuple(int(m[c]) for c in ("left_rows", "right_rows", "left_only", "right_only"))
+    log.info("pair %s: %s", spec["pair_name"], counts)
+    return (spec["pair_id"], spec["pair_name"], *counts)
+
+
 def _normalized(name: str) -> str:
     return re.sub(r"[^a-z0-9]", "", name.lower())
 
@@ -180,12 +186,14 @@ def rename_suggestion(spark: SparkSession, data_dir: str) -> DataFrame:
     weakest known rename, less a tenth (0.8 when none applies), and its names are alike.
     """
     cfg = load(spark, data_dir, "column_renames")["column_renames"]
+    specs = pair_specs(spark, data_dir)
+    tables = {s[side] for s in specs for side in ("left_table", "right_table")}
     known = {
         (r["table_name"], r["original_name"].upper()): r["common_name"].upper()
-        for r in config_rows(cfg, "column_renames")
+        for r in cfg.where(F.col("table_name").isin(*tables)).collect()
     }
     evidence = []
-    for spec in pair_specs(spark, data_dir):
+    for spec in specs:
         left, right = _sides(spark, data_dir, spec)
         lf, rf = side_fields(left, None, "left"), side_fields(right, None, "right")
         ignored = {n.upper() for n in spec["ignore_columns"]}

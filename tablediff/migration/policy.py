@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablediff import api
-from tablediff.functions.cells import col, normalize
+from tablediff.functions.cells import col, distinct_rows, normalize
 from tablediff.migration.common import fresh_database, load, renames_for
 from tablediff.operators import keyed, persist, records, reports, setdiff, sketches
 from tablediff.plans.align import Alignment, align
@@ -406,12 +406,13 @@ def latest_load_keyed_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mismatching cells against only the latest loaded migrated version of each key."""
     left, right = _pair(spark, data_dir)
     k1, k2, ts = "ID_POLICY_VERSION", "ID_CONTRACT", "LOAD_TS"
-    keyed_rows = right.where(F.col(k1).isNotNull() & F.col(k2).isNotNull()).dropDuplicates()
+    keyed_rows = right.where(F.col(k1).isNotNull() & F.col(k2).isNotNull())
+    keyed_rows = distinct_rows(keyed_rows, "_copies").drop("_copies")
     # latest load per key as a fixed-size aggregate over the distinct rows, then a semi-join
     # back to them: one scan, and a hot key costs one partial record per task
     latest = keyed_rows.groupBy(k1, k2).agg(F.max(ts).alias(ts))
     kept = keyed_rows.join(latest, [k1, k2, ts], "left_semi")
-    al = align(left.dropDuplicates(), kept, ignore_columns=IGNORED, keys=KEYS)
+    al = align(distinct_rows(left, "_copies").drop("_copies"), kept, ignore_columns=IGNORED, keys=KEYS)
     return keyed.long(al, keyed.pairs(al), only_diff=True, comp=False)
 
 
@@ -508,7 +509,11 @@ def _chosen_record(spark: SparkSession, data_dir: str) -> dict[str, object]:
     lk = t[LEGACY].select(F.col("id_policy_version").alias("v"), F.col("id_contract").alias("c"))
     rk = t[MIGRATED].select(F.col("ID_POLICY_VERSION").alias("v"), F.col("ID_CONTRACT").alias("c"))
     c = checks.select("check_id", F.col("id_policy_version").alias("v"), F.col("id_contract").alias("c"))
-    both = c.join(lk, ["v", "c"], "left_semi").join(rk, ["v", "c"], "left_semi")
+    # the requested keys are few: joined to each table first, Spark can send them to its rows
+    wanted = c.select("v", "c").distinct()
+    both = c
+    for side in (lk, rk):
+        both = both.join(side.join(wanted, ["v", "c"]).distinct(), ["v", "c"], "left_semi")
     row = both.orderBy("check_id").select("v", "c").first()
     if row is None:
         raise ValueError("no record lookup names a policy version present on both sides")

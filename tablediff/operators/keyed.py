@@ -21,7 +21,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablediff.functions.cells import DIFF, col, render, same, verdict
+from tablediff.functions.cells import DIFF, col, distinct_rows, render, same, verdict
 from tablediff.plans.align import Alignment, ColumnPair
 
 
@@ -102,8 +102,7 @@ def weighted_pairs(al: Alignment) -> DataFrame:
         raise ValueError("a keyed comparison needs at least one key column")
     lp = side_projection(al, "left")
     rp = side_projection(al, "right")
-    lp = lp.groupBy(*lp.columns).agg(F.count(F.lit(1)).alias("_nl"))
-    rp = rp.groupBy(*rp.columns).agg(F.count(F.lit(1)).alias("_nr"))
+    lp, rp = distinct_rows(lp, "_nl"), distinct_rows(rp, "_nr")
     joined = lp.join(rp, key_condition(al), "inner")
     return joined.withColumn(WEIGHT, F.col("_nl") * F.col("_nr")).drop("_nl", "_nr")
 
@@ -133,8 +132,7 @@ def replicate(df: DataFrame, weight: str = WEIGHT) -> DataFrame:
 def collapsed_left(al: Alignment) -> DataFrame:
     """The left side's projection (keys and compared cells) as distinct rows with their
     multiplicity in ``_w``; map-side combining shrinks repeated rows before the shuffle."""
-    lp = side_projection(al, "left")
-    return lp.groupBy(*lp.columns).agg(F.count(F.lit(1)).alias(WEIGHT))
+    return distinct_rows(side_projection(al, "left"), WEIGHT)
 
 
 def pairs_to_collapsed_left(

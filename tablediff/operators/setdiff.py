@@ -11,6 +11,7 @@ normalisation, so NaN groups with NaN and -0.0 with 0.0.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame, Observation
@@ -82,29 +83,30 @@ def _relabel(name: str, output_names: Mapping[str, str] | None) -> str:
     return output_names.get(name.upper(), name)
 
 
+_SORT = re.compile(r"\s*(?P<what>.*?)(\s+(?P<way>asc|desc))?(\s+nulls\s+(?P<nulls>first|last))?\s*", re.I | re.S)
+
+
 def sort_columns(order_columns: Iterable[str | Column] | None) -> list[Column]:
-    """Sort expressions from column names, optionally followed by ``asc``/``desc`` and
-    ``nulls first``/``nulls last``, or from ``Column`` objects passed through."""
+    """Sort expressions as in SQL's ``ORDER BY``, or ``Column`` objects passed through.
+
+    Text is a SQL expression, such as ``upper(status)`` or a column name, optionally followed by
+    ``asc``/``desc`` and ``nulls first``/``nulls last``. Anything else after it is a parse error.
+    """
     out: list[Column] = []
     for entry in order_columns or ():
         if isinstance(entry, Column):
             out.append(entry)
             continue
-        words = entry.split()
-        if not words:
+        found = _SORT.fullmatch(entry)
+        if not found["what"]:
             continue
-        rest = [w.lower() for w in words[1:]]
-        name = words[0]
-        desc = "desc" in rest
-        nulls = None
-        if "nulls" in rest:
-            i = rest.index("nulls")
-            nulls = rest[i + 1] if i + 1 < len(rest) else None
-        c = F.col(quote(name))
-        if desc:
-            c = c.desc_nulls_first() if nulls == "first" else c.desc_nulls_last()
+        # a branch takes one expression, so a stray word can't pass for an alias
+        c = F.expr(f"CASE WHEN true THEN {found['what']} END")
+        last = (found["nulls"] or "").lower() == "last"
+        if (found["way"] or "").lower() == "desc":
+            c = c.desc_nulls_first() if found["nulls"] and not last else c.desc_nulls_last()
         else:
-            c = c.asc_nulls_last() if nulls == "last" else c.asc_nulls_first()
+            c = c.asc_nulls_last() if last else c.asc_nulls_first()
         out.append(c)
     return out
 

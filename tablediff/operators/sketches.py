@@ -60,7 +60,8 @@ def _digest(al: Alignment) -> tuple[DataFrame, list[str]]:
         )
     )
     cells = [F.col(n) for n in internal_names(al)]
-    hashes = [row_hash(cells, s).alias(f"_h{i}") for i, s in enumerate(HASH_SEEDS)]
+    types = [typed.schema[n].dataType for n in internal_names(al)]
+    hashes = [row_hash(cells, types, s).alias(f"_h{i}") for i, s in enumerate(HASH_SEEDS)]
     return typed.select("_side", *internal_names(al), *hashes), [f"_h{i}" for i in range(2)]
 
 

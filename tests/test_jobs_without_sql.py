@@ -107,7 +107,8 @@ def test_pair_spec_summary_matches_set_counts(spark, small):
     assert (rows["policy"]["left_only"], rows["policy"]["right_only"]) == tuple(int(v) for v in exact[0])
     counts = policy.source_row_counts(spark, small).first()
     assert (rows["policy"]["left_rows"], rows["policy"]["right_rows"]) == (counts[0], counts[1])
-    assert spark.table("claim_src_diff").count() == rows["claim"]["left_only"] + rows["claim"]["right_only"]
+    for r in rows.values():
+        assert spark.table(f"{r['pair_name']}_{r['pair_id']}_diff").count() == r["left_only"] + r["right_only"]
 
 
 def test_pair_spec_mismatch_cells_match_per_pair_diffs(spark, small):
