@@ -70,8 +70,12 @@ def edited(text: str, other: str) -> str:
 
 
 FIELDS = "doc_id bigint, n_chars bigint, edited_sha256 string, fingerprint string, edited_fingerprint string, near_edited double, near_next double"
-_EDGE = f"{FIELDS}, role int, text string"
-_NAMES = [f.split()[0] for f in _EDGE.split(", ")]
+_NAMES = [f.split()[0] for f in FIELDS.split(", ")]
+_TYPES = [pa.int64(), pa.int64(), pa.string(), pa.string(), pa.string(), pa.float64(), pa.float64()]
+
+# Documents that are put in order together, about, and the most ranges of ids that there are.
+RANGE_ROWS = 1000
+RANGES = 4000
 
 
 def _compare(key: int | None, text: str, spots: frozenset[int], other: str, other_spots: frozenset[int]) -> tuple:
@@ -81,35 +85,23 @@ def _compare(key: int | None, text: str, spots: frozenset[int], other: str, othe
     return key, len(text), digest, fingerprint(spots), fingerprint(after), likeness(spots, after), likeness(spots, other_spots)
 
 
-def _batch(rows: list[tuple], names: list[str]) -> pa.RecordBatch:
-    kinds = [pa.int64(), pa.int64(), pa.string(), pa.string(), pa.string(), pa.float64(), pa.float64(), pa.int32(), pa.string()]
-    columns = zip(*rows) if rows else [[]] * len(names)
-    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds)], names)
-
-
 def _in_order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Compare each row with the one after it. The first and last rows go out with their texts."""
+    """Compare each row with the one after it. A range ends with a row that is only looked at."""
     last = None
     for batch in batches:
         for start in range(0, batch.num_rows, 500):
             out = []
             part = batch.slice(start, 500)
-            for key, text in zip(part.column(0).to_pylist(), part.column(1).to_pylist()):
-                now = (key, text or "", signatures(text or ""))
-                if last is None:
-                    out.append((key, *[None] * 6, 0, text or ""))
-                else:
-                    out.append((*_compare(*last, *now[1:]), None, None))
-                last = now
-            yield _batch(out, _NAMES)
-    if last is not None:
-        yield _batch([(last[0], *[None] * 6, 1, last[1])], _NAMES)
-
-
-def _across(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        rows = zip(*(c.to_pylist() for c in batch.columns))
-        yield _batch([_compare(key, a, signatures(a), b, signatures(b)) for key, a, b in rows], _NAMES[:7])
+            for key, text, closing in zip(*(c.to_pylist() for c in part.columns)):
+                if closing and last is None:
+                    continue
+                text = text or ""
+                spots = signatures(text)
+                if last is not None:
+                    out.append(_compare(*last, text, spots))
+                last = None if closing else (key, text, spots)
+            columns = zip(*out) if out else [[]] * len(_NAMES)
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, _TYPES)], _NAMES)
 
 
 def compare_with_next(docs: DataFrame) -> DataFrame:
@@ -119,21 +111,25 @@ def compare_with_next(docs: DataFrame) -> DataFrame:
     last comes the first. The edited text ends with the start of the next one. A NULL text reads as empty, a
     NULL id comes last, and rows that share an id follow each other by text.
 
-    Rows are sorted across partitions and each partition compares its own. What remains
-    is the last row of each partition and the first of the next, two texts per partition.
+    Ids fall into ranges of about as many documents each. Every range also gets the first document of the
+    one after it, so that it can be compared by itself and the texts move once.
     """
-    down = F.col("doc_id").desc_nulls_last()
+    spark = docs.sparkSession
     rows = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
-    rows = rows.repartitionByRange(down, F.col("text")).sortWithinPartitions(down, "text")
-    compared = durable(rows.mapInArrow(_in_order, _EDGE))
-    edges = compared.where("role IS NOT NULL").select("doc_id", "role", "text")
-    order = "doc_id DESC NULLS LAST, text, role"
-    # the ends of partitions alternate: first row, last row, first row of the next partition
-    following = edges.select(
-        "doc_id", "role", "text", F.expr(f"coalesce(lead(text) OVER (ORDER BY {order}), first(text) OVER (ORDER BY {order}))").alias("next")
-    )
-    closing = following.where("role = 1").select("doc_id", "text", "next").mapInArrow(_across, FIELDS)
-    return compared.where("role IS NULL").select(_NAMES[:7]).union(closing)
+    count = rows.count()
+    steps = min(RANGES, count // RANGE_ROWS) + 1
+    shares = F.array(*(F.lit(i / steps) for i in range(1, steps)))
+    bounds = rows.agg(F.percentile_approx("doc_id", shares, 20 * RANGES)).first()[0] if steps > 1 else []
+    bounds = F.lit(sorted(set(bounds or []))).cast("array<bigint>")
+    at = F.when(F.col("doc_id").isNull(), RANGES + 1).otherwise(F.size(F.filter(bounds, lambda b: b >= F.col("doc_id"))))
+    rows = rows.withColumn("at", at)
+    firsts = sorted((r["at"], r.first) for r in rows.groupBy("at").agg(F.max("doc_id").alias("first")).collect())
+    closing = [(firsts[i - 1][0], first) for i, (_, first) in enumerate(firsts)]
+    heads = F.broadcast(spark.createDataFrame(closing, "before int, first bigint"))
+    heads = rows.join(heads, F.col("doc_id").eqNullSafe(F.col("first"))).select("doc_id", "text", F.col("before").alias("at"), F.lit(True).alias("closing"))
+    line = rows.withColumn("closing", F.lit(False)).union(heads.select("doc_id", "text", "at", "closing"))
+    line = line.repartition("at").sortWithinPartitions("at", "closing", F.col("doc_id").desc_nulls_last(), "text")
+    return line.select("doc_id", "text", "closing").mapInArrow(_in_order, FIELDS)
 
 
 def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,9 @@ from __future__ import annotations
 import hashlib
 import random
 
+import pytest
+
+from tablediff.llm import spots
 from tablediff.llm.spots import COMMON, compare_with_next, fingerprint, likeness, signatures, similar_texts
 
 
@@ -11,7 +14,9 @@ def prose(words, rng, n):
     return " ".join(rng.choice(common) if rng.random() < 0.3 else w for w in words(n))
 
 
-def test_every_document_meets_the_next(make_docs, words):
+@pytest.mark.parametrize("rows_per_range", [7, 1000])
+def test_every_document_meets_the_next(make_docs, words, monkeypatch, rows_per_range):
+    monkeypatch.setattr(spots, "RANGE_ROWS", rows_per_range)
     rng = random.Random(1)
     rows = [(i * 3, prose(words, rng, rng.randint(0, 80))) for i in range(200)] + [(-5, None), (-6, "é𝒳"), (-7, prose(words, rng, 9000))]
     got = {r.doc_id: r for r in compare_with_next(make_docs(rows).repartition(5)).collect()}
