@@ -188,7 +188,8 @@ def main_text(page: str, fixed: frozenset[str] = frozenset()) -> str:
     """The article of ``page``, one line per block, without the texts that are ``fixed`` on its host.
 
     If the page marks an article or main part, only text in there counts. Menus, headers, footers, sidebars, notices,
-    adverts, forms and comments are known by their tags and names. A header in an article is part of it.
+    adverts, forms and comments are known by their tags and names. A header in an article is part of it. Copies
+    of one article can look fixed, so nothing marked as an article is taken for the site's.
     """
     root = parse(page)
     blocks: list[str] = []
@@ -216,7 +217,7 @@ def main_text(page: str, fixed: frozenset[str] = frozenset()) -> str:
         for part in element.parts:
             if isinstance(part, Element):
                 walk(part, inside, path)
-            elif (inside or not root.holds_article) and not (fixed and f"{path}\t{tidy(part)}" in fixed):
+            elif inside or not root.holds_article and not (fixed and f"{path}\t{tidy(part)}" in fixed):
                 line.append(part)
         if breaks:
             end()

@@ -48,3 +48,9 @@ def test_fixed_texts_of_a_host_go(spark):
     texts = {r.page_id: (r.text, r.n_chars) for r in got}
     assert texts == {i: (f"Text {i}", len(f"Text {i}")) for i in range(40)} | {99: ("alone", 5), 98: ("", 0), None: ("y", 1)}
     assert extract_text(spark.createDataFrame([], "page_id bigint, url string, html string")).collect() == []
+
+
+def test_copies_of_an_article_stay(spark):
+    rows = [(i, f"http://h.example/{i}", f"<p>Menu {i}</p><article><p>Same text</p></article>") for i in range(20)]
+    got = extract_text(spark.createDataFrame(rows, "page_id bigint, url string, html string")).collect()
+    assert {r.text for r in got} == {"Same text"}
