@@ -22,6 +22,8 @@ from pyspark.sql import types as T
 
 SAME = "SAME"
 DIFF = "DIFF"
+# the characters with Unicode's White_Space property
+WHITE_SPACE = "\t\n\v\f\r \x85\xa0\u1680" + "".join(map(chr, range(0x2000, 0x200B))) + "\u2028\u2029\u202f\u205f\u3000"
 
 _STRING_TYPES = tuple(
     t for t in (T.StringType, getattr(T, "CharType", None), getattr(T, "VarcharType", None)) if t

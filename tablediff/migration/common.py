@@ -58,6 +58,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     return f"{warehouse}/_tablediff_state"
 
 
+def ensure_checkpoints(spark: SparkSession) -> None:
+    """Let DataFrames be checkpointed: in the folder already set, else in the shared one."""
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
+
+
 # version of the layout of job state; a new layout starts from fresh folders
 STATE_LAYOUT = "state-v6"
 

@@ -9,6 +9,8 @@ strips U+0020 only, like Spark's ``trim``; doubles are rendered as Spark renders
 
 from __future__ import annotations
 
+from tablediff.functions.cells import WHITE_SPACE
+
 # The compared policy columns in upper-cased name order: legacy name, migrated name and
 # kind ('s' text, trimmed; 'd' double; 'i' int widened to bigint; '' other).
 POLICY_COLUMNS = [
@@ -397,3 +399,128 @@ SELECT l.id_policy_version, l.id_contract, trim(l.channel_name, ' ') AS channel_
 {_PAIRS}
 JOIN rule ON trim(l.channel_name, ' ') IS NOT DISTINCT FROM rule.channel_1
 WHERE trim(r.CHANNEL_NAME, ' ') IS DISTINCT FROM rule.expected_channel_2"""
+
+_COLUMN_NAMES = ", ".join(c[0] for c in POLICY_COLUMNS)
+_ALL_SAME = " AND ".join(_same(*c) for c in POLICY_COLUMNS)
+
+POLICY_PREMIUM_BRIDGE = """
+WITH s AS (
+  SELECT id_policy_version AS id, trim(product_code, ' ') AS p, trim(currency, ' ') AS c, coalesce(premium, 0) AS a,
+         row_number() OVER (PARTITION BY id_policy_version) AS n
+  FROM policy_src),
+t AS (
+  SELECT ID_POLICY_VERSION AS id, trim(PRODUCT_CODE, ' ') AS p, trim(CURRENCY, ' ') AS c, coalesce(PREMIUM, 0) AS a,
+         row_number() OVER (PARTITION BY ID_POLICY_VERSION ORDER BY LOAD_TS DESC, PREMIUM DESC NULLS LAST,
+           trim(PRODUCT_CODE, ' ') DESC NULLS LAST, trim(CURRENCY, ' ') DESC NULLS LAST) AS n
+  FROM policy_tgt),
+parts AS (
+  SELECT p, c, a, 'old' AS side, CASE WHEN n > 1 THEN 'legacy_repeats'
+    WHEN id IN (SELECT id FROM t WHERE id IS NOT NULL) THEN 'changed' ELSE 'lost' END AS part FROM s
+  UNION ALL
+  SELECT p, c, a, 'new', CASE WHEN id IS NULL THEN 'no_id' WHEN id NOT IN (SELECT id FROM s) THEN 'unknown'
+    WHEN n > 1 THEN 'repeats' ELSE 'changed' END FROM t),
+signed AS (SELECT *, CASE side WHEN 'old' THEN -a ELSE a END AS v FROM parts)
+SELECT p AS product_code, c AS currency,
+       coalesce(sum(a) FILTER (side = 'old'), 0) AS legacy_total,
+       coalesce(sum(a) FILTER (side = 'new'), 0) AS migrated_total,
+       coalesce(sum(v) FILTER (part = 'legacy_repeats'), 0) AS legacy_repeats,
+       coalesce(sum(v) FILTER (part = 'lost'), 0) AS lost,
+       coalesce(sum(v) FILTER (part = 'no_id'), 0) AS no_id,
+       coalesce(sum(v) FILTER (part = 'unknown'), 0) AS unknown,
+       coalesce(sum(v) FILTER (part = 'repeats'), 0) AS repeats,
+       coalesce(sum(v) FILTER (part = 'changed'), 0) AS changed
+FROM signed GROUP BY p, c"""
+
+
+def _cause(lname: str, rname: str, kind: str) -> str:
+    l, r = f"l.{lname}", f"r.{rname}"
+    cases = [f"WHEN {r} IS NULL THEN 'LOST'"]
+    if kind == "s":
+        a, b = f"trim({l}, '{WHITE_SPACE}')", f"trim({r}, '{WHITE_SPACE}')"
+        cases.append(f"WHEN {l} IS NULL AND {b} = '' THEN 'EMPTY'")
+    cases.append(f"WHEN {l} IS NULL THEN 'INVENTED'")
+    if kind == "s":
+        cases += [
+            f"WHEN {a} = {b} THEN 'SPACE'",
+            f"WHEN nfc_normalize({a}) = nfc_normalize({b}) THEN 'FORM'",
+            f"WHEN upper(nfc_normalize({a})) = upper(nfc_normalize({b})) THEN 'CASE'",
+        ]
+    if kind == "d":
+        cases.append(f"WHEN {r} = CAST(CAST({l} AS FLOAT) AS DOUBLE) THEN 'PRECISION'")
+    return f"CASE {' '.join(cases)} WHEN r.MODIFIED_TS < l.modified_ts THEN 'STALE' ELSE 'VALUE' END"
+
+
+POLICY_MISMATCH_CAUSES = "SELECT COL_NM, cause, count(*) AS cells FROM (" + " UNION ALL ".join(
+    f"SELECT '{c[1]}' AS COL_NM, {_cause(*c)} AS cause FROM policy_src l JOIN policy_tgt r ON {KEY_JOIN} WHERE NOT {_same(*c)}"
+    for c in POLICY_COLUMNS
+) + ") d GROUP BY COL_NM, cause"
+
+
+def _latest_rows(where: str) -> str:
+    return f"""SELECT DISTINCT {_rows('r', 1, POLICY_COLUMNS)} FROM (
+      SELECT * FROM policy_tgt {where}
+      QUALIFY ID_POLICY_VERSION IS NULL OR LOAD_TS = max(LOAD_TS) OVER (PARTITION BY ID_POLICY_VERSION)) r"""
+
+
+POLICY_DIFF_PROGRESS = f"""
+WITH l AS (SELECT DISTINCT {_rows('l', 0, POLICY_COLUMNS)} FROM policy_src l),
+e AS ({_latest_rows("WHERE LOAD_TS < TIMESTAMP '2025-11-01 00:00:00'")}),
+n AS ({_latest_rows("")}),
+earlier AS (SELECT 'Fab' AS src, * FROM (SELECT * FROM l EXCEPT SELECT * FROM e) a
+  UNION ALL SELECT 'SAS', * FROM (SELECT * FROM e EXCEPT SELECT * FROM l) b),
+later AS (SELECT 'Fab' AS src, * FROM (SELECT * FROM l EXCEPT SELECT * FROM n) a
+  UNION ALL SELECT 'SAS', * FROM (SELECT * FROM n EXCEPT SELECT * FROM l) b)
+SELECT 'RESOLVED' AS status, * EXCLUDE (status) FROM (SELECT * FROM earlier EXCEPT SELECT * FROM later) a
+UNION ALL
+SELECT 'NEW', * EXCLUDE (status) FROM (SELECT * FROM later EXCEPT SELECT * FROM earlier) b"""
+
+_COVERED_DAYS = """SELECT DISTINCT id_contract AS c, CAST(unnest(generate_series(start_date, end_date, INTERVAL 1 DAY)) AS DATE) AS d
+  FROM {} WHERE id_contract IS NOT NULL AND start_date <= end_date"""
+POLICY_CONTRACT_PERIOD_GAPS = f"""
+WITH l AS ({_COVERED_DAYS.format('policy_src')}), r AS ({_COVERED_DAYS.format('policy_tgt')}),
+one AS (SELECT 'left' AS side, * FROM (SELECT * FROM l EXCEPT SELECT * FROM r) a
+  UNION ALL SELECT 'right', * FROM (SELECT * FROM r EXCEPT SELECT * FROM l) b),
+runs AS (SELECT *, d - CAST(row_number() OVER (PARTITION BY side, c ORDER BY d) AS INTEGER) AS run FROM one)
+SELECT side, c AS id_contract, min(d) AS from_date, max(d) AS to_date FROM runs GROUP BY side, c, run"""
+
+CLAIM_LINES_WITHOUT_POLICY = """
+SELECT DISTINCT c.Claim_Id AS claim_id, c.Line_No AS line_no, c.Id_Policy_Version AS id_policy_version,
+  CASE WHEN c.Id_Policy_Version IS NULL THEN 'NO_POLICY' WHEN s.id_policy_version IS NULL THEN 'UNKNOWN' ELSE 'LOST' END AS reason,
+  s.id_contract
+FROM claim_tgt c LEFT JOIN policy_src s ON s.id_policy_version = c.Id_Policy_Version
+WHERE NOT EXISTS (SELECT 1 FROM policy_tgt t WHERE t.ID_POLICY_VERSION = c.Id_Policy_Version)"""
+
+POLICY_CORRECTIONS = f"""
+WITH l AS (SELECT DISTINCT * EXCLUDE (installments), CAST(installments AS BIGINT) AS installments FROM policy_src),
+n AS (SELECT ID_POLICY_VERSION AS v, count(*) AS n FROM policy_tgt GROUP BY 1),
+good AS (SELECT l.id_policy_version AS v FROM policy_src l JOIN policy_tgt r ON l.id_policy_version = r.ID_POLICY_VERSION WHERE {_ALL_SAME})
+SELECT CASE WHEN n.n IS NULL THEN 'INSERT' ELSE 'UPDATE' END AS action, coalesce(n.n, 0) AS right_rows, {_COLUMN_NAMES}
+FROM l LEFT JOIN n ON l.id_policy_version = n.v
+WHERE n.n IS DISTINCT FROM 1 OR l.id_policy_version NOT IN (SELECT v FROM good)
+UNION ALL
+SELECT 'DELETE', n.n, {", ".join("n.v" if c[0] == "id_policy_version" else "NULL" for c in POLICY_COLUMNS)}
+FROM n WHERE v IS NULL OR v NOT IN (SELECT id_policy_version FROM policy_src)"""
+
+_DESCRIPTION = [c for c in POLICY_COLUMNS if c[0] != "id_policy_version"]
+_AGREEING = " + ".join(f"CAST(u.{c[0]} IS NOT DISTINCT FROM l.{c[0]} AS BIGINT)" for c in _DESCRIPTION)
+POLICY_LOST_IDENTITIES = f"""
+WITH l AS (SELECT DISTINCT {_rows('l', 0, POLICY_COLUMNS)} FROM policy_src l),
+u AS (SELECT row_number() OVER () AS rid, * FROM (
+  SELECT DISTINCT r.ID_POLICY_VERSION AS migrated_id, r.LOAD_TS AS load_ts, {_rows('r', 1, _DESCRIPTION)} FROM policy_tgt r
+  WHERE r.ID_POLICY_VERSION IS NULL OR r.ID_POLICY_VERSION NOT IN (SELECT id_policy_version FROM policy_src)) d),
+c AS (SELECT u.rid, l.id_policy_version AS suggested_id, {_AGREEING} AS agreeing FROM u JOIN l ON u.policy_no = l.policy_no AND l.policy_no <> ''
+  UNION SELECT u.rid, l.id_policy_version, {_AGREEING} FROM u JOIN l ON u.issue_ts = l.issue_ts),
+b AS (SELECT * FROM c QUALIFY agreeing = max(agreeing) OVER (PARTITION BY rid))
+SELECT DISTINCT u.migrated_id, u.policy_no, u.issue_ts, u.load_ts, b.suggested_id, b.agreeing,
+  CASE WHEN b.suggested_id IS NOT NULL
+    THEN b.suggested_id IN (SELECT ID_POLICY_VERSION FROM policy_tgt WHERE ID_POLICY_VERSION IS NOT NULL) END AS already_migrated
+FROM u LEFT JOIN b ON u.rid = b.rid"""
+
+POLICY_CORRECTION_WORKLIST = f"""
+WITH k AS (
+  SELECT l.id_policy_version, l.id_contract, min(trim(l.policy_no, ' ')) AS policy_no,
+         {" + ".join(f"max(CASE WHEN {_same(*c)} THEN 0 ELSE 1 END)" for c in POLICY_COLUMNS)} AS diff_columns,
+         max(abs(l.premium - r.PREMIUM)) AS premium_gap
+  FROM policy_src l JOIN policy_tgt r ON {KEY_JOIN} GROUP BY 1, 2)
+SELECT row_number() OVER (ORDER BY premium_gap DESC NULLS LAST, upper(policy_no) NULLS FIRST, id_policy_version, id_contract) AS position, *
+FROM k WHERE diff_columns > 0"""

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from oracle import assert_same_rows
-from tablediff.migration import claims, claims_sql, policy, policy_sql, streams
+from tablediff.migration import claims, claims_sql, corrections, explanations, policy, policy_sql, streams
 
 CASES = [
     (policy.table_diff, policy_sql.POLICY_ONE_SIDED_ROWS),
@@ -69,6 +69,14 @@ CASES = [
     (claims.claim_column_mismatch_counts, claims_sql.CLAIM_CELL_COUNTS_BY_COLUMN),
     (policy.channel_label_mapping, policy_sql.POLICY_CHANNEL_LABEL_MAPPING),
     (policy.channel_mapping_exceptions, policy_sql.POLICY_CHANNEL_MAPPING_EXCEPTIONS),
+    (explanations.premium_bridge, policy_sql.POLICY_PREMIUM_BRIDGE),
+    (explanations.mismatch_causes, policy_sql.POLICY_MISMATCH_CAUSES),
+    (explanations.diff_progress, policy_sql.POLICY_DIFF_PROGRESS),
+    (explanations.contract_period_gaps, policy_sql.POLICY_CONTRACT_PERIOD_GAPS),
+    (explanations.orphaned_claims, policy_sql.CLAIM_LINES_WITHOUT_POLICY),
+    (corrections.migration_repair, policy_sql.POLICY_CORRECTIONS),
+    (corrections.record_reidentification, policy_sql.POLICY_LOST_IDENTITIES),
+    (corrections.correction_worklist, policy_sql.POLICY_CORRECTION_WORKLIST),
 ]
 
 
