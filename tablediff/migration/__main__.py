@@ -2,8 +2,7 @@
 
     python -m tablediff.migration JOB DATA_DIR [--show N] [--out FOLDER] [--master URL]
 
-``JOB`` is the name of a job function in ``tablediff.migration`` (``policy``, ``claims``,
-``pairs`` or ``streams``); ``DATA_DIR`` holds one ``<table>.parquet`` per table. The result is
+``JOB`` is the name of a job function in ``tablediff.migration`` (see the README); ``DATA_DIR`` holds one ``<table>.parquet`` per table. The result is
 printed (``--show``, default 20 rows) or written as Parquet to a new folder (``--out``; an
 existing folder is an error, nothing is overwritten).
 """
@@ -14,9 +13,9 @@ import argparse
 import inspect
 import sys
 
-from tablediff.migration import claims, pairs, policy, streams
+from tablediff.migration import claims, corrections, explanations, pairs, policy, streams
 
-MODULES = (policy, claims, pairs, streams)
+MODULES = (policy, claims, pairs, explanations, corrections, streams)
 
 
 def jobs() -> dict:
@@ -24,7 +23,8 @@ def jobs() -> dict:
     found = {}
     for mod in MODULES:
         for name, fn in inspect.getmembers(mod, inspect.isfunction):
-            if fn.__module__ == mod.__name__ and not name.startswith("_"):
+            takes = list(inspect.signature(fn).parameters)
+            if fn.__module__ == mod.__name__ and not name.startswith("_") and takes[:2] == ["spark", "data_dir"]:
                 found[name] = fn
     return found
 

@@ -16,7 +16,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
-from tablediff.functions.cells import col, is_comparable, same
+from tablediff.functions.cells import col, distinct_rows, is_comparable, same
 from tablediff.migration.common import load, pair_specs
 from tablediff.operators import keyed, persist, setdiff, sketches
 from tablediff.plans.align import align, side_fields, type_drift_rows
@@ -219,23 +219,25 @@ def rename_suggestion(spark: SparkSession, data_dir: str) -> DataFrame:
         cond = F.lit(True)
         for j in range(len(keys)):
             cond = cond & (F.col(f"_k{j}") == F.col(f"_rk{j}"))
-        matches = [
-            F.count_if(same(F.col(f"_a{i}"), F.col(f"_b{i}"), lf[a].dtype, rf[b].dtype)).alias(
-                f"_m{i}"
-            )
-            for i, (a, b) in enumerate(cands)
-        ]
+        # copies of a row join once and count as often as they occur; two NULLs say nothing
+        weight = F.col("_nl") * F.col("_nr")
+        counts = []
+        for i, (a, b) in enumerate(cands):
+            l, r = F.col(f"_a{i}"), F.col(f"_b{i}")
+            valued = l.isNotNull() | r.isNotNull()
+            alike = valued & same(l, r, lf[a].dtype, rf[b].dtype)
+            counts += [F.sum(F.when(valued, weight)).alias(f"_n{i}"), F.sum(F.when(alike, weight)).alias(f"_m{i}")]
         # one row of counters per pair: the only thing that reaches the driver
-        stats = lp.join(rp, cond, "inner").agg(F.count(F.lit(1)).alias("_pairs"), *matches).first()
-        n = int(stats["_pairs"])
+        stats = distinct_rows(lp, "_nl").join(distinct_rows(rp, "_nr"), cond, "inner").agg(*counts).first()
         for i, (a, b) in enumerate(cands):
+            n = stats[f"_n{i}"] or 0
             evidence.append(
                 (
                     spec["pair_name"],
                     lf[a].physical,
                     rf[b].physical,
                     _name_score(a, b),
-                    (stats[f"_m{i}"] / n) if n else None,
+                    ((stats[f"_m{i}"] or 0) / n) if n else None,
                     n,
                     _is_known(known, spec, a, b),
                 )

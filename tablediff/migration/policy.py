@@ -341,13 +341,16 @@ def channel_mapping_exceptions(spark: SparkSession, data_dir: str) -> DataFrame:
         al, keyed.weighted_pairs(al), "channel_name", keyed.WEIGHT, ("_rule_1", "expected_channel_2")
     ).where("is_primary").select("_rule_1", "expected_channel_2")
     p = al.columns[0]
-    pairs = keyed.pairs(al).select(
+    pairs = keyed.weighted_pairs(al).select(
         *keyed.key_columns(al),
         normalize(F.col("_l0"), p.left.dtype).alias("channel_1"),
         normalize(F.col("_r0"), p.right.dtype).alias("channel_2"),
+        keyed.WEIGHT,
     )
     out = pairs.join(rules, pairs["channel_1"].eqNullSafe(rules["_rule_1"]), "inner")
-    return out.where(~F.col("channel_2").eqNullSafe(F.col("expected_channel_2"))).drop("_rule_1")
+    exceptions = out.where(~F.col("channel_2").eqNullSafe(F.col("expected_channel_2"))).drop("_rule_1")
+    # copies join once; only the exceptions are repeated
+    return keyed.replicate(exceptions)
 
 
 def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,14 +7,14 @@
   counted) from order-independent sums of two independent 64-bit row hashes.
 * :func:`key_sample` keeps a key with a fixed probability decided by the key value alone,
   so both sides keep the same keys and a join of samples is a sample of the join.
-* :func:`checksum_drilldown` finds the keys whose rows differ by comparing per-bucket
-  checksums at a coarse level, then at a finer one inside the differing buckets only, and
-  finally per key inside what is left. It only ever moves compact per-row digests.
+* :func:`checksum_drilldown` finds the keys whose rows differ: it compares checksums of key
+  buckets, then the rows of the differing buckets only.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -108,62 +108,27 @@ def key_sample(c: Column, fraction: float, resolution: int = 1_000_000) -> Colum
     return F.pmod(F.xxhash64(c), F.lit(resolution)) < F.lit(int(fraction * resolution))
 
 
-def checksum_drilldown(
-    al: Alignment, key_names: Sequence[str], coarse: int = 1024, fine: int = 64
-) -> DataFrame:
+def checksum_drilldown(al: Alignment, key_names: Sequence[str], buckets: int = 1 << 20) -> DataFrame:
     """Distinct key values whose row sets differ between the sides (set semantics).
 
-    1. Every row is reduced once to a digest: its key, a key-bucket hash and two row hashes;
-       repeated rows collapse to one digest per side.
-    2. Round one compares per-bucket checksums over ``coarse`` key-hash buckets.
-    3. Round two splits only the differing buckets ``fine`` ways and compares again.
-    4. Keys inside the buckets still differing are compared by their own checksums.
-
-    A key's row set differs exactly when one of its rows is held by one side only, so the
-    result equals the keys of the table diff's rows (barring a 2^-64-scale hash collision).
-    Each round semi-joins the previous round's differing buckets, a set bounded by the
-    bucket count, so no step carries more than the digests of suspicious buckets.
+    Rows fall into ``buckets`` by their key. The first pass sums row hashes per bucket, left rows
+    counting for and right rows against, and moves only these sums. The second pass compares the
+    rows themselves, but only those of buckets whose sums differ. A difference is missed only if
+    two independent 64-bit hash sums cancel out. More buckets leave fewer equal rows to compare.
     """
     names = internal_names(al)
     index = {p.name: i for i, p in enumerate(al.columns)}
-    kcols = []
-    for k in key_names:
-        if k.upper() not in index:
-            raise ValueError(f"key {k!r} is not a compared column")
-        kcols.append(names[index[k.upper()]])
+    missing = [k for k in key_names if k.upper() not in index]
+    if missing:
+        raise ValueError(f"key {missing[0]!r} is not a compared column")
+    places = [index[k.upper()] for k in key_names]
+    keys = [F.col(names[i]) for i in places]
     digest, hashes = _digest(al)
-    key_hash = F.xxhash64(*[F.col(k) for k in kcols], *[F.col(k).isNull() for k in kcols])
-    d = (
-        digest.select("_side", *kcols, *hashes, key_hash.alias("_kh"))
-        .dropDuplicates(["_side", *kcols, *hashes])
-    )
-    d = d.withColumn("_b1", F.pmod(F.col("_kh"), F.lit(coarse))).withColumn(
-        "_b2", F.pmod(F.shiftright(F.col("_kh"), 20), F.lit(fine))
-    )
-    # the digest feeds three rounds: materialise it once (reliable checkpoint when the
-    # session names a checkpoint folder, else a spillable cache rebuilt from lineage on loss)
-    if d.sparkSession.sparkContext.getCheckpointDir():
-        d = d.checkpoint(eager=True)
-    else:
-        d = d.persist()
-
-    def differing(frame: DataFrame, by: list[str]) -> DataFrame:
-        sums = frame.groupBy(*by, "_side").agg(F.count(F.lit(1)).alias("_n"), *_limb_sums(hashes))
-        fp = ["_n"] + [f"{h}_{i}" for h in hashes for i in range(4)]
-        g = sums.groupBy(*by).agg(
-            F.count(F.lit(1)).alias("_sides"),
-            *[F.min(c).alias(f"lo_{c}") for c in fp],
-            *[F.max(c).alias(f"hi_{c}") for c in fp],
-        )
-        same = F.col("_sides") == 2
-        for c in fp:
-            same = same & (F.col(f"lo_{c}") == F.col(f"hi_{c}"))
-        return g.where(~same).select(*by)
-
-    # differing bucket sets hold at most `coarse` and `coarse * fine` rows: safe to broadcast
-    b1 = differing(d, ["_b1"])
-    d1 = d.join(F.broadcast(b1), "_b1", "left_semi")
-    b2 = differing(d1, ["_b1", "_b2"])
-    d2 = d1.join(F.broadcast(b2), ["_b1", "_b2"], "left_semi")
-    keys = differing(d2, ["_kh", *kcols])
-    return keys.select(*[F.col(n).alias(al.columns[index[k.upper()]].out) for n, k in zip(kcols, key_names)])
+    digest = digest.withColumn("_bucket", F.pmod(F.xxhash64(*keys, *[k.isNull() for k in keys]), F.lit(buckets)))
+
+    sign = F.when(F.col("_side") == 0, 1).otherwise(-1)
+    sums = digest.groupBy("_bucket").agg(F.sum(sign).alias("_n"), *_limb_sums(hashes, sign))
+    unequal = reduce(lambda a, b: a | b, [F.col(c) != 0 for c in sums.columns if c != "_bucket"])
+    suspicious = digest.drop(*hashes).join(sums.where(unequal).select("_bucket"), "_bucket", "left_semi")
+    one_sided = suspicious.groupBy(*names).agg(F.min("_side").alias("_lo"), F.max("_side").alias("_hi")).where("_lo = _hi")
+    return one_sided.select(*[F.col(names[i]).alias(al.columns[i].out) for i in places]).distinct()

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 import tablediff as td
 from tablediff.migration import corrections, explanations, policy
+from tablediff.migration.common import fresh_database
 
 
 @pytest.mark.parametrize("left,right,cause", [
@@ -45,3 +47,23 @@ def test_repaired_copy_equals_the_legacy_table(spark, small):
     assert td.table_diff(legacy, repaired, ignore_columns=policy.IGNORED).isEmpty()
     assert repaired.groupBy("ID_POLICY_VERSION").count().where(F.col("count") > 1).isEmpty()
     assert repaired.schema.names == spark.read.parquet(f"{small}/policy_tgt.parquet").schema.names
+
+
+def test_a_new_table_never_replaces_an_existing_one(spark, small):
+    database = fresh_database(spark)
+    saved = policy.persist_diff_create(spark, small, database).count()
+    with pytest.raises(AnalysisException, match="ALREADY_EXISTS"):
+        policy.persist_diff_create(spark, small, database)
+    assert spark.table(f"{database}.policy_src_diff").count() == saved
+
+
+def test_copies_join_once_in_label_exceptions(spark, tmp_path):
+    # made up for the test: three keys whose label follows the rule, and one whose copies do not
+    rows = [(i, 1, "web") for i in range(3)] + [(9, 1, "web")] * 300
+    old = spark.createDataFrame(rows, "id_policy_version bigint, id_contract bigint, channel_name string")
+    new = old.where("id_policy_version < 9").withColumn("channel_name", F.lit("W")).unionByName(
+        spark.createDataFrame([(9, 1, "X")] * 2 + [(0, 1, "W")] * 1000, old.schema))
+    old.write.parquet(f"{tmp_path}/policy_src.parquet")
+    new.toDF(*[c.upper() for c in new.columns]).write.parquet(f"{tmp_path}/policy_tgt.parquet")
+    found = policy.channel_mapping_exceptions(spark, str(tmp_path))
+    assert found.groupBy("id_policy_version", "channel_2", "expected_channel_2").count().collect() == [(9, "X", "W", 600)]

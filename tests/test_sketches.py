@@ -43,7 +43,7 @@ def test_fingerprint_empty_sides(spark):
 def test_drilldown_equals_brute_force_keys(spark):
     left, right = edge_pair(spark)
     al = align(left, right)
-    found = {tuple(r) for r in sketches.checksum_drilldown(al, ["id"], coarse=4, fine=2).collect()}
+    found = {tuple(r) for r in sketches.checksum_drilldown(al, ["id"], buckets=8).collect()}
     brute = {(r["id"],) for r in td.table_diff(left, right).collect()}
     assert found == brute
 
@@ -55,7 +55,7 @@ def test_drilldown_on_generated_rows(spark):
     changed = base.withColumn("v", F.when(F.col("k").isin(3, 250), F.col("v") + 1).otherwise(F.col("v")))
     changed = changed.union(spark.createDataFrame([(None, 1, "a")], "k bigint, v bigint, s string"))
     al = align(base, changed)
-    found = {r["k"] for r in sketches.checksum_drilldown(al, ["k"], coarse=16, fine=4).collect()}
+    found = {r["k"] for r in sketches.checksum_drilldown(al, ["k"], buckets=64).collect()}
     brute = {r["k"] for r in td.table_diff(base, changed).collect()}
     assert found == brute == {3, 250, None}
 
