@@ -17,11 +17,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablediff.llm.common import stored
 from tablediff.sources.tables import read_parquet_table
 
-# Wrappers are inferred for the hosts with the most pages, from this many pages of each at most.
-# Pages of other hosts are read by their own structure alone.
-HOSTS = 2000
+# A host's wrapper is inferred from this many of its pages at most.
 SAMPLE = 12
 # Text that is the same in fewer pages than this may be chance.
 LEAST_PAGES = 5
@@ -230,26 +229,27 @@ def _host():
     return F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^[^/]*//([^/?#]*)", 1))
 
 
-def site_texts(pages: DataFrame) -> dict[str, frozenset[str]]:
-    """For each of the largest hosts, the texts that its wrapper has as fixed.
+def site_texts(pages: DataFrame) -> DataFrame:
+    """``host, fixed``: the texts that the wrapper of each host has as fixed, if there are any.
 
-    Pages are chosen by a hash of their ids, at most ``SAMPLE`` of each host, so the sample and the result stay
-    small for any number of pages.
+    Pages are chosen by a hash of their ids, at most ``SAMPLE`` of each host. Hosts with fewer than
+    ``LEAST_PAGES`` pages have no wrapper; their pages are read by their own structure alone.
     """
-    rows = pages.select("page_id", _host().alias("host")).where("page_id IS NOT NULL AND host != ''")
+    rows = pages.select("page_id", _host().alias("host"), "html")
     place = F.xxhash64("page_id")
-    large = rows.groupBy("host").count().where(F.col("count") >= LEAST_PAGES).orderBy(F.desc("count"), "host").limit(HOSTS)
-    chosen = rows.join(F.broadcast(large), "host").groupBy("host", F.pmod(place, F.lit(SAMPLE)).alias("cell"))
-    chosen = chosen.agg(F.min(F.struct(place.alias("h"), "page_id")).alias("m")).select("host", "m.page_id")
+    cells = rows.where("page_id IS NOT NULL AND host != ''").groupBy("host", F.pmod(place, F.lit(SAMPLE)).alias("cell"))
+    cells = cells.agg(F.min(F.struct(place.alias("h"), "page_id")).alias("m"), F.count("*").alias("n"))
+    hosts = cells.groupBy("host").agg(F.collect_list("m.page_id").alias("ids"), F.sum("n").alias("n"))
+    chosen = stored(hosts.where(F.col("n") >= LEAST_PAGES).select("host", F.explode("ids").alias("page_id")))
 
     def learn(group: pd.DataFrame) -> pd.DataFrame:
         texts = sorted(set(group["html"].dropna()))
         found = sorted(set(fixed_texts(infer(texts)))) if len(texts) >= LEAST_PAGES else []
         return pd.DataFrame({"host": group["host"].iloc[:1], "fixed": [found]})
 
-    sample = pages.select("page_id", "html").join(F.broadcast(chosen), "page_id")
-    learned = sample.groupBy("host").applyInPandas(learn, "host string, fixed array<string>")
-    return {r.host: frozenset(r.fixed) for r in learned.where("size(fixed) > 0").collect()}
+    # rows that repeat a page count as one
+    sample = rows.join(chosen, ["host", "page_id"]).groupBy("host", "page_id").agg(F.min("html").alias("html"))
+    return sample.groupBy("host").applyInPandas(learn, "host string, fixed array<string>").where("size(fixed) > 0")
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
@@ -257,16 +257,15 @@ def extract_text(pages: DataFrame) -> DataFrame:
 
     A page whose html is NULL or has no article has an empty text. Rows that repeat a page have the same text.
     """
-    fixed = site_texts(pages)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            hosts, markup = batch.column(2).to_pylist(), batch.column(3)
-            texts = [main_text(m.as_py() or "", fixed.get(h, frozenset())) for h, m in zip(hosts, markup)]
+            texts = [main_text(m.as_py() or "", frozenset(f.as_py() or ())) for m, f in zip(batch.column(2), batch.column(3))]
             columns = [batch.column(0), batch.column(1), pa.array(texts, pa.string()), pa.array(map(len, texts), pa.int64())]
             yield pa.RecordBatch.from_arrays(columns, ["page_id", "url", "text", "n_chars"])
 
-    rows = pages.select(F.col("page_id").cast("bigint").alias("page_id"), "url", _host().alias("host"), "html")
+    rows = pages.select(F.col("page_id").cast("bigint").alias("page_id"), "url", "html", _host().alias("host"))
+    rows = rows.join(stored(site_texts(pages)), "host", "left").select("page_id", "url", "html", "fixed")
     return rows.mapInArrow(run, "page_id bigint, url string, text string, n_chars bigint")
 
 
