@@ -14,7 +14,6 @@ from __future__ import annotations
 
 import dataclasses
 import logging
-import threading
 from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -153,7 +152,8 @@ class DiffReport:
 
     ``rows`` is the lazy diff. ``left_rows``, ``right_rows`` and ``diff_rows`` are Spark
     observations filled in while the caller's first action over ``rows`` runs, so counting
-    costs no extra pass over either input. ``counts()`` waits for that action.
+    costs no extra pass over either input. ``counts()`` waits for that action, which must read
+    all rows: one that stops early, such as ``show``, leaves ``diff_rows`` too small.
     """
 
     rows: DataFrame
@@ -163,17 +163,6 @@ class DiffReport:
     def counts(self) -> dict[str, int]:
         return {k: int(o.get["n"]) for k, o in self.observations.items()}
 
-    def log_counts_when_done(self, label: str) -> None:
-        """Log the counts from a daemon thread once the first action has run."""
-
-        def wait() -> None:
-            try:
-                log.info("%s: %s", label, self.counts())
-            except Exception as exc:  # the action failed; Spark reports the error itself
-                log.debug("%s: no counts (%s)", label, exc)
-
-        threading.Thread(target=wait, daemon=True).start()
-
 
 def table_diff_report(
     left: DataFrame | str,

@@ -4,7 +4,7 @@
 
 ``JOB`` is the name of a job function in ``tablediff.migration`` (see the README); ``DATA_DIR`` holds one ``<table>.parquet`` per table. The result is
 printed (``--show``, default 20 rows) or written as Parquet to a new folder (``--out``; an
-existing folder is an error, nothing is overwritten).
+existing folder is an error, nothing is overwritten). The ``..._report`` jobs also print row counts.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ import argparse
 import inspect
 import sys
 
+from tablediff.api import DiffReport
 from tablediff.migration import claims, corrections, explanations, pairs, policy, streams
 
 MODULES = (policy, claims, pairs, explanations, corrections, streams)
@@ -50,10 +51,17 @@ def main(argv: list[str] | None = None) -> int:
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
     result = known[args.job](spark, args.data_dir)
+    report = result if isinstance(result, DiffReport) else None
+    if report:
+        result = report.rows
     if args.out:
         result.write.mode("errorifexists").parquet(args.out)
     else:
+        if report:  # counts are those of the first run, which must not stop at the rows shown
+            result.write.format("noop").mode("overwrite").save()
         result.show(args.show, truncate=False)
+    if report:
+        print(", ".join(f"{name}: {n}" for name, n in report.counts().items()))
     return 0
 
 

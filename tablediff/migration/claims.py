@@ -60,19 +60,21 @@ def catalog_table_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Claim-line table diff with both tables resolved by name through the catalog.
 
     Comparing the attribute map would fail with an error naming it, so it is ignored with
-    the migration timestamp. Columns left out are logged; input and result sizes are
-    observed during the caller's action and logged afterwards.
+    the migration timestamp. Columns left out are logged.
     """
+    return catalog_table_diff_report(spark, data_dir).rows
+
+
+def catalog_table_diff_report(spark: SparkSession, data_dir: str) -> api.DiffReport:
+    """:func:`catalog_table_diff` with the row counts of both inputs and of the result."""
     load(spark, data_dir, LEGACY, MIGRATED)
-    report = api.table_diff_report(
+    return api.table_diff_report(
         LEGACY,
         MIGRATED,
         ignore_columns=IGNORED,
         order_columns=["claim_id", "line_no"],
         labels=SIDE_LABELS,
     )
-    report.log_counts_when_done("claim table diff")
-    return report.rows
 
 
 def union_of_differences(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -65,7 +65,7 @@ def ensure_checkpoints(spark: SparkSession) -> None:
 
 
 # version of the layout of job state; a new layout starts from fresh folders
-STATE_LAYOUT = "state-v6"
+STATE_LAYOUT = "state-v7"
 
 
 def state_folder(spark: SparkSession, job: str, *inputs: str) -> str:

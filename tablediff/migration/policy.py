@@ -90,19 +90,21 @@ def side_tag(spark: SparkSession, data_dir: str) -> DataFrame:
 def table_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct policy rows present on one side only, sorted by policy version then side.
 
-    Tables are resolved by name; columns left out are logged; input and result row counts
-    are observed while the result is computed and logged once it has been.
+    Tables are resolved by name; columns left out are logged.
     """
+    return table_diff_report(spark, data_dir).rows
+
+
+def table_diff_report(spark: SparkSession, data_dir: str) -> api.DiffReport:
+    """:func:`table_diff` with the row counts of both inputs and of the result."""
     load(spark, data_dir, LEGACY, MIGRATED)
-    report = api.table_diff_report(
+    return api.table_diff_report(
         LEGACY,
         MIGRATED,
         ignore_columns=IGNORED,
         order_columns=["id_policy_version"],
         labels=SIDE_LABELS,
     )
-    report.log_counts_when_done("policy table diff")
-    return report.rows
 
 
 def ignore_columns(spark: SparkSession, data_dir: str) -> DataFrame:

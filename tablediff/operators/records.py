@@ -71,6 +71,26 @@ def record_keys(al_fields: tuple[Mapping[str, Field], Mapping[str, Field]], wher
     return keys
 
 
+# Rows with a NULL key all match each other's requests; they are spread over this many tasks.
+NULL_PARTS = 32
+
+
+def _with_part(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``rows`` with ``_part``: a hash of the row if one of ``keys`` is NULL, else 0."""
+    part = F.pmod(F.xxhash64(*rows.columns), F.lit(NULL_PARTS))
+    return rows.withColumn("_part", F.when(_any_null(keys), part).otherwise(0))
+
+
+def _in_every_part(requests: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``requests``, those with a NULL among ``keys`` once for every value of ``_part``."""
+    last = F.when(_any_null(keys), NULL_PARTS - 1).otherwise(0).cast("bigint")
+    return requests.withColumn("_part", F.explode(F.sequence(F.lit(0).cast("bigint"), last)))
+
+
+def _any_null(names: Sequence[str]) -> Column:
+    return reduce(lambda a, b: a | b, [F.col(n).isNull() for n in names], F.lit(False))
+
+
 def lookup_pairs(
     al: Alignment,
     requests: DataFrame,
@@ -108,8 +128,14 @@ def lookup_pairs(
             )
         return reduce(lambda a, b: a & b, parts)
 
-    with_left = req.join(side_projection(al, "left"), cond("_k"), "inner")
-    return with_left.join(side_projection(al, "right"), cond("_rk"), "inner")
+    asked = [q for q, _, is_exact in spec if is_exact]
+    pairs = req
+    for side, prefix in (("left", "_k"), ("right", "_rk")):
+        rows = _with_part(side_projection(al, side), [f"{prefix}{j}" for _, j, is_exact in spec if is_exact])
+        rows = rows.withColumnRenamed("_part", "_row_part")
+        same_part = F.col("_part") == F.col("_row_part")
+        pairs = _in_every_part(pairs, asked).join(rows, cond(prefix) & same_part, "inner").drop("_part", "_row_part")
+    return pairs
 
 
 def select_columns(df: DataFrame, names: Sequence[str]) -> DataFrame:

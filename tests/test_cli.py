@@ -20,3 +20,10 @@ def test_cli_writes_a_new_folder(spark, small, tmp_path):
 def test_cli_lists_every_job():
     names = set(cli.jobs())
     assert {"table_diff", "catalog_table_diff", "pair_spec_summary", "streaming_keyed_diff"} <= names
+
+
+def test_cli_prints_the_counts_of_a_report(spark, small, capsys):
+    assert cli.main(["table_diff_report", small, "--show", "1"]) == 0
+    inputs = policy.source_row_counts(spark, small).first()
+    found = policy.diff_row_count(spark, small).first()[0]
+    assert f"left_rows: {inputs[0]}, right_rows: {inputs[1]}, diff_rows: {found}" in capsys.readouterr().out
