@@ -50,6 +50,10 @@ sponsor sponsored subscribe toolbar widget
 """.split()
 SITE = re.compile(rf"(?!(?:no|has|with)[-_])(?:[a-z0-9]+[-_])*(?:{'|'.join(SITE_NAMES)})(?:[-_][a-z0-9]+)*", re.I)
 
+# What stands beside an article. An article element in there is a reader's comment or leads to another page.
+BESIDE_TAGS = frozenset(["aside", "nav", "footer"])
+BESIDE = re.compile(r"(?!(?:.*[-_])?(?:no|has|with)[-_])(?:[a-z0-9]+[-_])*(?:comments?|commentlist|disqus|recommended|related|repl(?:y|ies)|respond|sidebar|teasers?)(?:[-_](?:[0-9]+|area|box|item|list|section|wrapper))*", re.I)
+
 
 class Element:
     __slots__ = ("tag", "names", "parts", "holds_article")
@@ -62,6 +66,12 @@ class Element:
     def label(self) -> str:
         return f"{self.tag}.{self.names}" if self.names else self.tag
 
+    @property
+    def beside(self) -> bool:
+        if self.tag in ("page", "html", "body", "main"):
+            return False
+        return self.tag in BESIDE_TAGS or any(map(BESIDE.fullmatch, self.names.split()))
+
 
 def parse(page: str) -> Element:
     """The elements and texts of ``page``; unclosed elements end where HTML ends them."""
@@ -95,7 +105,7 @@ def parse(page: str) -> Element:
         names = " ".join(filter(None, (a or b or c for a, b, c in NAMES.findall(token)))) if "=" in token else ""
         element = Element(name, names)
         open_[-1].parts.append(element)
-        if name in ("article", "main"):
+        if name in ("article", "main") and not any(e.beside for e in (*open_, element)):
             for outer in open_:
                 outer.holds_article = True
         if name not in VOID and not token.endswith("/>") and len(open_) < DEEPEST:
@@ -205,7 +215,7 @@ def main_text(page: str, fixed: frozenset[str] = frozenset()) -> str:
         if tag not in ("page", "html", "body", "main") and not element.holds_article:
             heading = inside and tag == "header"
             named = any(SITE.fullmatch(n) for n in element.names.split()) if element.names else False
-            if tag in SITE_TAGS and not heading or named and not (inside and "header" in element.names.lower()):
+            if tag == "article" and element.beside or tag in SITE_TAGS and not heading or named and not (inside and "header" in element.names.lower()):
                 return
         inside = inside or tag == "article" or tag == "main" and not element.holds_article
         breaks = tag not in INLINE

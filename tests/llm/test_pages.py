@@ -25,6 +25,9 @@ def test_only_the_article_stays():
         ("<div class='sidebar'>no</div><div>yes<p>and<div>so</div>on", "yes\nand\nso\non"),
         ("<p>a<script>never closed", "a"),
         ("<main><nav>x</nav><h2>b</h2><table><tr><td>1<td>2</table></main><p>out", "b\n1\n2"),
+        ("<div><p>Main text</p></div><section id='comments'><article class='comment'>Nice!</article></section>", "Main text"),
+        ("<div><p>Main text</p></div><aside><article>Other</article></aside><article class='teaser'>More</article>", "Main text"),
+        ("<form><div class='with-sidebar'><article>Main text</article></div></form>", "Main text"),
         ("<div><b>" * 5000 + "deep", "deep"),
         ("<p>" + "x " * 100_000, "x " * 99_999 + "x"),
     ],
