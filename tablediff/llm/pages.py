@@ -1,28 +1,31 @@
-"""Main text of web pages, with wrappers inferred from pages of one host.
+"""Main text of web pages, without what the pages of a host have in common.
 
-A wrapper is a regular expression without unions over the tokens of a page: tags, fixed texts, text slots, optional groups
+A text that stands in the same place in most articles of a host belongs to the site, not to the article. This is counted over
+all pages, so that a page that lacks a text or differs there does not decide for the rest.
+
+``infer`` shows how a few pages are built, as a wrapper. A wrapper is a regular expression without unions over the tokens of a page: tags, fixed texts, text slots, optional groups
 and repeated groups. It starts as the first page and is aligned with one page after another. Where texts differ, a slot forms; a
-group that follows its like becomes a repeated group; a group that one side lacks becomes optional. What stays fixed in every page belongs to the site, not to the article.
+group that follows its like becomes a repeated group; a group that one side lacks becomes optional.
 """
 
 from __future__ import annotations
 
 import html
 import re
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from difflib import SequenceMatcher
+from itertools import groupby
+from operator import itemgetter
 
-import pandas as pd
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablediff.llm.common import stored
 from tablediff.sources.tables import read_parquet_table
 
-# A host's wrapper is inferred from this many of its pages at most.
-SAMPLE = 12
-# Text that is the same in fewer pages than this may be chance.
+# Text that is the same in fewer articles than this may be chance.
 LEAST_PAGES = 5
 
 TOKEN = re.compile(
@@ -40,6 +43,9 @@ DEEPEST = 200
 # An element that ends the open one of its kind, or a paragraph.
 ENDS = {"li": "li", "dt": "dd dt", "dd": "dd dt", "tr": "tr td th", "td": "td th", "th": "td th", "option": "option"}
 
+# A list or table belongs to the site only as a whole: single items, such as "yes", may be the same in many articles.
+WHOLE = frozenset("ul ol dl table".split())
+
 SITE_TAGS = frozenset("nav header footer aside form button select dialog menu head".split())
 # Names of classes, ids and roles that sites give to what surrounds an article.
 SITE_NAMES = """
@@ -193,25 +199,24 @@ def fixed_texts(group: Group, path: str = "") -> Iterator[str]:
         yield from fixed_texts(part, f"{path}/{group.label}")
 
 
-def main_text(page: str, fixed: frozenset[str] = frozenset()) -> str:
-    """The article of ``page``, one line per block, without the texts that are ``fixed`` on its host.
+def placed_lines(page: str) -> list[tuple[str, str]]:
+    """The article of ``page``, one line per block, each after the place where it stands.
 
     If the page marks an article or main part, only text in there counts. Menus, headers, footers, sidebars, notices,
-    adverts, forms and comments are known by their tags and names. A header in an article is part of it. Copies
-    of one article can look fixed, so nothing marked as an article is taken for the site's.
+    adverts, forms and comments are known by their tags and names. A header in an article is part of it. The lines of
+    a list or table share its place.
     """
     root = parse(page)
-    blocks: list[str] = []
+    blocks: list[tuple[str, str]] = []
     line: list[str] = []
 
-    def end() -> None:
+    def end(place: str) -> None:
         if text := tidy("".join(line)):
-            blocks.append(text)
+            blocks.append((place, text))
         line.clear()
 
-    def walk(element: Element, inside: bool, path: str) -> None:
+    def walk(element: Element, inside: bool, outer: str, whole: bool) -> None:
         tag = element.tag
-        path = f"{path}/{element.label}"
         if tag not in ("page", "html", "body", "main") and not element.holds_article:
             heading = inside and tag == "header"
             named = any(SITE.fullmatch(n) for n in element.names.split()) if element.names else False
@@ -219,20 +224,48 @@ def main_text(page: str, fixed: frozenset[str] = frozenset()) -> str:
                 return
         inside = inside or tag == "article" or tag == "main" and not element.holds_article
         breaks = tag not in INLINE
+        place = f"{outer}/{tag}" if breaks and not whole else outer
+        whole = whole or tag in WHOLE
         if breaks:
-            end()
+            end(outer)
         if tag == "br":
             line.append(" ")
         for part in element.parts:
             if isinstance(part, Element):
-                walk(part, inside, path)
-            elif inside or not root.holds_article and not (fixed and f"{path}\t{tidy(part)}" in fixed):
+                walk(part, inside, place, whole)
+            elif inside or not root.holds_article:
                 line.append(part)
         if breaks:
-            end()
+            end(place)
+
+    walk(root, False, "", False)
+    return blocks
+
+
+def units(page: str) -> list[tuple[bytes, str]]:
+    """The text of ``page`` in parts that belong to the site or the article as a whole, each after its key.
+
+    A part is a line, or all lines of a list or table. Equal texts in equal places have equal keys.
+    """
+    out = []
+    for place, lines in groupby(placed_lines(page), itemgetter(0)):
+        texts = [text for _, text in lines]
+        if place.rpartition("/")[2] in WHOLE:
+            texts = ["\n".join(texts)]
+        out += [(xxhash.xxh3_128_digest(f"{place}\t{text}"), text) for text in texts]
+    return out
+
+
+def main_text(page: str, fixed: Collection[bytes] = ()) -> str:
+    """The article of ``page``, one line per block, without the parts whose keys are ``fixed`` on its host."""
+    return "\n".join(text for key, text in units(page) if key not in fixed)
+
 
-    walk(root, False, "")
-    return "\n".join(blocks)
+def sketch(text: str) -> int:
+    """A number that texts with nearly the same words mostly share: the least hash of three words in a row."""
+    words = text.split()
+    chains = map(" ".join, zip(words, words[1:], words[2:]))
+    return min(map(xxhash.xxh3_64_intdigest, chains), default=xxhash.xxh3_64_intdigest(text))
 
 
 def _host():
@@ -240,26 +273,31 @@ def _host():
 
 
 def site_texts(pages: DataFrame) -> DataFrame:
-    """``host, fixed``: the texts that the wrapper of each host has as fixed, if there are any.
+    """``host, fixed``: keys of the texts that belong to each host and not to its articles, if there are any.
 
-    Pages are chosen by a hash of their ids, at most ``SAMPLE`` of each host. Hosts with fewer than
-    ``LEAST_PAGES`` pages have no wrapper; their pages are read by their own structure alone.
+    All pages count. A text belongs to the host if it stands in the same place in most of its articles, and in at
+    least ``LEAST_PAGES``. Copies of an article count as one: articles are told apart by the two longest parts of
+    the page besides the text in question, as one of them may be the site's too.
     """
-    rows = pages.select("page_id", _host().alias("host"), "html")
-    place = F.xxhash64("page_id")
-    cells = rows.where("page_id IS NOT NULL AND host != ''").groupBy("host", F.pmod(place, F.lit(SAMPLE)).alias("cell"))
-    cells = cells.agg(F.min(F.struct(place.alias("h"), "page_id")).alias("m"), F.count("*").alias("n"))
-    hosts = cells.groupBy("host").agg(F.collect_list("m.page_id").alias("ids"), F.sum("n").alias("n"))
-    chosen = stored(hosts.where(F.col("n") >= LEAST_PAGES).select("host", F.explode("ids").alias("page_id")))
-
-    def learn(group: pd.DataFrame) -> pd.DataFrame:
-        texts = sorted(set(group["html"].dropna()))
-        found = sorted(set(fixed_texts(infer(texts)))) if len(texts) >= LEAST_PAGES else []
-        return pd.DataFrame({"host": group["host"].iloc[:1], "fixed": [found]})
-
-    # rows that repeat a page count as one
-    sample = rows.join(chosen, ["host", "page_id"]).groupBy("host", "page_id").agg(F.min("html").alias("html"))
-    return sample.groupBy("host").applyInPandas(learn, "host string, fixed array<string>").where("size(fixed) > 0")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = []
+            for host, page in zip(batch.column(0).to_pylist(), batch.column(1)):
+                parts = dict(units(page.as_py()))
+                longest = {k: sketch(parts[k]) for k in sorted(parts, key=lambda k: (-len(parts[k]), k))[:3]}
+                for key in (None, *parts):
+                    others = [s for k, s in longest.items() if k != key][: 2 if key else 3]
+                    rows.append((host, key, xxhash.xxh3_64_intdigest(str(others)) >> 1))
+            columns = zip(*rows) if rows else [[]] * 3
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.string(), pa.binary(), pa.int64()))], ["host", "key", "article"])
+
+    rows = pages.select(_host().alias("host"), "html").where("host != '' AND html IS NOT NULL")
+    seen = rows.mapInArrow(run, "host string, key binary, article bigint").distinct()
+    counts = stored(seen.groupBy("host", "key").agg(F.count("*").alias("n")).where(F.col("n") >= LEAST_PAGES))
+    hosts = counts.where("key IS NULL").select("host", F.col("n").alias("articles"))
+    found = counts.where("key IS NOT NULL").join(hosts, "host").where("2 * n > articles")
+    return found.groupBy("host").agg(F.collect_list("key").alias("fixed"))
 
 
 def extract_text(pages: DataFrame) -> DataFrame:

@@ -57,3 +57,19 @@ def test_copies_of_an_article_stay(spark):
     rows = [(i, f"http://h.example/{i}", f"<p>Menu {i}</p><article><p>Same text</p></article>") for i in range(20)]
     got = extract_text(spark.createDataFrame(rows, "page_id bigint, url string, html string")).collect()
     assert {r.text for r in got} == {"Same text"}
+
+
+def texts(spark, pages):
+    rows = [(i, "http://h.example/", page) for i, page in enumerate(pages)]
+    return [r.text for r in extract_text(spark.createDataFrame(rows, "page_id bigint, url string, html string")).orderBy("page_id").collect()]
+
+
+def test_site_texts_in_marked_articles_go(spark):
+    page = "<main id='post-{0}'><h1>Title {0}</h1><p>a{0} b{0} c{0}</p><table><tr><td>yes<td>{0}</table><p>Follow us</p><p>All prices include taxes</p></main>"
+    assert texts(spark, [page.format(i) for i in range(5)]) == [f"Title {i}\na{i} b{i} c{i}\nyes\n{i}" for i in range(5)]
+
+
+def test_near_copies_keep_their_title(spark):
+    same = " ".join(f"word{i}" for i in range(300))
+    pages = [f"<article><h1>Title</h1><p>{same} edit{i}</p></article>" for i in range(20)]
+    assert texts(spark, pages) == [f"Title\n{same} edit{i}" for i in range(20)]
