@@ -69,6 +69,11 @@ def test_site_texts_in_marked_articles_go(spark):
     assert texts(spark, [page.format(i) for i in range(5)]) == [f"Title {i}\na{i} b{i} c{i}\nyes\n{i}" for i in range(5)]
 
 
+def test_all_pages_of_a_host_count(spark):
+    pages = [f"<div>{'<div>Read on</div>' * (i % 20 > 0)}<ul><li>Home<li>News</ul><p>a{i} b{i} c{i}</p></div>" for i in range(200)]
+    assert texts(spark, pages) == [f"a{i} b{i} c{i}" for i in range(200)]
+
+
 def test_near_copies_keep_their_title(spark):
     same = " ".join(f"word{i}" for i in range(300))
     pages = [f"<article><h1>Title</h1><p>{same} edit{i}</p></article>" for i in range(20)]
