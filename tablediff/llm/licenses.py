@@ -29,62 +29,63 @@ PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserv
 class Rule(NamedTuple):
     label: str
     pattern: re.Pattern
-    keyword: bytes  # a text without it can't match
+    keywords: tuple[bytes, ...]  # one for each alternative; a text without any of them can't match
+    hints: tuple[bytes, ...]  # the same, but shared by as many rules as possible
     priority: int
 
 
-# label: keyword, names as a pattern over words, versions
+# label: names as a pattern over words, versions
 LICENSES = {
-    "apache": ("apache", "apache( software)? licen[sc]e|asl", "1.0 1.1 2.0"),
-    "gpl": ("g", "(gnu )?general public licen[sc]e|gnu gpl|gpl", "1.0 2.0 3.0"),
-    "lgpl": ("g", "(gnu )?(lesser|library) general public licen[sc]e|(gnu )?lgpl", "2.0 2.1 3.0"),
-    "agpl": ("g", "(gnu )?affero general public licen[sc]e|(gnu )?agpl", "1.0 3.0"),
-    "gfdl": ("g", "(gnu )?free documentation licen[sc]e|gfdl", "1.1 1.2 1.3"),
-    "mpl": ("m", "mozilla public licen[sc]e|mpl", "1.0 1.1 2.0"),
-    "epl": ("e", "eclipse public licen[sc]e|epl", "1.0 2.0"),
-    "cpl": ("common public", "common public licen[sc]e", "1.0"),
-    "ipl": ("ibm", "ibm public licen[sc]e", "1.0"),
-    "cddl": ("d", "common development and distribution licen[sc]e|cddl", "1.0 1.1"),
-    "eupl": ("eu", "european union public licen[sc]e|eupl", "1.0 1.1 1.2"),
-    "cc-by": ("c", "creative commons attribution|cc by", "1.0 2.0 2.5 3.0 4.0"),
-    "cc-by-sa": ("c", "creative commons attribution share ?alike|cc by sa", "1.0 2.0 2.5 3.0 4.0"),
-    "cc-by-nc": ("c", "creative commons attribution non ?commercial|cc by nc", "1.0 2.0 2.5 3.0 4.0"),
-    "cc-by-nd": ("c", "creative commons attribution no ?deriv(ative)?s|cc by nd", "1.0 2.0 2.5 3.0 4.0"),
-    "cc-by-nc-sa": ("c", "creative commons attribution non ?commercial share ?alike|cc by nc sa", "1.0 2.0 2.5 3.0 4.0"),
-    "cc-by-nc-nd": ("c", "creative commons attribution non ?commercial no ?deriv(ative)?s|cc by nc nd", "1.0 2.0 2.5 3.0 4.0"),
-    "cc0": ("cc0", "cc0", "1.0"),
-    "mit": ("mit", "(the )?mit licen[sc]e|mit x11 licen[sc]e", ""),
-    "bsd": ("bsd", "bsd( style)? licen[sc]e|(new|modified|simplified|revised) bsd( licen[sc]e)?", ""),
-    "bsd-2-clause": ("bsd", "(2|two) clause bsd( licen[sc]e)?|bsd 2 clause( licen[sc]e)?", ""),
-    "bsd-3-clause": ("bsd", "(3|three) clause bsd( licen[sc]e)?|bsd 3 clause( licen[sc]e)?", ""),
-    "isc": ("isc", "isc licen[sc]e", ""),
-    "zlib": ("zlib", "zlib( libpng)? licen[sc]e", ""),
-    "boost": ("boost", "boost software licen[sc]e", "1.0"),
-    "artistic": ("artistic", "artistic licen[sc]e", "1.0 2.0"),
-    "python": ("p", "python( software foundation)? licen[sc]e|psf licen[sc]e", "2.0"),
-    "php": ("php", "php licen[sc]e", "3.0 3.01"),
-    "ofl": ("open font", "(sil )?open font licen[sc]e", "1.0 1.1"),
-    "osl": ("open software", "open software licen[sc]e", "1.0 1.1 2.0 2.1 3.0"),
-    "afl": ("academic", "academic free licen[sc]e", "1.1 1.2 2.0 2.1 3.0"),
-    "ms-pl": ("microsoft", "microsoft public licen[sc]e", ""),
-    "ms-rl": ("microsoft", "microsoft reciprocal licen[sc]e", ""),
-    "lppl": ("latex", "latex project public licen[sc]e", "1.0 1.1 1.2 1.3"),
-    "cecill": ("cecill", "cecill( free software licen[sc]e)?", "1.0 1.1 2.0 2.1"),
-    "sspl": ("server side", "server side public licen[sc]e", "1.0"),
-    "elastic": ("elastic", "elastic licen[sc]e", "1.0 2.0"),
-    "unlicense": ("unlicense", "unlicense", ""),
-    "wtfpl": ("wtf", "wtfpl|do what the fuck you want to public licen[sc]e", ""),
-    "postgresql": ("postgresql", "postgresql licen[sc]e", ""),
-    "openssl": ("openssl", "openssl licen[sc]e", ""),
+    "apache": ("apache( software)? licen[sc]e|asl", "1.0 1.1 2.0"),
+    "gpl": ("(gnu )?general public licen[sc]e|gnu gpl|gpl", "1.0 2.0 3.0"),
+    "lgpl": ("(gnu )?(lesser|library) general public licen[sc]e|(gnu )?lgpl", "2.0 2.1 3.0"),
+    "agpl": ("(gnu )?affero general public licen[sc]e|(gnu )?agpl", "1.0 3.0"),
+    "gfdl": ("(gnu )?free documentation licen[sc]e|gfdl", "1.1 1.2 1.3"),
+    "mpl": ("mozilla public licen[sc]e|mpl", "1.0 1.1 2.0"),
+    "epl": ("eclipse public licen[sc]e|epl", "1.0 2.0"),
+    "cpl": ("common public licen[sc]e", "1.0"),
+    "ipl": ("ibm public licen[sc]e", "1.0"),
+    "cddl": ("common development and distribution licen[sc]e|cddl", "1.0 1.1"),
+    "eupl": ("european union public licen[sc]e|eupl", "1.0 1.1 1.2"),
+    "cc-by": ("creative commons attribution|cc by", "1.0 2.0 2.5 3.0 4.0"),
+    "cc-by-sa": ("creative commons attribution share ?alike|cc by sa", "1.0 2.0 2.5 3.0 4.0"),
+    "cc-by-nc": ("creative commons attribution non ?commercial|cc by nc", "1.0 2.0 2.5 3.0 4.0"),
+    "cc-by-nd": ("creative commons attribution no ?deriv(ative)?s|cc by nd", "1.0 2.0 2.5 3.0 4.0"),
+    "cc-by-nc-sa": ("creative commons attribution non ?commercial share ?alike|cc by nc sa", "1.0 2.0 2.5 3.0 4.0"),
+    "cc-by-nc-nd": ("creative commons attribution non ?commercial no ?deriv(ative)?s|cc by nc nd", "1.0 2.0 2.5 3.0 4.0"),
+    "cc0": ("cc0", "1.0"),
+    "mit": ("(the )?mit licen[sc]e|mit x11 licen[sc]e", ""),
+    "bsd": ("bsd( style)? licen[sc]e|(new|modified|simplified|revised) bsd( licen[sc]e)?", ""),
+    "bsd-2-clause": ("(2|two) clause bsd( licen[sc]e)?|bsd 2 clause( licen[sc]e)?", ""),
+    "bsd-3-clause": ("(3|three) clause bsd( licen[sc]e)?|bsd 3 clause( licen[sc]e)?", ""),
+    "isc": ("isc licen[sc]e", ""),
+    "zlib": ("zlib( libpng)? licen[sc]e", ""),
+    "boost": ("boost software licen[sc]e", "1.0"),
+    "artistic": ("artistic licen[sc]e", "1.0 2.0"),
+    "python": ("python( software foundation)? licen[sc]e|psf licen[sc]e", "2.0"),
+    "php": ("php licen[sc]e", "3.0 3.01"),
+    "ofl": ("(sil )?open font licen[sc]e", "1.0 1.1"),
+    "osl": ("open software licen[sc]e", "1.0 1.1 2.0 2.1 3.0"),
+    "afl": ("academic free licen[sc]e", "1.1 1.2 2.0 2.1 3.0"),
+    "ms-pl": ("microsoft public licen[sc]e", ""),
+    "ms-rl": ("microsoft reciprocal licen[sc]e", ""),
+    "lppl": ("latex project public licen[sc]e", "1.0 1.1 1.2 1.3"),
+    "cecill": ("cecill( free software licen[sc]e)?", "1.0 1.1 2.0 2.1"),
+    "sspl": ("server side public licen[sc]e", "1.0"),
+    "elastic": ("elastic licen[sc]e", "1.0 2.0"),
+    "unlicense": ("unlicense", ""),
+    "wtfpl": ("wtfpl|do what the fuck you want to public licen[sc]e", ""),
+    "postgresql": ("postgresql licen[sc]e", ""),
+    "openssl": ("openssl licen[sc]e", ""),
 }
-# Other notices: label, keyword, pattern, priority.
+# Other notices: label, pattern, priority.
 NOTICES = [
-    ("mit", "permission", "permission is hereby granted free of charge to any person obtaining a copy", 4),
-    ("bsd", "redistribution", "redistribution and use in source and binary forms with or without modification are permitted", 4),
-    ("isc", "permission", "permission to use copy modify and or distribute this software for any purpose with or without fee", 4),
-    ("public-domain", "public domain", "(in|into|to|released to) the public domain|public domain dedication", 2),
-    ("copyright", "copyright", "copyright( c)?( [0-9]{4})+", 1),
-    ("proprietary", "proprietary", "proprietary and confidential|confidential and proprietary", 2),
+    ("mit", "permission is hereby granted free of charge to any person obtaining a copy", 4),
+    ("bsd", "redistribution and use in source and binary forms with or without modification are permitted", 4),
+    ("isc", "permission to use copy modify and or distribute this software for any purpose with or without fee", 4),
+    ("public-domain", "(in|into|to|released to) the public domain|public domain dedication", 2),
+    ("copyright", "copyright( c)?( [0-9]{4})+", 1),
+    ("proprietary", "proprietary and confidential|confidential and proprietary", 2),
 ]
 
 
@@ -94,37 +95,42 @@ def license_rules() -> list[Rule]:
     Priority 4 is a machine-readable tag or the license's own text, 3 a grant ("licensed under ..."), 2 a
     name with its version, 1 a bare name.
     """
-    rules = [_rule(label, pattern, keyword, priority) for label, keyword, pattern, priority in NOTICES]
-    for label, (keyword, names, versions) in LICENSES.items():
-        names = f"(?:{names})"
+    rules = [_rule(label, pattern, pattern, priority) for label, pattern, priority in NOTICES]
+    for label, (alternatives, versions) in LICENSES.items():
+        names = f"(?:{alternatives})"
         tag = label.replace("-", " ")
         grant = f"(?:licen[sc]ed|released|distributed|available|published) under (?:the )?(?:terms of )?(?:the )?{names}"
         for version in versions.split():
             major, _, minor = version.partition(".")
             number = f"(?: licen[sc]e| international| unported)?(?: version)? v?{major}(?: {minor})" + ("?" if minor == "0" else "")
             exact = f"{label}-{version}"
-            rules.append(_rule(exact, f"spdx licen[sc]e identifier {tag} {major} {minor}(?: only| or later)?", "spdx", 4))
-            rules.append(_rule(exact, grant + number, keyword, 3))
-            rules.append(_rule(exact, names + number, keyword, 2))
-        rules.append(_rule(label, f"spdx licen[sc]e identifier {tag}", "spdx", 4))
-        rules.append(_rule(label, grant, keyword, 3))
-        rules.append(_rule(label, names, keyword, 1))
+            rules.append(_rule(exact, f"spdx licen[sc]e identifier {tag} {major} {minor}(?: only| or later)?", "spdx licen[sc]e", 4))
+            rules.append(_rule(exact, grant + number, alternatives, 3))
+            rules.append(_rule(exact, names + number, alternatives, 2))
+        rules.append(_rule(label, f"spdx licen[sc]e identifier {tag}", "spdx licen[sc]e", 4))
+        rules.append(_rule(label, grant, alternatives, 3))
+        rules.append(_rule(label, names, alternatives, 1))
     return sorted(rules, key=lambda r: -r.priority)
 
 
-def _rule(label: str, pattern: str, keyword: str, priority: int) -> Rule:
-    return Rule(label, re.compile(rf"(?<![^ ])(?:{pattern})(?![^ ])".encode()), keyword.encode(), priority)
+def _literals(names: str) -> list[list[str]]:
+    """For each alternative of ``names``, the pieces of words that every match has."""
+    while (flat := re.sub(r"\([^()]*\)[?+]?", "\0", names)) != names:
+        names = flat
+    names = re.sub(r"\[[^]]*\]|.[?*]", "\0", names)
+    return [re.findall(r"\w+", alternative) for alternative in names.split("|")]
 
 
-def _phrase_rules(phrases: dict[str, str]) -> list[Rule]:
-    return [Rule(label, re.compile(rf"(?<![^ ]){phrase}(?![^ ])".encode()), phrase.split()[-1].encode(), 0) for phrase, label in phrases.items()]
+def _rule(label: str, pattern: str, names: str, priority: int) -> Rule:
+    """A rule that is tried on texts with a keyword of ``names``, a part of ``pattern`` that every match has."""
+    literals = _literals(names)
+    keywords = {max((x for x in found if x != "licen"), key=len).encode() for found in literals}
+    hints = {b"licen" if "licen" in found else max(found, key=len).encode() for found in literals}
+    return Rule(label, re.compile(rf"(?<![^ ])(?:{pattern})(?![^ ])".encode()), tuple(sorted(keywords)), tuple(sorted(hints)), priority)
 
 
-# Every rule needs one of these in the text; texts with none of them are not split into words.
-HINTS = """
-licens licenc rights copyright public gpl mpl epl cddl eupl cecill psf cc confidential permission redistribution
-bsd asl creative gfdl
-""".encode().split()
+def _phrase_rules(phrases: dict[str, str]) -> list[Rule]:
+    return [_rule(label, phrase, phrase, 0) for phrase, label in phrases.items()]
 
 
 def detect(words: bytes, rules: Sequence[Rule]) -> list[tuple[int, int, str, int]]:
@@ -133,7 +139,7 @@ def detect(words: bytes, rules: Sequence[Rule]) -> list[tuple[int, int, str, int
     A detection falls if it lies within one of higher priority, or of the same priority and longer. Of two
     equal ones the first by label stands.
     """
-    found = [(m.start(), m.end(), r.label, r.priority) for r in rules if r.keyword in words for m in r.pattern.finditer(words)]
+    found = [(m.start(), m.end(), r.label, r.priority) for r in rules if any(k in words for k in r.keywords) for m in r.pattern.finditer(words)]
     found.sort(key=lambda d: (-d[3], d[0] - d[1], d[0], d[2]))
     kept: list[tuple[int, int, str, int]] = []
     for d in found:
@@ -153,11 +159,13 @@ def scan(docs: DataFrame, rules: Sequence[Rule] | None = None, phrases: dict[str
     """
     rules = license_rules() if rules is None else list(rules)
     always = _phrase_rules(phrases)
+    # texts with none of these are not split into words
+    hints = sorted({hint for rule in (*rules, *always) for hint in rule.hints})
     kind = pa.list_(pa.struct([("word", pa.int64()), ("words", pa.int32()), ("label", pa.string()), ("priority", pa.int32())]))
 
     def places(text: bytes) -> list[dict]:
         text = text.lower()
-        if not any(hint in text for hint in HINTS):
+        if not any(hint in text for hint in hints):
             return []
         words = b" ".join(WORD.findall(text))
         found = [(m.start(), m.end(), r.label, 0) for r in always for m in r.pattern.finditer(words)] + detect(words, rules)

@@ -5,7 +5,7 @@ import re
 
 import pytest
 
-from tablediff.llm.licenses import PHRASES, detect, license_notices, license_rules, scan
+from tablediff.llm.licenses import LICENSES, NOTICES, PHRASES, detect, license_notices, license_rules, scan
 
 RULES = license_rules()
 
@@ -19,6 +19,8 @@ RULES = license_rules()
         ("gnu general public license", ["gpl"]),
         ("cc by sa 4 0 and mit license", ["cc-by-sa-4.0", "mit"]),
         ("creative commons attribution 4 0 international", ["cc-by-4.0"]),
+        ("under the asl", ["apache"]),
+        ("do what the fuck you want to public license", ["wtfpl"]),
         ("this general text has no licensing", []),
     ],
 )
@@ -26,6 +28,22 @@ def test_stronger_rules_suppress_what_they_contain(text, labels):
     assert [d[2] for d in detect(text.encode(), RULES)] == labels
 
 
+def shortest_matches():
+    """For every alternative of every license and notice, a text that holds nothing else."""
+    for label, names in [(label, names) for label, (names, _) in LICENSES.items()] + [(label, names) for label, names, _ in NOTICES]:
+        flat = re.sub(r"\([^()]*\)\?", "", re.sub(r"\([^()]*\)\?", "", names)).replace("[sc]", "s").replace(" ?", " ")
+        flat = flat.replace("( [0-9]{4})+", " 1999")
+        for alternative in re.sub(r"\(([^()|]*)\|[^()]*\)", r"\1", flat).split("|"):
+            yield label, alternative.strip()
+
+
+def test_every_name_is_found_alone(make_docs):
+    texts = list(shortest_matches())
+    found = scan(make_docs([(i, text.upper().replace(" ", "-")) for i, (_, text) in enumerate(texts)])).collect()
+    missed = [texts[r.doc_id] for r in found if texts[r.doc_id][0] not in [d.label for d in r.detections]]
+    assert len(found) == len(texts) and not missed
+
+
 def test_there_are_hundreds_of_ordered_rules():
     assert len(RULES) > 300
     assert [r.priority for r in RULES] == sorted((r.priority for r in RULES), reverse=True)
