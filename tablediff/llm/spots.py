@@ -10,6 +10,7 @@ from __future__ import annotations
 import hashlib
 import math
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -17,7 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablediff.llm.common import documents, durable
+from tablediff.llm.common import documents, durable, stored
 from tablediff.llm.components import connected_components
 
 # The most common words of English, German, French and Spanish.
@@ -30,26 +31,67 @@ COMMON = frozenset(
     """.split()
 )
 CHAIN = 2
+# After so many words of one kind, common or not, the next ones make chains of their own.
+RUN = 8
+MOST_COMMON = 1000
+# Different words that a task counts before it passes them on.
+HELD_WORDS = 200_000
 WORD = re.compile(r"\w+")
 
 
 def signatures(text: str, common: frozenset[str] = COMMON, chain: int = CHAIN) -> frozenset[int]:
     """Hashes of each common word in ``text`` with the ``chain`` content words that follow it.
 
-    A text without such a place has one signature, the hash of the whole text, so that only
-    equal texts look alike.
+    At the start and in long runs without a common word, or of nothing else, each word makes a chain with
+    the words next to it, so that lists and texts in rare languages have signatures all along too. A text shorter than a
+    chain has one signature, the hash of the whole text.
     """
+    words = WORD.findall(text.lower())
     content: list[str] = []
     spots = []
-    for word in WORD.findall(text.lower()):
-        if word in common:
+    found = set()
+    digest = xxhash.xxh32_intdigest
+    run, kind = RUN, None
+    for i, word in enumerate(words):
+        is_common = word in common
+        if is_common:
             spots.append((word, len(content)))
         else:
             content.append(word)
+        run = run + 1 if kind in (None, is_common) else 0
+        kind = is_common
+        if run > RUN and i + chain < len(words):
+            found.add(digest(" ".join(words[i : i + chain + 1])))
     last = len(content) - chain
-    digest = xxhash.xxh32_intdigest
-    found = frozenset(digest(" ".join((word, *content[at : at + chain]))) for word, at in spots if at <= last)
-    return found or frozenset([digest(text)])
+    found.update(digest(" ".join((word, *content[at : at + chain]))) for word, at in spots if at <= last)
+    return frozenset(found or [digest(text)])
+
+
+def common_words(docs: DataFrame) -> frozenset[str]:
+    """The most frequent words of all texts, as many as make up a third of them, but at most ``MOST_COMMON``."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def out() -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array(seen.keys(), pa.string()), pa.array(seen.values(), pa.int64())], ["word", "n"])
+
+        seen: Counter[str] = Counter()
+        for batch in batches:
+            for text in batch.column(0):
+                seen.update(WORD.findall((text.as_py() or "").lower()))
+                if len(seen) > HELD_WORDS:
+                    yield out()
+                    seen.clear()
+        yield out()
+
+    counts = stored(docs.select("text").mapInArrow(count, "word string, n bigint").groupBy("word").agg(F.sum("n").alias("n")))
+    left = (counts.agg(F.sum("n")).first()[0] or 0) / 3
+    found = set()
+    for word, n in counts.orderBy(F.desc("n"), "word").limit(MOST_COMMON).collect():
+        if left <= 0:
+            break
+        found.add(word)
+        left -= n
+    return frozenset(found)
 
 
 def likeness(a: frozenset[int], b: frozenset[int]) -> float:
@@ -78,14 +120,14 @@ RANGE_ROWS = 1000
 RANGES = 4000
 
 
-def _compare(key: int | None, text: str, spots: frozenset[int], other: str, other_spots: frozenset[int]) -> tuple:
+def _compare(key: int | None, text: str, spots: frozenset[int], other: str, other_spots: frozenset[int], common: frozenset[str]) -> tuple:
     changed = edited(text, other)
-    after = signatures(changed)
+    after = signatures(changed, common)
     digest = hashlib.sha256(changed.encode()).hexdigest()
     return key, len(text), digest, fingerprint(spots), fingerprint(after), likeness(spots, after), likeness(spots, other_spots)
 
 
-def _in_order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _in_order(batches: Iterator[pa.RecordBatch], common: frozenset[str]) -> Iterator[pa.RecordBatch]:
     """Compare each row with the one after it. A range ends with a row that is only looked at."""
     last = None
     for batch in batches:
@@ -96,9 +138,9 @@ def _in_order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 if closing and last is None:
                     continue
                 text = text or ""
-                spots = signatures(text)
+                spots = signatures(text, common)
                 if last is not None:
-                    out.append(_compare(*last, text, spots))
+                    out.append(_compare(*last, text, spots, common))
                 last = None if closing else (key, text, spots)
             columns = zip(*out) if out else [[]] * len(_NAMES)
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, _TYPES)], _NAMES)
@@ -109,13 +151,14 @@ def compare_with_next(docs: DataFrame) -> DataFrame:
 
     ``docs`` has ``doc_id`` and ``text``. The next document is the one with the next smaller id, and after the
     last comes the first. The edited text ends with the start of the next one. A NULL text reads as empty, a
-    NULL id comes last, and rows that share an id follow each other by text.
+    NULL id comes last, and rows that share an id follow each other by text. Which words are common is counted over all texts.
 
     Ids fall into ranges of about as many documents each. Every range also gets the first document of the
     one after it, so that it can be compared by itself and the texts move once.
     """
     spark = docs.sparkSession
     rows = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
+    common = common_words(rows)
     count = rows.count()
     steps = min(RANGES, count // RANGE_ROWS) + 1
     shares = F.array(*(F.lit(i / steps) for i in range(1, steps)))
@@ -129,7 +172,7 @@ def compare_with_next(docs: DataFrame) -> DataFrame:
     heads = rows.join(heads, F.col("doc_id").eqNullSafe(F.col("first"))).select("doc_id", "text", F.col("before").alias("at"), F.lit(True).alias("closing"))
     line = rows.withColumn("closing", F.lit(False)).union(heads.select("doc_id", "text", "at", "closing"))
     line = line.repartition("at").sortWithinPartitions("at", "closing", F.col("doc_id").desc_nulls_last(), "text")
-    return line.select("doc_id", "text", "closing").mapInArrow(_in_order, FIELDS)
+    return line.select("doc_id", "text", "closing").mapInArrow(lambda batches: _in_order(batches, common), FIELDS)
 
 
 def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ import random
 import pytest
 
 from tablediff.llm import spots
-from tablediff.llm.spots import COMMON, compare_with_next, fingerprint, likeness, signatures, similar_texts
+from tablediff.llm.spots import COMMON, common_words, compare_with_next, fingerprint, likeness, signatures, similar_texts
 
 
 def prose(words, rng, n):
@@ -20,6 +20,7 @@ def test_every_document_meets_the_next(make_docs, words, monkeypatch, rows_per_r
     rng = random.Random(1)
     rows = [(i * 3, prose(words, rng, rng.randint(0, 80))) for i in range(200)] + [(-5, None), (-6, "é𝒳"), (-7, prose(words, rng, 9000))]
     got = {r.doc_id: r for r in compare_with_next(make_docs(rows).repartition(5)).collect()}
+    common = common_words(make_docs(rows))
     line = sorted(rows, reverse=True)
     assert len(got) == len(rows)
     for (i, text), (_, after) in zip(line, line[1:] + line[:1]):
@@ -28,9 +29,18 @@ def test_every_document_meets_the_next(make_docs, words, monkeypatch, rows_per_r
         changed = text[: len(text) - n] + after[:n]
         r = got[i]
         assert (r.n_chars, r.edited_sha256) == (len(text), hashlib.sha256(changed.encode()).hexdigest())
-        assert r.fingerprint == fingerprint(signatures(text))
-        assert r.near_edited == likeness(signatures(text), signatures(changed))
-        assert r.near_next == likeness(signatures(text), signatures(after))
+        assert r.fingerprint == fingerprint(signatures(text, common))
+        assert r.near_edited == likeness(signatures(text, common), signatures(changed, common))
+        assert r.near_next == likeness(signatures(text, common), signatures(after, common))
+
+
+def test_texts_without_known_common_words_survive_edits(make_docs):
+    # Words made up for this test.
+    rows = [(i, " ".join(f"{('ka', 'lo', 'mi')[j % 3]} w{i}x{j} v{i}x{j}" for j in range(60))) for i in range(20)]
+    rows += [(20, " ".join(f"item{j}" for j in range(40))), (21, "the " * 60)]
+    assert common_words(make_docs(rows)) >= {"ka", "lo", "mi"}
+    got = compare_with_next(make_docs(rows)).collect()
+    assert len(got) == 22 and all(r.near_edited > (0 if r.doc_id == 21 else 0.3) for r in got)  # 21 has one chain only
 
 
 def test_odd_tables(make_docs):
