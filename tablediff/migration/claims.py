@@ -17,6 +17,7 @@ from tablediff import api
 from tablediff.functions.cells import col, render
 from tablediff.migration.common import load
 from tablediff.operators import keyed, reports
+from tablediff.operators.nested import nested_differences
 from tablediff.plans.align import Alignment, align, fields_of
 
 LEGACY = "claim_src"
@@ -189,3 +190,9 @@ def claim_column_mismatch_counts(spark: SparkSession, data_dir: str) -> DataFram
     renamed loss date included and nested values compared whole."""
     al, _ = _keyed(spark, data_dir, rename=True)
     return keyed.verdict_counts(al, keyed.weighted_pairs(al), keyed.WEIGHT)
+
+
+def claim_nested_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What changed inside the nested values of each claim line: claimant field, attribute or coverage code."""
+    left, right = _pair(spark, data_dir)
+    return nested_differences(left, right, KEYS, ("claimant", "coverage_codes", "attributes"))

@@ -48,17 +48,37 @@ def corrections(al: Alignment) -> DataFrame:
 
 
 def corrected(al: Alignment, fixes: DataFrame) -> DataFrame:
-    """The migrated table with ``fixes`` applied; added rows are NULL in columns only it has."""
+    """The migrated table with ``fixes`` applied.
+
+    An added row takes all columns that the legacy table has from the legacy row, also those left out of the
+    comparison. Columns of the migrated table alone keep what the last loaded of the replaced rows had. A row that
+    replaces none counts to the last load, and is NULL in the other columns of that kind.
+    """
     version = F.col("ID_POLICY_VERSION")
     wrong = fixes.select(F.col("id_policy_version").alias("_wrong"))
     # every row without an id is to be deleted
     kept = al.right.where(version.isNotNull()).join(wrong, version == F.col("_wrong"), "left_anti")
-    known = {p.name: p.out for p in al.columns}
-    added = fixes.where("action <> 'DELETE'").select(*[
-        (F.col(known[f.name.upper()]) if f.name.upper() in known else F.lit(None)).cast(f.dataType).alias(f.name)
-        for f in al.right.schema.fields
-    ])
-    return kept.unionByName(added)
+    compared = {p.name: p.out for p in al.columns}
+    other = [n for n in al.right_fields if n in al.left_fields and n not in compared]
+    own = [n for n in al.right_fields if n not in al.left_fields]
+    of = lambda fields, names: F.struct(*[col(fields[n].physical).alias(n) for n in names])
+    legacy = al.left.groupBy(F.col("id_policy_version").alias("_id")).agg(F.first(of(al.left_fields, other)).alias("_legacy"))
+    loaded = F.struct("LOAD_TS", "BATCH_NO")
+    replaced = al.right.groupBy(version.alias("_at")).agg(F.max_by(of(al.right_fields, own), loaded).alias("_own"))
+    last = al.right.agg(F.max(loaded).alias("_last"))  # one row
+    added = fixes.where("action <> 'DELETE'").join(legacy, F.col("id_policy_version") == F.col("_id"))
+    added = added.join(replaced, F.col("id_policy_version") == F.col("_at"), "left").join(F.broadcast(last))
+
+    def value(name: str) -> Column:
+        if name in compared:
+            return F.col(compared[name])
+        if name in other:
+            return F.col("_legacy")[name]
+        if name in ("LOAD_TS", "BATCH_NO"):
+            return F.coalesce(F.col("_own")[name], F.col("_last")[name])
+        return F.col("_own")[name]
+
+    return kept.unionByName(added.select(*[value(n).cast(f.dtype).alias(f.physical) for n, f in al.right_fields.items()]))
 
 
 def migration_repair(spark: SparkSession, data_dir: str) -> DataFrame:

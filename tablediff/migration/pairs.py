@@ -106,7 +106,7 @@ def pair_spec_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Each pair's one-sided rows are saved as table ``<pair_name>_<pair_id>_diff`` (replacing an
     earlier one). The counts are observed while that table is written, so each pair costs
-    one pass over its inputs. A pair that names an unknown table or column fails by itself: the
+    one pass over its inputs. A pair that names an unknown table fails by itself: the
     others are still compared and saved, then one error names every failed pair and its cause.
     """
     results, failed = [], []
@@ -127,7 +127,6 @@ def pair_spec_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def _summarise(spark: SparkSession, data_dir: str, spec: Row) -> tuple:
     """Save one pair's one-sided rows and return its row of the summary."""
     left, right = _sides(spark, data_dir, spec)
-    _check_names(spec, left, right, spec["ignore_columns"], "ignored")
     al = align(left, right, ignore_columns=spec["ignore_columns"])
     u = setdiff.tagged_union(al, trim=True)
     g = u.groupBy(*setdiff.internal_names(al)).agg(

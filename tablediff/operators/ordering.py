@@ -8,7 +8,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablediff.operators.setdiff import sort_columns
+from tablediff.operators.setdiff import sort_columns, sort_expression
 
 # Spark's increasing ids hold the partition above this bit and the row within it below
 _PARTITION_BIT = 33
@@ -21,6 +21,7 @@ def valid_order(df: DataFrame, order_columns: Sequence[str]) -> list[Column]:
         try:
             (column,) = sort_columns([entry])
             df.orderBy(column)
+            df.select(F.expr(sort_expression(entry)))  # must also be an expression by itself
         except (PySparkException, ValueError) as exc:
             raise ValueError(f"{entry!r} is not a sort expression over {', '.join(df.columns)}") from exc
         out.append(column)

@@ -86,6 +86,11 @@ def _relabel(name: str, output_names: Mapping[str, str] | None) -> str:
 _SORT = re.compile(r"\s*(?P<what>.*?)(\s+(?P<way>asc|desc))?(\s+nulls\s+(?P<nulls>first|last))?\s*", re.I | re.S)
 
 
+def sort_expression(entry: str) -> str:
+    """``entry`` without its direction and place of NULLs."""
+    return _SORT.fullmatch(entry)["what"]
+
+
 def sort_columns(order_columns: Iterable[str | Column] | None) -> list[Column]:
     """Sort expressions as in SQL's ``ORDER BY``, or ``Column`` objects passed through.
 
@@ -100,8 +105,8 @@ def sort_columns(order_columns: Iterable[str | Column] | None) -> list[Column]:
         found = _SORT.fullmatch(entry)
         if not found["what"]:
             continue
-        # a branch takes one expression, so a stray word can't pass for an alias
-        c = F.expr(f"CASE WHEN true THEN {found['what']} END")
+        # in parentheses a stray word can't pass for an alias
+        c = F.expr(f"({found['what']}\n)")
         last = (found["nulls"] or "").lower() == "last"
         if (found["way"] or "").lower() == "desc":
             c = c.desc_nulls_first() if found["nulls"] and not last else c.desc_nulls_last()

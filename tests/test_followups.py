@@ -25,7 +25,7 @@ def test_text_cause(left, right, cause):
     assert explanations.text_cause(left, right) == cause
 
 
-@pytest.mark.parametrize("entry", ["premium_gap descending", "no_such_column", "upper(", ""])
+@pytest.mark.parametrize("entry", ["premium_gap descending", "no_such_column", "upper(", "", "policy_no END", "policy_no ELSE 5", "policy_no) + (5", "1, 2"])
 def test_worklist_names_a_bad_sort_expression(spark, small, entry):
     with pytest.raises(ValueError, match="is not a sort expression") as caught:
         corrections.correction_worklist(spark, small, ["policy_no", entry])
@@ -46,7 +46,15 @@ def test_repaired_copy_equals_the_legacy_table(spark, small):
     legacy = spark.read.parquet(f"{small}/policy_src.parquet")
     assert td.table_diff(legacy, repaired, ignore_columns=policy.IGNORED).isEmpty()
     assert repaired.groupBy("ID_POLICY_VERSION").count().where(F.col("count") > 1).isEmpty()
-    assert repaired.schema.names == spark.read.parquet(f"{small}/policy_tgt.parquet").schema.names
+    migrated = spark.read.parquet(f"{small}/policy_tgt.parquet")
+    assert repaired.schema.names == migrated.schema.names
+    filled = ["BATCH_NO", "LOAD_TAG", "LOAD_TS"]
+    assert repaired.where(" OR ".join(f"{c} IS NULL" for c in filled)).isEmpty()
+    updated = spark.table("policy_tgt_corrections").where("action = 'UPDATE'").select(F.col("id_policy_version").alias("ID_POLICY_VERSION"))
+    loads = lambda df: {(r[0], r[1]) for r in df.join(updated, "ID_POLICY_VERSION").groupBy("ID_POLICY_VERSION").agg(F.max("LOAD_TS")).collect()}
+    assert loads(repaired) == loads(migrated) and loads(repaired)
+    tags = lambda df: {tuple(r) for r in df.join(updated, "ID_POLICY_VERSION").select("ID_POLICY_VERSION", "LOAD_TAG").collect()}
+    assert tags(repaired) == tags(legacy)
 
 
 def test_a_new_table_never_replaces_an_existing_one(spark, small):
