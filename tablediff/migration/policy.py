@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tablediff import api
 from tablediff.functions.cells import col, distinct_rows, normalize
 from tablediff.migration.common import fresh_database, load, renames_for
-from tablediff.operators import keyed, persist, records, reports, setdiff, sketches
+from tablediff.operators import keyed, peeling, persist, records, reports, setdiff, sketches
 from tablediff.plans.align import Alignment, align
 
 log = logging.getLogger("tablediff.migration.policy")
@@ -107,6 +107,11 @@ def table_diff_report(spark: SparkSession, data_dir: str) -> api.DiffReport:
     )
 
 
+def sparse_table_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The policy table diff without moving rows that both tables have; meant for repeated runs with few differences."""
+    return peeling.sparse_table_diff(_aligned(spark, data_dir), order_columns=["id_policy_version"], labels=SIDE_LABELS)
+
+
 def ignore_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Policy table diff ignoring a caller's list given in mixed case, with an unknown name."""
     left, right = _pair(spark, data_dir)
