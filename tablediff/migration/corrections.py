@@ -16,6 +16,7 @@ from tablediff.migration.common import ensure_checkpoints, load
 from tablediff.migration.policy import IGNORED, KEYS, LEGACY, MIGRATED
 from tablediff.operators import keyed, persist, setdiff
 from tablediff.operators.ordering import numbered, valid_order
+from tablediff.operators.pairing import one_to_one
 from tablediff.plans.align import Alignment, align
 
 # largest premium error first
@@ -143,6 +144,21 @@ def record_reidentification(spark: SparkSession, data_dir: str) -> DataFrame:
     ).distinct()
 
 
+def record_pairing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Legacy and migrated policy records paired one to one without their version ids.
+
+    Partners share the policy number or the issue time, and all pairs together agree in as many columns as possible.
+    """
+    t = load(spark, data_dir, LEGACY, MIGRATED)
+    ensure_checkpoints(spark)
+    al = align(t[LEGACY], t[MIGRATED], ignore_columns=(*IGNORED, "id_policy_version"))
+    legacy = {"id_policy_version": F.col("id_policy_version")}
+    migrated = {
+        "migrated_id": F.col("ID_POLICY_VERSION"), "policy_no": F.trim("POLICY_NO"), "issue_ts": F.col("ISSUE_TS"), "load_ts": F.col("LOAD_TS"),
+    }
+    return one_to_one(al, ("policy_no", "issue_ts"), legacy, migrated)
+
+
 def correction_worklist(
     spark: SparkSession, data_dir: str, order_columns: Sequence[str] = REVIEW_ORDER
 ) -> DataFrame:
