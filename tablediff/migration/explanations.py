@@ -14,10 +14,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tablediff.functions.cells import WHITE_SPACE, is_string
-from tablediff.migration.common import load
+from tablediff.functions.cells import WHITE_SPACE, distinct_rows, is_string
+from tablediff.migration.common import ensure_checkpoints, load
 from tablediff.migration.policy import IGNORED, KEYS, LEGACY, MIGRATED, SIDE_LABELS
 from tablediff.operators import keyed
+from tablediff.operators.conditions import telling_conditions
+from tablediff.operators.history import differing_periods
 from tablediff.operators.setdiff import internal_names
 from tablediff.plans.align import align
 
@@ -229,3 +231,41 @@ def orphaned_claims(spark: SparkSession, data_dir: str) -> DataFrame:
     return lost.union(lines.where("id_policy_version IS NULL").select(
         "*", F.lit("NO_POLICY"), F.lit(None).cast("bigint")
     ))
+
+
+def mismatch_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Under which conditions policy columns were migrated wrongly, such as one product in one start year.
+
+    See :func:`tablediff.operators.conditions.telling_conditions` for what counts as one.
+    """
+    t = load(spark, data_dir, LEGACY, MIGRATED)
+    ensure_checkpoints(spark)
+    al = align(t[LEGACY], t[MIGRATED], ignore_columns=IGNORED, keys=KEYS)
+    left = distinct_rows(keyed.side_projection(al, "left", carry=["channel_name"]), "_nl")
+    right = distinct_rows(keyed.side_projection(al, "right", carry=["BATCH_NO"]), "_nr")
+    pairs = left.join(right, keyed.key_condition(al)).withColumn(keyed.WEIGHT, F.col("_nl") * F.col("_nr"))
+    legacy = lambda name: F.col(f"_l{al.names.index(name.upper())}")
+    attributes = {
+        **{name: F.trim(legacy(name)) for name in ("product_code", "currency", "status")},
+        "channel_name": F.trim("_x_channel_name"),
+        **{name: legacy(name) for name in ("installments", "is_renewal")},
+        "start_year": F.year(legacy("start_date")),
+        "batch_no": F.col("_x_BATCH_NO"),
+    }
+    mismatches = {name: ~keyed.cell_same(al, i) for i, name in enumerate(al.names)}
+    return telling_conditions(pairs, attributes, mismatches, keyed.WEIGHT)
+
+
+def contract_history_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Periods in which a contract had another premium or status after the migration.
+
+    Of the versions that cover a day, the one issued last is in force. Both sides may cut their history at other dates.
+    """
+    t = load(spark, data_dir, LEGACY, MIGRATED)
+    versions = []
+    for name, loaded in ((LEGACY, F.lit(None).cast("timestamp_ntz")), (MIGRATED, F.col("LOAD_TS"))):
+        order = F.struct(F.col("issue_ts").alias("a"), F.col("id_policy_version").alias("b"), loaded.alias("c"))
+        values = F.struct(F.col("premium").alias("premium"), F.trim("status").alias("status"))
+        columns = {"id_contract": F.col("id_contract"), "start": F.col("start_date"), "end": F.col("end_date"), "order": order, "values": values}
+        versions.append(t[name].select(*[c.alias(n) for n, c in columns.items()]))
+    return differing_periods(*versions, "id_contract")

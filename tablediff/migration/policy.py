@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tablediff import api
 from tablediff.functions.cells import col, distinct_rows, normalize
 from tablediff.migration.common import fresh_database, load, renames_for
-from tablediff.operators import keyed, peeling, persist, records, reports, setdiff, sketches
+from tablediff.operators import keyed, peeling, persist, records, reports, setdiff, sketches, tolerance
 from tablediff.plans.align import Alignment, align
 
 log = logging.getLogger("tablediff.migration.policy")
@@ -112,6 +112,16 @@ def sparse_table_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     return peeling.sparse_table_diff(_aligned(spark, data_dir), order_columns=["id_policy_version"], labels=SIDE_LABELS)
 
 
+# amounts may be a cent apart after rounding
+AMOUNT_TOLERANCE = {"premium": 0.01, "sum_insured": 0.01}
+
+
+def tolerant_table_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Policy rows without a counterpart on the other side even if amounts may differ by a cent."""
+    al = _aligned(spark, data_dir)
+    return tolerance.tolerant_table_diff(al, AMOUNT_TOLERANCE, order_columns=["id_policy_version"], labels=SIDE_LABELS)
+
+
 def ignore_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Policy table diff ignoring a caller's list given in mixed case, with an unknown name."""
     left, right = _pair(spark, data_dir)

@@ -524,3 +524,40 @@ WITH k AS (
   FROM policy_src l JOIN policy_tgt r ON {KEY_JOIN} GROUP BY 1, 2)
 SELECT row_number() OVER (ORDER BY premium_gap DESC NULLS LAST, upper(policy_no) NULLS FIRST, id_policy_version, id_contract) AS position, *
 FROM k WHERE diff_columns > 0"""
+
+
+def _tolerant(own: str, other: str, src: str) -> str:
+    """Rows of one side that no row of the other side matches, amounts being equal or a cent apart."""
+    names = [c[0] for c in POLICY_COLUMNS]
+    near = lambda c, most: f"(a.{c} IS NOT DISTINCT FROM b.{c} OR abs(a.{c} - b.{c}) <= {most})"
+    equal = [f"a.{c} IS NOT DISTINCT FROM b.{c}" for c in names if c not in ("premium", "sum_insured")]
+    match = " AND ".join([*equal, near("premium", "0.01"), near("sum_insured", "0.01::DOUBLE")])
+    return f"SELECT '{src}' AS src, {', '.join(names)} FROM {own} a WHERE NOT EXISTS (SELECT 1 FROM {other} b WHERE {match})"
+
+
+POLICY_ONE_SIDED_ROWS_TOLERANT = f"""
+WITH l AS (SELECT DISTINCT {_rows('l', 0, POLICY_COLUMNS)} FROM policy_src l),
+     r AS (SELECT DISTINCT {_rows('r', 1, POLICY_COLUMNS)} FROM policy_tgt r)
+{_tolerant('l', 'r', 'Fab')} UNION ALL {_tolerant('r', 'l', 'SAS')}
+ORDER BY id_policy_version NULLS FIRST, src"""
+
+# Every day of every contract with the version in force on each side, then runs of equal days.
+POLICY_HISTORY_DIFFERENCES = """
+WITH l AS (
+  SELECT id_contract, d, arg_max({'premium': premium, 'status': status}, place) AS v FROM (
+    SELECT id_contract, UNNEST(generate_series(start_date, end_date, INTERVAL 1 DAY))::DATE AS d, premium, trim(status, ' ') AS status,
+           row_number() OVER (ORDER BY issue_ts NULLS FIRST, id_policy_version NULLS FIRST, premium NULLS FIRST, trim(status, ' ') NULLS FIRST) AS place
+    FROM policy_src WHERE id_contract IS NOT NULL) x GROUP BY ALL),
+r AS (
+  SELECT id_contract, d, arg_max({'premium': premium, 'status': status}, place) AS v FROM (
+    SELECT ID_CONTRACT AS id_contract, UNNEST(generate_series(START_DATE, END_DATE, INTERVAL 1 DAY))::DATE AS d, PREMIUM AS premium, trim(STATUS, ' ') AS status,
+           row_number() OVER (ORDER BY ISSUE_TS NULLS FIRST, ID_POLICY_VERSION NULLS FIRST, LOAD_TS, PREMIUM NULLS FIRST, trim(STATUS, ' ') NULLS FIRST) AS place
+    FROM policy_tgt WHERE ID_CONTRACT IS NOT NULL) x GROUP BY ALL),
+days AS (
+  SELECT id_contract, d, l.v.premium AS premium_1, r.v.premium AS premium_2, l.v.status AS status_1, r.v.status AS status_2
+  FROM l JOIN r USING (id_contract, d)
+  WHERE l.v.premium IS DISTINCT FROM r.v.premium OR l.v.status IS DISTINCT FROM r.v.status),
+runs AS (
+  SELECT *, d - row_number() OVER (PARTITION BY id_contract, premium_1, premium_2, status_1, status_2 ORDER BY d)::INT AS run FROM days)
+SELECT id_contract, min(d) AS from_date, max(d) AS to_date, premium_1, premium_2, status_1, status_2
+FROM runs GROUP BY id_contract, premium_1, premium_2, status_1, status_2, run"""

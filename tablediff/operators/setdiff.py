@@ -125,6 +125,7 @@ def table_diff(
     src_column: str = "src",
     sort: bool = True,
     observe: tuple[Observation, Observation] | None = None,
+    rows: DataFrame | None = None,
 ) -> DataFrame:
     """Distinct normalised rows found on one side only, tagged by side.
 
@@ -132,10 +133,11 @@ def table_diff(
     ``src_column`` with ``labels[0]`` for left rows and ``labels[1]`` for right rows, then the
     compared columns under the left side's names, relabelled by ``output_names`` (looked up as
     spelled, then upper-cased). With ``sort``, rows are ordered by ``order_columns`` (names of
-    output columns, e.g. ``"premium desc"``) and then by side, left first.
+    output columns, e.g. ``"premium desc"``) and then by side, left first. ``rows`` are shown instead of all
+    of :func:`one_sided`.
     """
     _check_src(al, src_column, output_names)
-    rows = one_sided(al, observe)
+    rows = one_sided(al, observe) if rows is None else rows
     tag = F.when(F.col(SIDE) == 0, F.lit(labels[0])).otherwise(F.lit(labels[1]))
     out = _public(al, rows, [tag.alias(src_column)])
     if output_names:
