@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 from tablediff import api
 from tablediff.functions.cells import col, render
-from tablediff.migration.common import load
+from tablediff.migration.common import ensure_checkpoints, load
 from tablediff.operators import keyed, reports
+from tablediff.operators.discovery import pairing_columns
 from tablediff.operators.nested import nested_differences
 from tablediff.plans.align import Alignment, align, fields_of
 
@@ -196,3 +197,10 @@ def claim_nested_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """What changed inside the nested values of each claim line: claimant field, attribute or coverage code."""
     left, right = _pair(spark, data_dir)
     return nested_differences(left, right, KEYS, ("claimant", "coverage_codes", "attributes"))
+
+
+def join_key_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sets of up to three columns by which at least 95% of the claim lines find exactly one partner."""
+    left, right = _pair(spark, data_dir)
+    ensure_checkpoints(spark)
+    return pairing_columns(align(left, right, ignore_columns=IGNORED), max_columns=3, least_share=0.95)

@@ -22,6 +22,7 @@ from tablediff import api
 from tablediff.functions.cells import col, distinct_rows, normalize
 from tablediff.migration.common import fresh_database, load, renames_for
 from tablediff.operators import keyed, peeling, persist, records, reports, setdiff, sketches, tolerance
+from tablediff.operators.publish import Publication, row_counts
 from tablediff.plans.align import Alignment, align
 
 log = logging.getLogger("tablediff.migration.policy")
@@ -509,6 +510,25 @@ def persist_diff_create(
     return _save_keyed_long(spark, data_dir, persist.qualified(f"{LEGACY}_diff", db), "error")
 
 
+def published_comparison(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Save both policy snapshots and their keyed long diff as one set; count its rows as readers see them.
+
+    The diff compares the saved snapshots, so all parts describe the same input rows. ``folder`` holds the published sets,
+    by default one in the warehouse; read them with :meth:`tablediff.operators.publish.Publication.parts`.
+    """
+    left, right = _pair(spark, data_dir)
+    al = align(left, right, ignore_columns=IGNORED)
+    publication = Publication(spark, folder or persist.table_location(spark, "policy_comparison"))
+    stage = publication.stage()
+    snapshots = [
+        stage.save(part, records.select_columns(df, [getattr(p, part).physical for p in al.columns])) for part, df in (("left", left), ("right", right))
+    ]
+    saved = align(*snapshots, keys=KEYS)
+    stage.save("diff", keyed.long(saved, keyed.pairs(saved)))
+    stage.publish()
+    return row_counts(publication.parts())
+
+
 def diff_export_by_column(
     spark: SparkSession, data_dir: str, table: str = "policy_diff_by_column"
 ) -> DataFrame:

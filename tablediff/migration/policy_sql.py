@@ -561,3 +561,8 @@ runs AS (
   SELECT *, d - row_number() OVER (PARTITION BY id_contract, premium_1, premium_2, status_1, status_2 ORDER BY d)::INT AS run FROM days)
 SELECT id_contract, min(d) AS from_date, max(d) AS to_date, premium_1, premium_2, status_1, status_2
 FROM runs GROUP BY id_contract, premium_1, premium_2, status_1, status_2, run"""
+
+POLICY_COMPARISON_SIZES = f"""
+SELECT 'left' AS part, count(*) AS row_count FROM policy_src
+UNION ALL SELECT 'right', count(*) FROM policy_tgt
+UNION ALL SELECT 'diff', count(*) * {len(POLICY_COLUMNS)} {_PAIRS}"""

@@ -123,8 +123,11 @@ def _side(al: Alignment, side: int, match_on: Sequence[int], shown: Mapping[str,
     raw = [f for f in df.schema.fields if is_comparable(f.dataType)]
     keys = [F.when(cells[i].cast("string") != "", cells[i].cast("string")).alias(f"m{k}") for k, i in enumerate(match_on)]
     own_id = F.concat(F.lit("lr"[side]), _digest([df[f"`{f.name}`"] for f in raw], [f.dataType for f in raw]))
-    return df.select(
-        own_id.alias("id"), _digest(cells, types).alias("row"), *keys, F.struct(*[c.alias(n) for n, c in shown.items()]).alias("shown"),
+    digests = F.struct(own_id.alias("id"), _digest(cells, types).alias("row"))
+    # exploded, since Spark's planner takes very long over what a plain alias of so many columns implies for them
+    rows = df.select("*", F.explode(F.array(digests)).alias("_digests"))
+    return rows.select(
+        "_digests.id", "_digests.row", *keys, F.struct(*[c.alias(n) for n, c in shown.items()]).alias("shown"),
         *[c.alias(f"c{i}") for i, c in enumerate(cells)],
     )
 

@@ -99,6 +99,7 @@ def sparse_table_diff(al: Alignment, capacity: int = 50_000, **kw) -> DataFrame:
     if found is None:
         return setdiff.table_diff(al, **kw)
     hashes = F.broadcast(al.left.sparkSession.createDataFrame([(h,) for h in found], "_hash bigint"))
-    few = lambda df, cells: df.withColumn("_hash", _hash(al, cells)).join(hashes, "_hash", "left_semi").drop("_hash")
+    # exploded, since Spark's planner takes very long over what a plain alias of so many columns implies for them
+    few = lambda df, cells: df.select("*", F.explode(F.array(_hash(al, cells))).alias("_hash")).join(hashes, "_hash", "left_semi").drop("_hash")
     kept = dataclasses.replace(al, left=few(al.left, al.left_cols(True, True)), right=few(al.right, al.right_cols(True, True)))
     return setdiff.table_diff(kept, **kw)
