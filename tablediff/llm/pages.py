@@ -34,7 +34,11 @@ TOKEN = re.compile(
     re.I | re.S,
 )
 TAG = re.compile(r"<(/?)([a-z][a-z0-9:-]*)", re.I)
-NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
+_NAMES = r"""\b(?:%s)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))"""
+NAMES = re.compile(_NAMES % "class|id|role", re.I)
+# The id of a heading or paragraph is often made from its words, so it doesn't count.
+TITLED = frozenset("h1 h2 h3 h4 h5 h6 p li dt dd td th blockquote pre".split())
+TITLED_NAMES = re.compile(_NAMES % "class|role", re.I)
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset("a abbr b bdi bdo br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
@@ -52,9 +56,14 @@ SITE_NAMES = """
 ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments commentlist consent contentinfo cookie cookies
 copyright disqus footer form gdpr header login masthead menu modal nav navbar navigation newsletter notice notices pager
 pagination popup promo promotion recommended related replies reply respond search share sharing sidebar signup social
-sponsor sponsored subscribe toolbar widget
+sponsor sponsored subscribe toolbar
 """.split()
-SITE = re.compile(rf"(?!(?:no|has|with)[-_])(?:[a-z0-9]+[-_])*(?:{'|'.join(SITE_NAMES)})(?:[-_][a-z0-9]+)*", re.I)
+# What may follow such a name; "notice-explained" is no notice.
+SITE_PARTS = """
+area banner bar block body bottom box button buttons container content footer form header icon icons inner item items left
+link links list menu message modal overlay panel popup right section slot text title top unit widget wrap wrapper
+""".split()
+SITE = re.compile(rf"widget(?:-area)?|(?!(?:no|has|with)[-_])(?:[a-z0-9]+[-_])*(?:{'|'.join(SITE_NAMES)})(?:[-_](?:[0-9]+|{'|'.join(SITE_NAMES + SITE_PARTS)}))*", re.I)
 
 # What stands beside an article. An article element in there is a reader's comment or leads to another page.
 BESIDE_TAGS = frozenset(["aside", "nav", "footer"])
@@ -108,7 +117,7 @@ def parse(page: str) -> Element:
             close(set(ENDS[name].split()), frozenset(["ul", "ol", "dl", "table", "select"]))
         elif name not in INLINE:
             close({"p"}, frozenset(["table", "button", "article", "div", "section"]))
-        names = " ".join(filter(None, (a or b or c for a, b, c in NAMES.findall(token)))) if "=" in token else ""
+        names = " ".join(filter(None, (a or b or c for a, b, c in (TITLED_NAMES if name in TITLED else NAMES).findall(token)))) if "=" in token else ""
         element = Element(name, names)
         open_[-1].parts.append(element)
         if name in ("article", "main") and not any(e.beside for e in (*open_, element)):
@@ -242,17 +251,23 @@ def placed_lines(page: str) -> list[tuple[str, str]]:
     return blocks
 
 
+# A heading in a marked article, which may be the same in many of them.
+HEADING = re.compile(r".*/(?:article|main)/(?:.*/)?h[1-6]")
+
+
 def units(page: str) -> list[tuple[bytes, str]]:
     """The text of ``page`` in parts that belong to the site or the article as a whole, each after its key.
 
-    A part is a line, or all lines of a list or table. Equal texts in equal places have equal keys.
+    A part is a line, or all lines of a list or table. Equal texts in equal places have equal keys. Headings of a marked
+    article never belong to the site and have an empty key.
     """
     out = []
     for place, lines in groupby(placed_lines(page), itemgetter(0)):
         texts = [text for _, text in lines]
         if place.rpartition("/")[2] in WHOLE:
             texts = ["\n".join(texts)]
-        out += [(xxhash.xxh3_128_digest(f"{place}\t{text}"), text) for text in texts]
+        heading = HEADING.fullmatch(place)
+        out += [(b"" if heading else xxhash.xxh3_128_digest(f"{place}\t{text}"), text) for text in texts]
     return out
 
 
@@ -284,7 +299,7 @@ def site_texts(pages: DataFrame) -> DataFrame:
         for batch in batches:
             rows = []
             for host, page in zip(batch.column(0).to_pylist(), batch.column(1)):
-                parts = dict(units(page.as_py()))
+                parts = {key: text for key, text in units(page.as_py()) if key}
                 longest = {k: sketch(parts[k]) for k in sorted(parts, key=lambda k: (-len(parts[k]), k))[:3]}
                 for key in (None, *parts):
                     others = [s for k, s in longest.items() if k != key][: 2 if key else 3]

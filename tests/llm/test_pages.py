@@ -28,6 +28,9 @@ def test_only_the_article_stays():
         ("<div><p>Main text</p></div><section id='comments'><article class='comment'>Nice!</article></section>", "Main text"),
         ("<div><p>Main text</p></div><aside><article>Other</article></aside><article class='teaser'>More</article>", "Main text"),
         ("<form><div class='with-sidebar'><article>Main text</article></div></form>", "Main text"),
+        ('<article><div class="elementor-widget elementor-widget-text-editor"><p>Body</p></div><div class="widget-content">more</div></article>', "Body\nmore"),
+        ('<article><div class="privacy-notice-explained">Why</div><h2 id="comments">Comments</h2><p id="search">Search</p></article>', "Why\nComments\nSearch"),
+        ('<article>a<div class="widget">x</div><div class="cookie-notice-text">x</div><div id="comments-list">x</div><p class="ad">x</p></article>', "a"),
         ("<div><b>" * 5000 + "deep", "deep"),
         ("<p>" + "x " * 100_000, "x " * 99_999 + "x"),
     ],
@@ -78,3 +81,8 @@ def test_near_copies_keep_their_title(spark):
     same = " ".join(f"word{i}" for i in range(300))
     pages = [f"<article><h1>Title</h1><p>{same} edit{i}</p></article>" for i in range(20)]
     assert texts(spark, pages) == [f"Title\n{same} edit{i}" for i in range(20)]
+
+
+def test_articles_may_share_a_heading(spark):
+    pages = [f"<article><h1>Weather report</h1><p>a{i} b{i} c{i}</p><p>Follow us</p></article>" for i in range(6)]
+    assert texts(spark, pages) == [f"Weather report\na{i} b{i} c{i}" for i in range(6)]
