@@ -16,16 +16,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablediff.llm.common import documents, mix64, slices, utf8, word_bounds
+from tablediff.llm.common import documents, mix64, slices, unused_name, utf8, word_bounds
 
 UNKNOWN = "und"
 # Rows of the weight table. Features share a row only if their hashes collide.
 FEATURES = 1 << 18
 # Chains are cut after this many words, so that one very long text does not hold up a batch.
 CHAIN = 1024
-# The model is fitted on at most this many documents of each language, and characters of each.
+# The model is fitted on the whole texts of at most this many documents of each language.
 FIT_DOCUMENTS = 200
-FIT_CHARS = 2500
 
 # ASCII letters and all bytes of other characters
 IS_LETTER = np.array([chr(b).isalpha() if b < 128 else True for b in range(256)])
@@ -181,14 +180,14 @@ def fit_model(labelled: DataFrame, key: str = "doc_id", text: str = "text", lang
     """A model of the languages in ``lang``, from a bounded sample of ``labelled`` rows.
 
     Of each language, the documents fall into ``FIT_DOCUMENTS`` cells by a hash of their ids, and the first of each cell
-    is taken. Only ids and languages are read to choose them. Rows with a NULL id, text or language
+    is taken. Only ids and languages are read to choose them. Of rows that share a chosen id and language, one teaches. Rows with a NULL id, text or language
     teach nothing.
     """
     rows = labelled.select(F.col(key).alias("id"), F.col(text).alias("t"), F.col(lang).alias("l")).dropna()
     place = F.xxhash64("id")
     cell = F.pmod(place, F.lit(FIT_DOCUMENTS)).alias("cell")
     chosen = rows.groupBy("l", cell).agg(F.min(F.struct(place.alias("h"), "id")).alias("m")).select("l", "m.id")
-    sample = rows.join(F.broadcast(chosen), ["l", "id"]).select("l", F.substring("t", 1, FIT_CHARS).alias("t"))
+    sample = rows.join(F.broadcast(chosen), ["l", "id"]).groupBy("l", "id").agg(F.min("t").alias("t"))
     found = sorted((r.l, r.t) for r in sample.collect())
     return fit([t for _, t in found], [x for x, _ in found])
 
@@ -249,5 +248,6 @@ LEAST_SHARE = 0.35
 def identified_documents(docs: DataFrame) -> DataFrame:
     """``docs`` in an identified language; text without letters or without a main language goes."""
     predicted = identify(docs, fit_model(docs)).where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= LEAST_SHARE))
-    keep = predicted.select(F.col("doc_id").alias("_id")).distinct()
-    return docs.join(keep, F.col("doc_id").eqNullSafe(F.col("_id")), "left_semi")
+    kept = unused_name(docs, "_id")
+    keep = predicted.select(F.col("doc_id").alias(kept)).distinct()
+    return docs.join(keep, F.col("doc_id").eqNullSafe(F.col(kept)), "left_semi")

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tablediff.llm.common import documents, durable
+from tablediff.llm.common import documents, durable, unused_name
 
 WORD = r"[^\x20\x09-\x0D]+"
 # Rows of one source and size class are dealt to this many groups, ranked one by one.
@@ -108,7 +108,8 @@ def mixed_documents(docs: DataFrame) -> DataFrame:
 
     Rows that repeat an id are taken as often as all of them together on average, rounded up.
     """
-    taken = mix(docs, WEIGHTS, SHARE, MOST).groupBy("doc_id").agg(F.ceil(F.avg("copies")).cast("int").alias("_copies"))
-    taken = taken.where("_copies > 0").withColumnRenamed("doc_id", "_taken_id")
-    rows = docs.join(taken, docs.doc_id.eqNullSafe(taken._taken_id))
-    return rows.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(docs.columns)
+    key, copies, copy = (unused_name(docs, name) for name in ("_taken_id", "_copies", "_copy"))
+    taken = mix(docs, WEIGHTS, SHARE, MOST).groupBy("doc_id").agg(F.ceil(F.avg("copies")).cast("int").alias(copies))
+    taken = taken.where(F.col(copies) > 0).withColumnRenamed("doc_id", key)
+    rows = docs.join(taken, docs.doc_id.eqNullSafe(taken[key]))
+    return rows.withColumn(copy, F.explode(F.sequence(F.lit(1), F.col(copies)))).select(docs.columns)

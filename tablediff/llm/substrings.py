@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructType
 
-from tablediff.llm.common import IS_SPACE, documents, mix64, slices, utf8, word_bounds
+from tablediff.llm.common import IS_SPACE, documents, mix64, slices, unused_name, utf8, word_bounds
 
 WINDOW = 13
 # Anchors are sequences of this many words fewer than a window, so a window holds eight.
@@ -208,10 +208,11 @@ def repeated_spans(docs: DataFrame, k: int = WINDOW) -> DataFrame:
     )
 
 
-def with_spans(docs: DataFrame, k: int = WINDOW) -> DataFrame:
-    """``docs`` and a column ``_spans``: the start and length of each repeated span, or NULL."""
-    spans = repeated_spans(docs, k).groupBy("doc_id").agg(F.collect_list(F.array("start", "words")).alias("_spans"))
-    return docs.join(spans.withColumnRenamed("doc_id", "_id"), F.col("doc_id") == F.col("_id"), "left").drop("_id")
+def with_spans(docs: DataFrame, k: int = WINDOW, spans: str = "_spans") -> DataFrame:
+    """``docs`` and a column ``spans``: the start and length of each repeated span, or NULL."""
+    found = repeated_spans(docs, k).groupBy("doc_id").agg(F.collect_list(F.array("start", "words")).alias(spans))
+    repeated = unused_name(docs, "_id")
+    return docs.join(found.withColumnRenamed("doc_id", repeated), F.col("doc_id") == F.col(repeated), "left").drop(repeated)
 
 
 def kept_words(text: str | None, spans) -> tuple[int, list[bytes]]:
@@ -245,10 +246,12 @@ def without_repeats(docs: DataFrame, k: int = WINDOW) -> DataFrame:
     The kept words of a cut text are joined by single spaces and ``n_chars`` is its new length. Other
     texts stay as they are. A document of which nothing is left goes.
     """
-    text: Column = F.when(F.col("_spans").isNull(), F.col("text")).otherwise(_cut("text", "_spans"))
-    rows = with_spans(docs, k).withColumn("text", text).where("_spans IS NULL OR text != ''")
+    name = unused_name(docs, "_spans")
+    whole = F.col(name).isNull()
+    text: Column = F.when(whole, F.col("text")).otherwise(_cut("text", name))
+    rows = with_spans(docs, k, name).withColumn("text", text).where(whole | (F.col("text") != ""))
     if "n_chars" in docs.columns:
-        rows = rows.withColumn("n_chars", F.when(F.col("_spans").isNull(), F.col("n_chars")).otherwise(F.length("text")))
+        rows = rows.withColumn("n_chars", F.when(whole, F.col("n_chars")).otherwise(F.length("text")))
     return rows.select(docs.columns)
 
 

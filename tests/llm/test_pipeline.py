@@ -2,6 +2,8 @@ from __future__ import annotations
 
 import random
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 
 
@@ -28,3 +30,14 @@ def test_stages_apply_to_documents(spark, make_docs, words, tmp_path):
 
     packed = corpus_pipeline.run(spark, str(tmp_path)).collect()
     assert {r.doc_id for r in packed} == ids[3]
+
+
+def test_columns_may_have_any_name(spark, make_docs, words):
+    rows = [(i, " ".join(words(40))) for i in range(12)]
+    docs = make_docs(rows + [(20, f"{rows[0][1]} {' '.join(words(30))}"), (None, rows[1][1]), (21, None)], lang={i: "en" for i in range(12)})
+    for name in ("_id", "_spans", "_copies", "_copy", "_taken_id", "_Row", "size", "fingerprint"):
+        docs = docs.withColumn(name, F.lit(7))
+    for name, stage in corpus_pipeline.STAGES:
+        kept = stage(spark, docs, "")
+        assert kept.count() > 0 and (name == "packing" or kept.columns == docs.columns), name
+        assert stage(spark, docs.limit(0), "").isEmpty(), name
