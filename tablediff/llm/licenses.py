@@ -8,6 +8,7 @@ that have their keyword. Where detections overlap, the one with the higher prior
 from __future__ import annotations
 
 import re
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
@@ -142,9 +143,16 @@ def detect(words: bytes, rules: Sequence[Rule]) -> list[tuple[int, int, str, int
     found = [(m.start(), m.end(), r.label, r.priority) for r in rules if any(k in words for k in r.keywords) for m in r.pattern.finditer(words)]
     found.sort(key=lambda d: (-d[3], d[0] - d[1], d[0], d[2]))
     kept: list[tuple[int, int, str, int]] = []
+    # the kept detections that lie in no other one; their starts and ends both ascend
+    starts: list[int] = []
+    ends: list[int] = []
     for d in found:
-        if not any(k[0] <= d[0] and d[1] <= k[1] for k in kept):
-            kept.append(d)
+        at = bisect_right(starts, d[0])
+        if at and ends[at - 1] >= d[1]:
+            continue
+        kept.append(d)
+        first, last = bisect_left(starts, d[0]), bisect_right(ends, d[1])
+        starts[first:last], ends[first:last] = [d[0]], [d[1]]
     return sorted(kept)
 
 
@@ -169,9 +177,11 @@ def scan(docs: DataFrame, rules: Sequence[Rule] | None = None, phrases: dict[str
             return []
         words = b" ".join(WORD.findall(text))
         found = [(m.start(), m.end(), r.label, 0) for r in always for m in r.pattern.finditer(words)] + detect(words, rules)
+        spaces = np.flatnonzero(np.frombuffer(words, dtype=np.uint8) == ord(" "))
+        at = [np.searchsorted(spaces, [d[i] for d in found]).tolist() for i in (0, 1)]
         return [
-            {"word": words.count(b" ", 0, a), "words": words.count(b" ", a, b) + 1, "label": label, "priority": priority}
-            for a, b, label, priority in found
+            {"word": first, "words": last - first + 1, "label": label, "priority": priority}
+            for first, last, (_, _, label, priority) in zip(*at, found)
         ]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

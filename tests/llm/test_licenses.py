@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import random
 import re
+import time
 
 import pytest
 
@@ -28,6 +29,26 @@ def test_stronger_rules_suppress_what_they_contain(text, labels):
     assert [d[2] for d in detect(text.encode(), RULES)] == labels
 
 
+def test_suppression_equals_comparing_all_detections():
+    rng = random.Random(9)
+    parts = ["gnu", "general public license", "lesser", "version 2", "3 0", "licensed under the", "cc by sa", "4 0", "mit license", "x", "apache license"]
+    for _ in range(300):
+        words = " ".join(rng.choices(parts, k=12)).encode()
+        found = [(m.start(), m.end(), r.label, r.priority) for r in RULES for m in r.pattern.finditer(words)]
+        kept = []
+        for d in sorted(found, key=lambda d: (-d[3], d[0] - d[1], d[0], d[2])):
+            if not any(k[0] <= d[0] and d[1] <= k[1] for k in kept):
+                kept.append(d)
+        assert detect(words, RULES) == sorted(kept)
+
+
+def test_a_hundred_thousand_notices_in_one_text(make_docs):
+    start = time.monotonic()
+    (row,) = scan(make_docs([(1, "licensed under the MIT license, " * 100_000)])).collect()
+    assert len(row.detections) == 100_000 and row.detections[-1].word == 499_995
+    assert time.monotonic() - start < 60
+
+
 def shortest_matches():
     """For every alternative of every license and notice, a text that holds nothing else."""
     for label, names in [(label, names) for label, (names, _) in LICENSES.items()] + [(label, names) for label, names, _ in NOTICES]:
