@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from tablediff.functions.cells import WHITE_SPACE, distinct_rows, is_string
 from tablediff.migration.common import ensure_checkpoints, load
 from tablediff.migration.policy import IGNORED, KEYS, LEGACY, MIGRATED, SIDE_LABELS
-from tablediff.operators import keyed
+from tablediff.operators import keyed, transformations
 from tablediff.operators.conditions import telling_conditions
 from tablediff.operators.history import differing_periods
 from tablediff.operators.setdiff import internal_names
@@ -269,3 +269,16 @@ def contract_history_diff(spark: SparkSession, data_dir: str) -> DataFrame:
         columns = {"id_contract": F.col("id_contract"), "start": F.col("start_date"), "end": F.col("end_date"), "order": order, "values": values}
         versions.append(t[name].select(*[c.alias(n) for n, c in columns.items()]))
     return differing_periods(*versions, "id_contract")
+
+
+def column_transformations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the migration did to each policy and claim column, and the records where it did something else.
+
+    See :func:`tablediff.operators.transformations.column_transformations`; ``table_name`` names the legacy table.
+    """
+    ensure_checkpoints(spark)
+    found = []
+    for legacy, migrated, keys in ((LEGACY, MIGRATED, KEYS), ("claim_src", "claim_tgt", ("claim_id", "line_no"))):
+        t = load(spark, data_dir, legacy, migrated)
+        found.append(transformations.column_transformations(t[legacy], t[migrated], keys).select(F.lit(legacy).alias("table_name"), "*"))
+    return found[0].unionByName(found[1])
