@@ -1,19 +1,16 @@
 """Main text of web pages, without what the pages of a host have in common.
 
-A text that stands in the same place in most articles of a host belongs to the site, not to the article. This is counted over
+How the pages of a host are built is inferred as wrappers: the pages are aligned one after another, which separates fixed
+texts from slots. A fixed text belongs to the site if it stands in the same place in most articles of the host. This is counted over
 all pages, so that a page that lacks a text or differs there does not decide for the rest.
-
-``infer`` shows how a few pages are built, as a wrapper. A wrapper is a regular expression without unions over the tokens of a page: tags, fixed texts, text slots, optional groups
-and repeated groups. It starts as the first page and is aligned with one page after another. Where texts differ, a slot forms; a
-group that follows its like becomes a repeated group; a group that one side lacks becomes optional.
 """
 
 from __future__ import annotations
 
 import html
 import re
-from collections.abc import Collection, Iterator
-from difflib import SequenceMatcher
+from collections import Counter
+from collections.abc import Iterable, Iterator
 from itertools import groupby
 from operator import itemgetter
 
@@ -27,6 +24,8 @@ from tablediff.sources.tables import read_parquet_table
 
 # Text that is the same in fewer articles than this may be chance.
 LEAST_PAGES = 5
+# articles aligned to one wrapper
+GROUP = 16
 
 TOKEN = re.compile(
     r"""<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|svg|iframe)\b.*?(?:</\1\s*>|\Z)"""
@@ -132,80 +131,66 @@ def tidy(text: str) -> str:
     return " ".join(text.split())
 
 
-class Group:
-    """A part of a wrapper: an element or a text, with what may vary about it."""
+class Part:
+    """A part of a wrapper: what the pages have in one place."""
 
-    def __init__(self, label: str, text: str | None = None):
-        self.label, self.text = label, text  # a text that is None is a slot
-        self.optional = self.repeated = False
-        self.parts: list[Group] = []
+    def __init__(self):
+        self.pages, self.repeated = 0, False
+        self.texts: Counter[bytes | str] = Counter()  # pages that have each text here
 
-    def __str__(self) -> str:
-        inner = "".join(map(str, self.parts)) if self.label != "#text" else "#" if self.text is None else self.text
-        whole = inner if self.label == "#text" else f"<{self.label}>{inner}</>"
-        mark = "*" if self.repeated and self.optional else "+" if self.repeated else "?" if self.optional else ""
-        return f"({whole}){mark}" if mark else whole
-
-
-def wrapper(element: Element) -> Group:
-    """The wrapper that fits one page: like elements that follow each other are a repeated group."""
-    group = Group(element.label)
-    for part in element.parts:
-        if isinstance(part, Element):
-            group.parts.append(wrapper(part))
-        elif text := tidy(part):
-            group.parts.append(Group("#text", text))
-    group.parts = _fold(group.parts)
-    return group
-
-
-def _fold(parts: list[Group]) -> list[Group]:
-    out: list[Group] = []
-    for part in parts:
-        if out and out[-1].label == part.label:
-            optional = out[-1].optional and part.optional
-            out[-1] = align(out[-1], part)
-            out[-1].repeated, out[-1].optional = True, optional
-        else:
-            out.append(part)
-    return out
+    @property
+    def fixed(self) -> dict[bytes | str, int]:
+        """Texts that pages share, and how many do; without any, the place is a slot for the text of each article."""
+        return {text: pages for text, pages in self.texts.items() if pages > 1}
 
 
-def align(a: Group, b: Group) -> Group:
-    """The wrapper that fits what ``a`` and ``b`` fit; both have one label."""
-    out = Group(a.label, a.text if a.text == b.text else None)
-    out.optional, out.repeated = a.optional or b.optional, a.repeated or b.repeated
-    matcher = SequenceMatcher(None, [p.label for p in a.parts], [p.label for p in b.parts], autojunk=False)
-    for kind, i, j, k, n in matcher.get_opcodes():
-        if kind == "equal":
-            out.parts += map(align, a.parts[i:j], b.parts[k:n])
-        else:
-            for part in (*a.parts[i:j], *b.parts[k:n]):
-                part.optional = True
-                out.parts.append(part)
-    out.parts = _fold(out.parts)
-    return out
+class Wrapper:
+    """A regular expression without unions that fits all aligned pages: one part per place, in page order.
 
+    Pages are aligned one after another. Where texts differ, a slot forms; a place that a page has more than once becomes a
+    repeated group, and one that a page lacks becomes optional.
+    """
 
-def infer(pages: list[str]) -> Group | None:
-    """One wrapper for all ``pages``, aligned one after another."""
-    out = None
-    for page in pages:
-        found = wrapper(parse(page))
-        out = found if out is None else align(out, found)
-    return out
+    def __init__(self):
+        self.pages = 0
+        self.parts: dict[str | int, Part] = {}
+
+    def align(self, page: Iterable[tuple[str | int, bytes | str]]) -> None:
+        """Make the wrapper fit ``page``, given as places and their texts (or hashes of both)."""
+        found: dict[str | int, list[bytes | str]] = {}
+        for place, text in page:
+            found.setdefault(place, []).append(text)
+        added: dict[str | int | None, list[str | int]] = {}  # new places, by the known one before them
+        known = None
+        for place in found:
+            if place in self.parts:
+                known = place
+            else:
+                added.setdefault(known, []).append(place)
+        if added:
+            order = [*added.get(None, ()), *(q for p in self.parts for q in (p, *added.get(p, ())))]
+            self.parts = {place: self.parts.get(place) or Part() for place in order}
+        for place, texts in found.items():
+            part = self.parts[place]
+            part.pages += 1
+            part.repeated |= len(texts) > 1
+            part.texts.update(set(texts))
+        self.pages += 1
+
+    def fixed_texts(self) -> dict[bytes | str, int]:
+        """The fixed texts of all places, and how many pages have each."""
+        out: Counter[bytes | str] = Counter()
+        for part in self.parts.values():
+            out.update(part.fixed)
+        return dict(out)
 
+    def __str__(self) -> str:
+        def show(place, part):
+            optional = part.pages < self.pages
+            mark = "*" if part.repeated and optional else "+" if part.repeated else "?" if optional else ""
+            return f"({place} {'|'.join(sorted(part.fixed)) or '#'}){mark}"
 
-def fixed_texts(group: Group, path: str = "") -> Iterator[str]:
-    """Texts that every page has in the same place, each after its path."""
-    if group.optional or group.repeated:
-        return
-    if group.label == "#text":
-        if group.text is not None:
-            yield f"{path}\t{group.text}"
-        return
-    for part in group.parts:
-        yield from fixed_texts(part, f"{path}/{group.label}")
+        return "".join(show(*item) for item in self.parts.items())
 
 
 def placed_lines(page: str) -> list[tuple[str, str]]:
@@ -255,11 +240,11 @@ def placed_lines(page: str) -> list[tuple[str, str]]:
 HEADING = re.compile(r".*/(?:article|main)/(?:.*/)?h[1-6]")
 
 
-def units(page: str) -> list[tuple[bytes, str]]:
-    """The text of ``page`` in parts that belong to the site or the article as a whole, each after its key.
+def units(page: str) -> list[tuple[str, bytes | None, str]]:
+    """The text of ``page`` in parts that belong to the site or the article as a whole: place, key and text of each.
 
     A part is a line, or all lines of a list or table. Equal texts in equal places have equal keys. Headings of a marked
-    article never belong to the site and have an empty key.
+    article never belong to the site and have no key.
     """
     out = []
     for place, lines in groupby(placed_lines(page), itemgetter(0)):
@@ -267,13 +252,13 @@ def units(page: str) -> list[tuple[bytes, str]]:
         if place.rpartition("/")[2] in WHOLE:
             texts = ["\n".join(texts)]
         heading = HEADING.fullmatch(place)
-        out += [(b"" if heading else xxhash.xxh3_128_digest(f"{place}\t{text}"), text) for text in texts]
+        out += [(place, None if heading else xxhash.xxh3_128_digest(f"{place}\t{text}"), text) for text in texts]
     return out
 
 
-def main_text(page: str, fixed: Collection[bytes] = ()) -> str:
-    """The article of ``page``, one line per block, without the parts whose keys are ``fixed`` on its host."""
-    return "\n".join(text for key, text in units(page) if key not in fixed)
+def main_text(page: str) -> str:
+    """The article of ``page``, one line per block, as far as the page alone tells."""
+    return "\n".join(text for _, _, text in units(page))
 
 
 def sketch(text: str) -> int:
@@ -287,49 +272,87 @@ def _host():
     return F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^[^/]*//([^/?#]*)", 1))
 
 
-def site_texts(pages: DataFrame) -> DataFrame:
-    """``host, fixed``: keys of the texts that belong to each host and not to its articles, if there are any.
+PARTS = """page_id bigint, url string, host string, article bigint, parts array<struct<place: bigint, key: binary, text: string>>,
+longest array<struct<key: binary, sketch: bigint>>"""
 
-    All pages count. A text belongs to the host if it stands in the same place in most of its articles, and in at
-    least ``LEAST_PAGES``. Copies of an article count as one: articles are told apart by the two longest parts of
-    the page besides the text in question, as one of them may be the site's too.
-    """
+
+def page_parts(pages: DataFrame) -> DataFrame:
+    """Every page taken apart once: its ``parts``, sketches of its ``longest`` ones and, from these, a number for its ``article``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = []
-            for host, page in zip(batch.column(0).to_pylist(), batch.column(1)):
-                parts = {key: text for key, text in units(page.as_py()) if key}
-                longest = {k: sketch(parts[k]) for k in sorted(parts, key=lambda k: (-len(parts[k]), k))[:3]}
-                for key in (None, *parts):
-                    others = [s for k, s in longest.items() if k != key][: 2 if key else 3]
-                    rows.append((host, key, xxhash.xxh3_64_intdigest(str(others)) >> 1))
-            columns = zip(*rows) if rows else [[]] * 3
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.string(), pa.binary(), pa.int64()))], ["host", "key", "article"])
-
-    rows = pages.select(_host().alias("host"), "html").where("host != '' AND html IS NOT NULL")
-    seen = rows.mapInArrow(run, "host string, key binary, article bigint").distinct()
-    counts = stored(seen.groupBy("host", "key").agg(F.count("*").alias("n")).where(F.col("n") >= LEAST_PAGES))
-    hosts = counts.where("key IS NULL").select("host", F.col("n").alias("articles"))
-    found = counts.where("key IS NOT NULL").join(hosts, "host").where("2 * n > articles")
-    return found.groupBy("host").agg(F.collect_list("key").alias("fixed"))
+            articles, parts, longest = [], [], []
+            for page in batch.column("html"):
+                found = units(page.as_py() or "")
+                texts = {key: text for _, key, text in found if key}
+                top = [(k, sketch(texts[k]) >> 1) for k in sorted(texts, key=lambda k: (-len(texts[k]), k))[:3]]
+                articles.append(xxhash.xxh3_64_intdigest(str([s for _, s in top])) >> 1)
+                parts.append([{"place": xxhash.xxh3_64_intdigest(place) >> 1, "key": key, "text": text} for place, key, text in found])
+                longest.append([{"key": k, "sketch": s} for k, s in top])
+            part = pa.struct([("place", pa.int64()), ("key", pa.binary()), ("text", pa.string())])
+            top = pa.struct([("key", pa.binary()), ("sketch", pa.int64())])
+            columns = [pa.array(articles, pa.int64()), pa.array(parts, pa.list_(part)), pa.array(longest, pa.list_(top))]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:3], *columns], ["page_id", "url", "host", "article", "parts", "longest"])
+
+    return pages.select(F.col("page_id").cast("bigint").alias("page_id"), "url", _host().alias("host"), "html").mapInArrow(run, PARTS)
+
+
+def wrapper_texts(parts: DataFrame) -> DataFrame:
+    """``host, proposed``: keys of the texts that are fixed in the wrappers of the host.
+
+    A host's articles are spread over groups of about ``GROUP``, and each group has its wrapper. A text counts where two
+    articles of a group share it, so it misses at most one article per group. Any text of most articles is
+    among the proposed ones, which are at most a few times as many as an article has parts.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns)))
+        for (host, _), pages in groupby(rows, itemgetter(0, 1)):
+            wrapper = Wrapper()
+            for _, copies in groupby(pages, itemgetter(2)):
+                wrapper.align(dict.fromkeys((part["place"], part["key"]) for *_, page in copies for part in page))
+            fixed = wrapper.fixed_texts()
+            columns = [pa.array([host] * len(fixed), pa.string()), pa.array(fixed.keys(), pa.binary()), pa.array(fixed.values(), pa.int64())]
+            yield pa.RecordBatch.from_arrays(columns, ["host", "key", "n"])
+
+    # copies of a page count once, so that a page copied very often is no burden
+    keyed = F.transform(F.filter("parts", lambda p: p["key"].isNotNull()), lambda p: F.struct(p["place"].alias("place"), p["key"].alias("key")))
+    pages = parts.where("host != ''").select("host", "article", keyed.alias("page")).distinct()
+    articles = parts.where("host != ''").select("host", "article").distinct().groupBy("host").agg(F.count("*").alias("articles"))
+    hosts = stored(articles.withColumn("groups", F.ceil(F.col("articles") / GROUP)))
+    dealt = pages.join(hosts, "host").select("host", F.expr("article % groups").alias("group"), "article", "page")
+    dealt = dealt.repartition("host", "group").sortWithinPartitions("host", "group", "article")
+    found = dealt.mapInArrow(run, "host string, key binary, n bigint").groupBy("host", "key").agg(F.sum("n").alias("n"))
+    return found.join(hosts, "host").where("2 * (n + groups) > articles").groupBy("host").agg(F.collect_list("key").alias("proposed"))
+
+
+def site_texts(parts: DataFrame) -> DataFrame:
+    """``host, fixed``: keys of the texts that belong to each host and not to its articles, if there are any.
+
+    Wrappers propose them, and all pages of the host confirm: a text is the host's if it stands in the same place in most
+    of its articles, and in at least ``LEAST_PAGES``. Copies of an article count as one: articles are told apart by the two longest
+    parts of the page besides the text in question, as one of them may be the site's too.
+    """
+    keys = F.array_intersect(F.transform("parts", lambda p: p["key"]), F.col("proposed"))
+    others = lambda key: F.slice(F.filter("longest", lambda t: t["key"] != key), 1, 2)
+    sketches = lambda key: F.xxhash64(F.transform(others(key), lambda t: t["sketch"]))
+    rows = parts.join(stored(wrapper_texts(parts)), "host")
+    seen = rows.select("host", F.explode(F.transform(keys, lambda k: F.struct(k.alias("key"), sketches(k).alias("article")))).alias("s"))
+    counts = seen.select("host", "s.*").distinct().groupBy("host", "key").agg(F.count("*").alias("n")).where(F.col("n") >= LEAST_PAGES)
+    hosts = parts.where("host != ''").select("host", "article").distinct().groupBy("host").agg(F.count("*").alias("articles"))
+    return counts.join(hosts, "host").where("2 * n > articles").groupBy("host").agg(F.collect_list("key").alias("fixed"))
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
-    """``page_id, url, text, n_chars`` for every row of ``page_id, url, html``.
+    """``page_id, url, text, n_chars`` for every row of ``page_id, url, html``; other columns are ignored.
 
     A page whose html is NULL or has no article has an empty text. Rows that repeat a page have the same text.
     """
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = [main_text(m.as_py() or "", frozenset(f.as_py() or ())) for m, f in zip(batch.column(2), batch.column(3))]
-            columns = [batch.column(0), batch.column(1), pa.array(texts, pa.string()), pa.array(map(len, texts), pa.int64())]
-            yield pa.RecordBatch.from_arrays(columns, ["page_id", "url", "text", "n_chars"])
-
-    rows = pages.select(F.col("page_id").cast("bigint").alias("page_id"), "url", "html", _host().alias("host"))
-    rows = rows.join(stored(site_texts(pages)), "host", "left").select("page_id", "url", "html", "fixed")
-    return rows.mapInArrow(run, "page_id bigint, url string, text string, n_chars bigint")
+    parts = stored(page_parts(pages))
+    rows = parts.select("page_id", "url", "host", "parts").join(stored(site_texts(parts)), "host", "left")
+    own = F.filter("parts", lambda p: p["key"].isNull() | F.col("fixed").isNull() | ~F.array_contains("fixed", p["key"]))
+    text = F.array_join(F.transform(own, lambda p: p["text"]), "\n")
+    return rows.select("page_id", "url", text.alias("text")).withColumn("n_chars", F.char_length("text").cast("bigint"))
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:

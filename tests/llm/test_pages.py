@@ -2,7 +2,7 @@ from __future__ import annotations
 
 import pytest
 
-from tablediff.llm.pages import extract_text, fixed_texts, infer, main_text
+from tablediff.llm.pages import Wrapper, extract_text, main_text, placed_lines
 
 # Pages made up for these tests.
 PAGE = """<!DOCTYPE html><html><head><title>T</title><script>var a="</p><p>no";</script></head><body class="has-sidebar">
@@ -40,10 +40,12 @@ def test_odd_markup(page, text):
 
 
 def test_wrapper_has_slots_options_and_repeats():
-    pages = [f"<div><b>Read on</b><ul>{'<li>%d</li>' % i * (i + 1)}</ul>{'<i>new</i>' * (i % 2)}<p>Text {i}</p></div>" for i in range(4)]
-    found = infer(pages)
-    assert str(found) == "<page><div><b>Read on</><ul>(<li>#</>)+</>(<i>new</>)?<p>#</></></>"
-    assert list(fixed_texts(found)) == ["/page/div/b\tRead on"]
+    pages = [f"<div><b>Read on</b><ul>{''.join(f'<li>{i}.{k}</li>' for k in range(i + 1))}</ul>{'<h2>new</h2>' * (i % 2)}<p>Text {i}</p></div>" for i in range(4)]
+    found = Wrapper()
+    for page in pages:
+        found.align(placed_lines(page))
+    assert str(found) == "(/page/div Read on)(/page/div/ul #)+(/page/div/h2 new)?(/page/div/p #)"
+    assert found.fixed_texts() == {"Read on": 4, "new": 2}
 
 
 def test_fixed_texts_of_a_host_go(spark):
@@ -56,6 +58,11 @@ def test_fixed_texts_of_a_host_go(spark):
     assert extract_text(spark.createDataFrame([], "page_id bigint, url string, html string")).collect() == []
 
 
+def test_other_columns_are_ignored(spark):
+    page = spark.createDataFrame([(1, "http://h.example/", "<p>x", "a", "b", 1, "c")], "page_id int, url string, html string, text string, host string, article int, parts string")
+    assert [tuple(r) for r in extract_text(page).collect()] == [(1, "http://h.example/", "x", 1)]
+
+
 def test_copies_of_an_article_stay(spark):
     rows = [(i, f"http://h.example/{i}", f"<p>Menu {i}</p><article><p>Same text</p></article>") for i in range(20)]
     got = extract_text(spark.createDataFrame(rows, "page_id bigint, url string, html string")).collect()
@@ -77,6 +84,16 @@ def test_all_pages_of_a_host_count(spark):
     assert texts(spark, pages) == [f"a{i} b{i} c{i}" for i in range(200)]
 
 
+def test_most_articles_decide_on_a_large_host(spark):
+    """Brute force over 600 articles: only texts in more than half of them go, however the rest vary."""
+    shown = {"Read on": lambda i: i % 100 < 52, "Sign up": lambda i: i % 100 < 48, "Top": lambda i: True}
+    lines = [[t for t, on in shown.items() if on(i * 37)] for i in range(600)]
+    count = {t: sum(t in own for own in lines) for t in shown}
+    pages = [f"<div>{''.join(f'<div>{t}</div>' for t in own)}<p>a{i} b{i} c{i}</p></div>" for i, own in enumerate(lines)]
+    want = ["\n".join([*[t for t in own if 2 * count[t] <= 600], f"a{i} b{i} c{i}"]) for i, own in enumerate(lines)]
+    assert texts(spark, pages + pages[:1] * 500) == want + want[:1] * 500
+
+
 def test_near_copies_keep_their_title(spark):
     same = " ".join(f"word{i}" for i in range(300))
     pages = [f"<article><h1>Title</h1><p>{same} edit{i}</p></article>" for i in range(20)]
