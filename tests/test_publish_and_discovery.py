@@ -6,9 +6,11 @@ import random
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 from oracle import assert_same_rows
 from tablediff.migration import claims, policy, policy_sql
+from tablediff.operators import discovery
 from tablediff.operators.discovery import pairing_columns
 from tablediff.operators.publish import Publication
 from tablediff.plans.align import align
@@ -66,6 +68,21 @@ def test_discovery_equals_trying_all_sets(spark, share):
     assert {(tuple(r[0]), r[1], r[2]) for r in got} == want and want
 
 
+def test_discovery_sends_few_values(spark, monkeypatch):
+    left = [(i, i // 2, i % 2, i % 40, i % 9) for i in range(400)]
+    right = [(-i, b, c, d, e) for i, b, c, d, e in left]
+    al = align(*(spark.createDataFrame(rows, "a int, b int, c int, d int, e int") for rows in (left, right)))
+    # partners lie together, so that their counts are added up before they are sent
+    rows = discovery._hashed_rows(al, al.columns).select("v1", F.spark_partition_id().alias("at"))
+    assert rows.groupBy("v1").agg(F.countDistinct("at").alias("n")).where("n > 1").isEmpty()
+    counted = []
+    count = discovery._value_counts
+    monkeypatch.setattr(discovery, "_value_counts", lambda rows, sets, *part: counted.append((part, set(sets.values()))) or count(rows, sets, *part))
+    assert {tuple(r[0]) for r in pairing_columns(al, 2).collect()} == {("B", "C"), ("B", "D"), ("B", "E")}
+    last = [sets for (_, high), sets in counted if high == discovery.CUTS[-1]][1]
+    assert {(1, 2), (1, 3), (1, 4)} <= last < counted[1][1]
+
+
 def test_claim_lines_pair_by_their_key(spark, small):
     got = {tuple(r.key_columns): r.share for r in claims.join_key_discovery(spark, small).collect()}
     assert got[("CLAIM_ID", "LINE_NO")] > 0.95 and all(0.95 <= s <= 1 for s in got.values())
