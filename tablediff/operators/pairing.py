@@ -112,7 +112,12 @@ def assign(candidates: DataFrame, group_pairs: int = GROUP_PAIRS) -> DataFrame:
 
 
 def _digest(cells: Sequence[Column], types: Sequence) -> Column:
-    return F.concat_ws("/", *[row_hash(list(cells), list(types), seed) for seed in SEEDS])
+    return F.struct(*[row_hash(list(cells), list(types), seed).alias(f"h{seed}") for seed in SEEDS])
+
+
+def _text(side: str, digest: str) -> Column:
+    """A record's id as text. It takes three times the room of the digest, so it is made only where it is needed."""
+    return F.concat(F.lit(side), F.concat_ws("/", *[F.col(f"{digest}.h{seed}") for seed in SEEDS]))
 
 
 def _side(al: Alignment, side: int, match_on: Sequence[int], shown: Mapping[str, Column]) -> DataFrame:
@@ -122,7 +127,7 @@ def _side(al: Alignment, side: int, match_on: Sequence[int], shown: Mapping[str,
     types = [p.common_type for p in al.columns]
     raw = [f for f in df.schema.fields if is_comparable(f.dataType)]
     keys = [F.when(cells[i].cast("string") != "", cells[i].cast("string")).alias(f"m{k}") for k, i in enumerate(match_on)]
-    own_id = F.concat(F.lit("lr"[side]), _digest([df[f"`{f.name}`"] for f in raw], [f.dataType for f in raw]))
+    own_id = _digest([df[f"`{f.name}`"] for f in raw], [f.dataType for f in raw])
     digests = F.struct(own_id.alias("id"), _digest(cells, types).alias("row"))
     # exploded, since Spark's planner takes very long over what a plain alias of so many columns implies for them
     rows = df.select("*", F.explode(F.array(digests)).alias("_digests"))
@@ -148,20 +153,23 @@ def one_to_one(
     places = [al.names.index(n.upper()) for n in match_on]
     keys = [f"m{k}" for k in range(len(match_on))]
     sides = [_side(al, s, places, shown) for s, shown in enumerate((left_shown, right_shown))]
-    narrow = [df.select("id", "row", *keys, "shown").dropDuplicates(["id"]) for df in sides]
-
+    left = sides[0].select(F.lit(0).alias("side"), "row", *keys, "id", F.col("shown").alias("l"))
+    right = sides[1].select(F.lit(1).alias("side"), "row", *keys, "id", F.col("shown").alias("r"))
+    # equal rows of both sides meet once; exact repeats, their numbers and their pairs are all found in that place
+    rows = left.unionByName(right, allowMissingColumns=True).repartition("row").dropDuplicates(["row", "side", "id"])
+    order = Window.partitionBy("row", "side").orderBy(_text("", "id"))
+    of = lambda side, name: F.first(F.when(F.col("side") == side, F.col(name)), ignorenulls=True)
+    records = rows.withColumn("copy", F.row_number().over(order)).groupBy("row", "copy").agg(
+        of(0, "id").alias("a"), of(1, "id").alias("b"), of(0, "l").alias("l"), of(1, "r").alias("r"),
+        *[F.coalesce(of(0, k), of(1, k)).alias(k) for k in keys],
+    ).drop("row", "copy")
     # match values that differing records share
-    both = narrow[0].select("row", *keys).union(narrow[1].select("row", *keys))
-    order = Window.partitionBy("row").orderBy("id")
-    numbered = [df.withColumn("copy", F.row_number().over(order)) for df in narrow]
-    left = numbered[0].select("row", "copy", *keys, F.col("id").alias("a"), F.col("shown").alias("l"))
-    right = numbered[1].select("row", "copy", *[F.col(k).alias(f"r{k}") for k in keys], F.col("id").alias("b"), F.col("shown").alias("r"))
-    records = left.join(right, ["row", "copy"], "full").select(
-        "a", "b", "l", "r", *[F.coalesce(k, f"r{k}").alias(k) for k in keys]
-    )
+    both = sides[0].select("row", *keys).union(sides[1].select("row", *keys))
+    halves = [F.col(f"row.h{seed}") for seed in SEEDS]
+    differ = reduce(Column.__or__, [F.min(h) < F.max(h) for h in halves])
     for k in keys:
-        used = both.where(F.col(k).isNotNull()).groupBy(k).agg(F.min("row").alias("lo"), F.max("row").alias("hi"))
-        records = records.join(used.where("lo < hi").select(k, F.lit(1).alias(f"shared_{k}")), k, "left")
+        used = both.where(F.col(k).isNotNull()).groupBy(k).agg(differ.alias("differ"))
+        records = records.join(used.where("differ").select(k, F.lit(1).alias(f"shared_{k}")), k, "left")
     matched = reduce(Column.__or__, [F.col(k).isNotNull() for k in keys])
     ways = reduce(Column.__add__, [F.coalesce(f"shared_{k}", F.lit(0)) for k in keys])
     settled = F.col("a").isNotNull() & F.col("b").isNotNull() & matched & (ways <= 1)
@@ -169,7 +177,8 @@ def one_to_one(
 
     def others(side: int, own: str, mark: str) -> DataFrame:
         left_over = records.where(f"NOT settled AND {own} IS NOT NULL").select(F.col(own).alias("id"))
-        rows = sides[side].join(left_over, "id", "left_semi").dropDuplicates(["id"])
+        rows = sides[side].drop("row").join(left_over, "id", "left_semi").dropDuplicates(["id"])
+        rows = rows.withColumn("id", _text(mark[0], "id"))
         return rows.select(*[F.col(c).alias(f"{mark}{c}") for c in rows.columns])
 
     changed = others(0, "a", "l_").checkpoint(), others(1, "b", "r_").checkpoint()

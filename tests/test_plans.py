@@ -6,7 +6,7 @@ import contextlib
 import io
 import re
 
-from tablediff.migration import policy
+from tablediff.migration import corrections, policy
 
 
 def _plan(df) -> str:
@@ -81,3 +81,13 @@ def test_stream_comparisons_read_their_source_once(spark, small):
     for df in (cells, rows):
         assert df.isStreaming
         assert df._jdf.queryExecution().analyzed().toString().count("StreamingRelation") == 1
+
+
+def test_pairing_shuffles_records_once_and_once_per_match_column(spark, small, monkeypatch):
+    plans = []
+    frame = type(spark.range(1))
+    checkpoint = frame.checkpoint
+    monkeypatch.setattr(frame, "checkpoint", lambda df, *a, **kw: plans.append(_tree(_plan(df))) or checkpoint(df, *a, **kw))
+    corrections.record_pairing(spark, small)
+    # to find equal rows; then for both match columns their values and the join with them
+    assert 0 < plans[0].count("Exchange") <= 1 + 2 * 2
